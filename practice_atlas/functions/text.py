@@ -100,7 +100,7 @@ def parse_review_date(text: Column) -> Column:
     dates such as 31 February give null.
     """
     found = F.regexp_extract(text, DATE_PATTERN, 1)
-    day = F.try_to_date(found, F.lit("d MMMM yyyy"))
+    day = F.try_to_date(found, "d MMMM yyyy")
     return F.when(found != "", F.date_format(day, "dd/MM/yyyy"))
 
 
