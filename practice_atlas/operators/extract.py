@@ -92,6 +92,8 @@ def _reviews_page(with_text: bool) -> T.StructType:
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
+    if isinstance(dt, T.TimestampType):
+        return pa.timestamp("us", tz="UTC")
     if isinstance(dt, T.StringType):
         return pa.string()
     if isinstance(dt, T.BooleanType):
@@ -115,9 +117,9 @@ def _page_schema(kind: str, with_text: bool) -> T.StructType:
     return _reviews_page(with_text)
 
 
-def _batch_reader(kind: str, with_text: bool, page_type: pa.DataType):
-    """The function ``mapInArrow`` runs: (page_id, html) batches in,
-    (page_id, page, error) batches out."""
+def _batch_reader(kind: str, with_text: bool, page_type: pa.DataType, keep: list[str]):
+    """The function ``mapInArrow`` runs: batches of ``keep`` columns and
+    ``html`` in; the ``keep`` columns, ``page`` and ``error`` out."""
 
     def read_one(html: str | None):
         source = html or ""
@@ -138,25 +140,25 @@ def _batch_reader(kind: str, with_text: bool, page_type: pa.DataType):
                     pages.append(None)
                     errors.append(type(exc).__name__)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), pa.array(pages, type=page_type), pa.array(errors, type=pa.string())],
-                names=["page_id", "page", "error"],
+                [batch.column(c) for c in keep]
+                + [pa.array(pages, type=page_type), pa.array(errors, type=pa.string())],
+                names=[*keep, "page", "error"],
             )
 
     return run
 
 
-def read_pages(pages: DataFrame, kind: str, with_text: bool = True) -> DataFrame:
-    """Run the page reader over ``(page_id, html)`` rows where they are stored."""
+def read_pages(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """Run the page reader over the ``html`` of ``pages`` where they are
+    stored, passing the ``keep`` columns through."""
     page_schema = _page_schema(kind, with_text)
+    kept = [pages.schema[c] for c in keep]
     out = T.StructType(
-        [
-            T.StructField("page_id", T.LongType()),
-            T.StructField("page", page_schema),
-            T.StructField("error", T.StringType()),
-        ]
+        [T.StructField(f.name, f.dataType) for f in kept]
+        + [T.StructField("page", page_schema), T.StructField("error", T.StringType())]
     )
-    fn = _batch_reader(kind, with_text, _arrow_type(page_schema))
-    return pages.select("page_id", "html").mapInArrow(fn, out)
+    fn = _batch_reader(kind, with_text, _arrow_type(page_schema), list(keep))
+    return pages.select(*keep, "html").mapInArrow(fn, out)
 
 
 def kind_filter(kind: str, base: str = SEARCH_BASE) -> Column:
@@ -227,23 +229,73 @@ def listings_from(current: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     return items.where(F.col("valid") & F.col("has_id")).select("url", "postcode", "item_index", *LISTING_OUTPUT)
 
 
+def kept_ids(items: Column) -> Column:
+    """Distinct ids of the kept items of one page, computed within its row."""
+
+    def keep(item):
+        fields = listing_item_fields(item)
+        return fields["valid"] & fields["has_id"]
+
+    return F.array_distinct(F.transform(F.filter(items, keep), lambda item: tx.glued(item["id_nodes"])))
+
+
 def extract_listings(web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Practice listings of every stored search page."""
     return listings_from(current_pages(web_pages, SEARCH, base), base).select("postcode", *LISTING_OUTPUT)
 
 
+def _reasons(*parts: Column) -> Column:
+    return F.concat(*[F.coalesce(p, F.array().cast("array<string>")) for p in parts])
+
+
+def _one(reason: str) -> Column:
+    return F.array(F.lit(reason))
+
+
+def search_problems() -> Column:
+    """Reasons a search page row fails extraction, computed within its row:
+    missing_list once if either results list is absent, missing_id for each
+    item dropped only for lacking its id element, parse_error if unreadable."""
+
+    def dropped_for_id(item):
+        fields = listing_item_fields(item)
+        return fields["valid"] & ~fields["has_id"]
+
+    return F.when(F.col("error").isNotNull(), _one("parse_error")).otherwise(
+        _reasons(
+            F.when(F.col("page.lists_found") < 2, _one("missing_list")),
+            F.transform(F.filter("page.items", dropped_for_id), lambda _: F.lit("missing_id")),
+        )
+    )
+
+
+def contact_problems() -> Column:
+    return (
+        F.when(F.col("error").isNotNull(), _one("parse_error"))
+        .when(F.col("page.has_table") & ~F.col("page.has_tbody"), _one("missing_tbody"))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
+def reviews_problems() -> Column:
+    return (
+        F.when(F.col("error").isNotNull(), _one("parse_error"))
+        .when(~F.col("page.has_list"), _one("missing_list"))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
+PROBLEMS = {SEARCH: search_problems, DETAILS: contact_problems, REVIEWS: reviews_problems}
+
+
+def problems_of(current: DataFrame, kind: str) -> DataFrame:
+    """``stage, url, reason`` rows of read pages of ``kind``."""
+    return current.select(F.lit(STAGE[kind]).alias("stage"), "url", F.explode(PROBLEMS[kind]()).alias("reason"))
+
+
 def search_errors(current: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
-    """missing_list once per page lacking either list; missing_id per item
-    dropped only for lacking its id element; parse_error when unreadable."""
-    page_level = current.select(
-        "url",
-        F.when(F.col("error").isNotNull(), F.lit("parse_error"))
-        .when(F.col("page.lists_found") < 2, F.lit("missing_list"))
-        .alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    items = search_items(current, base)
-    per_item = items.where(F.col("valid") & ~F.col("has_id")).select("url", F.lit("missing_id").alias("reason"))
-    return page_level.unionByName(per_item).select(F.lit(STAGE[SEARCH]).alias("stage"), "url", "reason")
+    """Failures of read search pages (see :func:`search_problems`)."""
+    return problems_of(current, SEARCH)
 
 
 # ------------------------------------------------------------------ details
@@ -315,13 +367,8 @@ def extract_opening_hours(web_pages: DataFrame, base: str = SEARCH_BASE) -> Data
 
 
 def contact_errors(current: DataFrame) -> DataFrame:
-    return current.select(
-        F.lit(STAGE[DETAILS]).alias("stage"),
-        "url",
-        F.when(F.col("error").isNotNull(), F.lit("parse_error"))
-        .when(F.col("page.has_table") & ~F.col("page.has_tbody"), F.lit("missing_tbody"))
-        .alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    """missing_tbody for a contact page whose hours table lacks ``tbody``."""
+    return problems_of(current, DETAILS)
 
 
 # ------------------------------------------------------------------ reviews
@@ -359,13 +406,12 @@ def extract_reviews(web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     return reviews_from(current).drop("url")
 
 
-def page_metrics(current: DataFrame) -> DataFrame:
+def page_metrics(current: DataFrame, keep: tuple[str, ...] = ("url", "page_id")) -> DataFrame:
     """Per page, computed within its own row (no shuffle): review rows,
     rated rows, the sum, least and greatest rating."""
     ratings = F.filter(F.transform("page.reviews", lambda r: tx.parse_rating(r["rating_text"])), lambda x: x.isNotNull())
     return current.select(
-        "url",
-        "page_id",
+        *keep,
         F.coalesce(F.size("page.reviews"), F.lit(0)).cast("bigint").alias("rows"),
         F.size(ratings).cast("bigint").alias("rated"),
         F.aggregate(ratings, F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("rating_sum"),
@@ -375,13 +421,8 @@ def page_metrics(current: DataFrame) -> DataFrame:
 
 
 def reviews_errors(current: DataFrame) -> DataFrame:
-    return current.select(
-        F.lit(STAGE[REVIEWS]).alias("stage"),
-        "url",
-        F.when(F.col("error").isNotNull(), F.lit("parse_error"))
-        .when(~F.col("page.has_list"), F.lit("missing_list"))
-        .alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    """missing_list for a reviews page without its reviews list."""
+    return problems_of(current, REVIEWS)
 
 
 # ------------------------------------------------------------------ failures

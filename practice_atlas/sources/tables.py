@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from practice_atlas.session import path_is_dir
 from practice_atlas.functions.urls import (
     DETAILS_FILE_SUFFIX,
     LISTINGS_FILE_SUFFIX,
@@ -62,3 +63,19 @@ def details_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def review_rows(spark: SparkSession, base: str) -> DataFrame:
     return stored_rows(spark, base, SURGERY_REVIEWS)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of its files, in arrival order.
+
+    A table stored as a folder of files is streamed as it grows; one stored
+    as a single file is streamed from its folder with a file-name filter.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path_is_dir(spark, path):
+        return reader.parquet(path)
+    folder, leaf = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", leaf).parquet(folder)
