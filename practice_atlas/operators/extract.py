@@ -37,6 +37,9 @@ from practice_atlas.schemas import WEEKDAYS
 cloudpickle.register_pickle_by_value(page_reader)
 
 SEARCH, DETAILS, REVIEWS = "search", "details", "reviews"
+KINDS = (SEARCH, DETAILS, REVIEWS)
+# Reads any page kind, choosing the reader by a per-row ``kind`` column.
+ANY = "any"
 STAGE = {SEARCH: "listings", DETAILS: "details", REVIEWS: "reviews"}
 
 _NODES = T.ArrayType(T.StringType())
@@ -110,6 +113,8 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 def _page_schema(kind: str, with_text: bool) -> T.StructType:
+    if kind == ANY:
+        return T.StructType([T.StructField(k, _page_schema(k, with_text)) for k in KINDS])
     if kind == SEARCH:
         return SEARCH_PAGE
     if kind == DETAILS:
@@ -121,20 +126,23 @@ def _batch_reader(kind: str, with_text: bool, page_type: pa.DataType, keep: list
     """The function ``mapInArrow`` runs: batches of ``keep`` columns and
     ``html`` in; the ``keep`` columns, ``page`` and ``error`` out."""
 
-    def read_one(html: str | None):
+    def read_one(page_kind: str, html: str | None):
         source = html or ""
-        if kind == SEARCH:
+        if page_kind == SEARCH:
             return page_reader.read_search_page(source)
-        if kind == DETAILS:
+        if page_kind == DETAILS:
             return page_reader.read_contact_page(source)
         return page_reader.read_reviews_page(source, with_text)
 
     def run(batches):
         for batch in batches:
             pages, errors = [], []
-            for html in batch.column("html").to_pylist():
+            htmls = batch.column("html").to_pylist()
+            kinds = batch.column("kind").to_pylist() if kind == ANY else [kind] * len(htmls)
+            for page_kind, html in zip(kinds, htmls):
                 try:
-                    pages.append(read_one(html))
+                    page = read_one(page_kind, html)
+                    pages.append({page_kind: page} if kind == ANY else page)
                     errors.append(None)
                 except Exception as exc:
                     pages.append(None)
@@ -158,7 +166,20 @@ def read_pages(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[
         + [T.StructField("page", page_schema), T.StructField("error", T.StringType())]
     )
     fn = _batch_reader(kind, with_text, _arrow_type(page_schema), list(keep))
-    return pages.select(*keep, "html").mapInArrow(fn, out)
+    inputs = [*keep, "html"] + (["kind"] if kind == ANY and "kind" not in keep else [])
+    return spread(pages.select(*inputs)).mapInArrow(fn, out)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over all task slots when the scan yields fewer splits
+    than that (a table stored as one large file or row group); otherwise
+    left where they are read, so page bodies are not shuffled."""
+    if pages.isStreaming:
+        return pages
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
 
 
 def kind_filter(kind: str, base: str = SEARCH_BASE) -> Column:
@@ -182,6 +203,23 @@ def current_pages(web_pages: DataFrame, kind: str, base: str = SEARCH_BASE, with
     return chosen.join(parsed, "page_id").select("url", "page_id", "page", "error")
 
 
+def current_pages_of_all_kinds(web_pages: DataFrame, base: str = SEARCH_BASE, with_text: bool = True) -> DataFrame:
+    """``url, page_id, kind, page, error`` for the fetch standing for every
+    search, contact and reviews URL, from one scan of the page bodies and
+    one pass of the page reader; ``page`` has one field per kind, of which
+    only the row's own is set."""
+    kind = page_kind(F.col("url"), base)
+    ok = web_pages.where(F.col("http_status") == fetches.OK).withColumn("kind", kind).where(F.col("kind") != "other")
+    chosen = fetches.chosen_pages(ok.select("url", "page_id", "fetched_at", "http_status"))
+    read = read_pages(ok, ANY, with_text, keep=("page_id", "kind"))
+    return chosen.join(read, "page_id").select("url", "page_id", "kind", "page", "error")
+
+
+def of_kind(current: DataFrame, kind: str) -> DataFrame:
+    """The pages of one kind from :func:`current_pages_of_all_kinds`."""
+    return current.where(F.col("kind") == kind).select("url", "page_id", F.col("page").getField(kind).alias("page"), "error")
+
+
 def all_read_pages(web_pages: DataFrame, kind: str, base: str = SEARCH_BASE, with_text: bool = True) -> DataFrame:
     """``url, page_id, fetched_at, page, error`` for every successful fetch."""
     ok = successful_fetches(web_pages, kind, base)
@@ -388,11 +426,19 @@ REVIEW_OUTPUT = ["rating", "review_title", "review_date", "review_content", "rev
 
 
 def reviews_from(current: DataFrame) -> DataFrame:
+    """One row per review list item; text fields are null when the pages
+    were read for ratings only."""
     exploded = current.select(
         "url",
         nhs_url_of(F.col("url"), REVIEWS_SUFFIX).alias("nhs_url"),
         F.posexplode("page.reviews").alias("review_index", "r"),
     )
+    read_fields = set(exploded.schema["r"].dataType.fieldNames())
+    if read_fields != set(_REVIEW_TEXT_FIELDS):
+        exploded = exploded.withColumn(
+            "r", F.struct(*[(F.col("r")[f] if f in read_fields else F.lit(None).cast("string")).alias(f)
+                            for f in _REVIEW_TEXT_FIELDS])
+        )
     fields = review_fields(F.col("r"))
     return exploded.select(
         "url", "nhs_url", F.col("review_index").cast("bigint").alias("review_index"),
@@ -442,8 +488,6 @@ def page_errors(web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
         kind == REVIEWS, F.lit(STAGE[REVIEWS])
     )
     missing = missing_pages(latest.where(kind != "other"), stage)
-    return (
-        missing.unionByName(search_errors(current_pages(web_pages, SEARCH, base), base))
-        .unionByName(contact_errors(current_pages(web_pages, DETAILS, base)))
-        .unionByName(reviews_errors(current_pages(web_pages, REVIEWS, base, with_text=False)))
-    )
+    current = current_pages_of_all_kinds(web_pages, base, with_text=False)
+    found = [problems_of(of_kind(current, k), k) for k in KINDS]
+    return missing.unionByName(found[0]).unionByName(found[1]).unionByName(found[2])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url, search_url
 from practice_atlas.operators import extract, fetches, requests, stored, summary
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
+from practice_atlas.session import materialise
 from practice_atlas.sources import tables
 
 ID_KEY = ["id"]
@@ -34,67 +35,81 @@ class Collection:
     reviews: DataFrame
     errors: DataFrame
     wanted: DataFrame
+    pages: DataFrame
 
 
-def _missing(urls: DataFrame, chosen: DataFrame, stage: str) -> DataFrame:
-    return urls.join(chosen.select("url"), "url", "left_anti").select(
+def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
+    """missing_page for each wanted URL without a page."""
+    return urls.join(current.select("url"), "url", "left_anti").select(
         F.lit(stage).alias("stage"), "url", F.lit("missing_page").alias("reason")
     )
 
 
-def listings_for(wanted: DataFrame, web_pages: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
+def current_pages(web_pages: DataFrame, base: str = SEARCH_BASE, review_text: bool = True) -> DataFrame:
+    """The page standing for every directory URL, read once.
+
+    One scan of the page bodies and one pass of the page reader serve every
+    later step (listings, child pages, summary, failures); the result is
+    written once as a table in the shared work folder, so later steps read
+    stored rows and a lost executor never sends them back to the bodies.
+    """
+    return materialise(extract.current_pages_of_all_kinds(web_pages, base, review_text), "current_pages")
+
+
+def listings_for(wanted: DataFrame, pages_now: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(listing rows, wanted search URLs, their current pages) for ``wanted`` postcodes."""
     urls = wanted.select(search_url(F.col("postcode"), base).alias("url")).distinct()
-    current = extract.current_pages(web_pages, SEARCH, base).join(urls, "url", "left_semi")
+    current = extract.of_kind(pages_now, SEARCH).join(urls, "url", "left_semi")
     listings = extract.listings_from(current, base).select(*LISTING_COLUMNS)
     return listings, urls, current
 
 
-def children_of(listings: DataFrame, web_pages: DataFrame, base: str = SEARCH_BASE):
+def children_of(listings: DataFrame, pages_now: DataFrame):
     """Details, reviews and failures of every distinct (id, nhs_url) listed."""
     pairs = listings.select("id", "nhs_url").distinct()
-    narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
 
     contact_pairs = pairs.select("id", "nhs_url", contact_url(F.col("nhs_url")).alias("url"))
-    contact_current = extract.current_pages(web_pages, DETAILS, base).join(
-        contact_pairs.select("url").distinct(), "url", "left_semi"
-    )
-    readable_contacts = contact_current.where(F.col("error").isNull())
+    contact_urls = contact_pairs.select("url").distinct()
+    contact_current = extract.of_kind(pages_now, DETAILS).join(contact_urls, "url", "left_semi")
     details = contact_pairs.join(
-        extract.details_from(readable_contacts).drop("nhs_url"), "url", "inner"
+        extract.details_from(contact_current.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
     ).select(*DETAILS_COLUMNS)
 
     review_pairs = pairs.select("id", "nhs_url", reviews_url(F.col("nhs_url")).alias("url"))
-    review_current = extract.current_pages(web_pages, REVIEWS, base).join(
-        review_pairs.select("url").distinct(), "url", "left_semi"
-    )
+    review_urls = review_pairs.select("url").distinct()
+    review_current = extract.of_kind(pages_now, REVIEWS).join(review_urls, "url", "left_semi")
     reviews = review_pairs.join(
         extract.reviews_from(review_current.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
     ).select(*REVIEWS_COLUMNS)
 
-    chosen_contact = fetches.chosen_pages(extract.successful_fetches(narrow, DETAILS, base))
-    chosen_review = fetches.chosen_pages(extract.successful_fetches(narrow, REVIEWS, base))
     errors = (
-        _missing(contact_pairs.select("url").distinct(), chosen_contact, STAGE[DETAILS])
+        _missing(contact_urls, contact_current, STAGE[DETAILS])
         .unionByName(extract.contact_errors(contact_current))
-        .unionByName(_missing(review_pairs.select("url").distinct(), chosen_review, STAGE[REVIEWS]))
+        .unionByName(_missing(review_urls, review_current, STAGE[REVIEWS]))
         .unionByName(extract.reviews_errors(review_current))
     )
     return details, reviews, errors
 
 
-def collect(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> Collection:
-    """Collect listings, details, reviews and failures for every requested postcode."""
-    web_pages = tables.web_pages(spark, base)
-    wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
-    listings, urls, current = listings_for(wanted, web_pages, search_base)
-    narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
-    chosen_search = fetches.chosen_pages(extract.successful_fetches(narrow, SEARCH, search_base))
-    search_errors = _missing(urls, chosen_search, STAGE[SEARCH]).unionByName(
-        extract.search_errors(current, search_base)
+def _collection(wanted: DataFrame, listings: DataFrame, urls: DataFrame, search_current: DataFrame,
+                pages_now: DataFrame, base: str) -> Collection:
+    search_errors = _missing(urls, search_current, STAGE[SEARCH]).unionByName(
+        extract.search_errors(search_current, base)
     )
-    details, reviews, child_errors = children_of(listings, web_pages, search_base)
-    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted)
+    details, reviews, child_errors = children_of(listings, pages_now)
+    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted, pages_now)
+
+
+def collect(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True) -> Collection:
+    """Collect listings, details, reviews and failures for every requested postcode.
+
+    With ``review_text`` False reviews pages are read for ratings only (all
+    that review metrics need) and the review text columns are null.
+    """
+    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text)
+    wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
+    listings, urls, search_current = listings_for(wanted, pages_now, search_base)
+    return _collection(wanted, listings, urls, search_current, pages_now, search_base)
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -102,12 +117,12 @@ def collect(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> C
 
 def collect_postcodes(spark: SparkSession, base: str) -> DataFrame:
     """Practice listings of every requested postcode, from stored search pages."""
-    return collect(spark, base).listings
+    return collect(spark, base, review_text=False).listings
 
 
 def collect_details(spark: SparkSession, base: str) -> DataFrame:
     """Contact details and hours, once per listed (id, nhs_url)."""
-    return collect(spark, base).details
+    return collect(spark, base, review_text=False).details
 
 
 def collect_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +132,7 @@ def collect_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def collect_errors(spark: SparkSession, base: str) -> DataFrame:
     """Every failure met while collecting the requested postcodes."""
-    return collect(spark, base).errors
+    return collect(spark, base, review_text=False).errors
 
 
 def metrics_by_id(reviews: DataFrame) -> DataFrame:
@@ -132,12 +147,12 @@ def summary_from(c: Collection) -> DataFrame:
 
 def pages_to_summary(spark: SparkSession, base: str) -> DataFrame:
     """The comparison table straight from requests and stored pages."""
-    return summary_from(collect(spark, base))
+    return summary_from(collect(spark, base, review_text=False))
 
 
 def practice_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per collected practice: postcodes listing it, and its review metrics."""
-    c = collect(spark, base)
+    c = collect(spark, base, review_text=False)
     per_postcode = c.listings.groupBy("id", "postcode").agg(F.bool_or("is_in_catchment").alias("c"))
     reach = per_postcode.groupBy("id").agg(
         F.count(F.lit(1)).alias("postcodes"), F.count_if(F.col("c")).alias("catchment_postcodes")
@@ -149,9 +164,8 @@ def practice_reach(spark: SparkSession, base: str) -> DataFrame:
 
 def postcodes_without_results(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Requested postcodes yielding no listings: missing page or no results."""
-    c = collect(spark, base, search_base)
-    narrow = tables.web_pages(spark, base).select("url", "page_id", "fetched_at", "http_status")
-    chosen = fetches.chosen_pages(extract.successful_fetches(narrow, SEARCH, search_base))
+    c = collect(spark, base, search_base, review_text=False)
+    chosen = extract.of_kind(c.pages, SEARCH).select("url")
     empty = c.wanted.join(c.listings.select("postcode").distinct(), "postcode", "left_anti")
     with_url = empty.select("postcode", "requests", search_url(F.col("postcode"), search_base).alias("url"))
     return with_url.join(chosen.withColumn("found", F.lit(True)), "url", "left").select(
@@ -177,7 +191,7 @@ def review_response_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> Collection:
+def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True) -> Collection:
     """Collection that reuses stored listing files for postcodes already done.
 
     Postcodes with a stored listings file take that file's rows (repeats
@@ -186,24 +200,20 @@ def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> Co
     again from pages. Rerunning after a stop gives the same rows, since
     both inputs are stored tables.
     """
-    web_pages = tables.web_pages(spark, base)
+    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text)
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     stored_rows = stored.typed_listings(tables.listing_rows(spark, base))
     done = stored_rows.select("postcode").distinct()
     reused = stored_rows.join(wanted.select("postcode"), "postcode", "left_semi").where(F.col("id").isNotNull())
     todo = wanted.join(done, "postcode", "left_anti")
-    fresh, urls, current = listings_for(todo, web_pages, search_base)
+    fresh, urls, search_current = listings_for(todo, pages_now, search_base)
     listings = reused.select(*LISTING_COLUMNS).unionByName(fresh)
-    narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
-    chosen_search = fetches.chosen_pages(extract.successful_fetches(narrow, SEARCH, search_base))
-    search_errors = _missing(urls, chosen_search, STAGE[SEARCH]).unionByName(extract.search_errors(current, search_base))
-    details, reviews, child_errors = children_of(listings, web_pages, search_base)
-    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted)
+    return _collection(wanted, listings, urls, search_current, pages_now, search_base)
 
 
 def resume_collection(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows of a resumed collection."""
-    return resume(spark, base).listings
+    return resume(spark, base, review_text=False).listings
 
 
 # ---------------------------------------------------------------- page-level reports

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "practice_atlas"
 
@@ -66,3 +66,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a parquet table in the shared work folder and
+    read back: the plan is computed a single time, later steps read the
+    stored rows, and a lost executor never sends them back to the inputs."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

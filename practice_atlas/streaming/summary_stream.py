@@ -32,7 +32,7 @@ from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url,
 from practice_atlas.operators import extract, summary
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
 from practice_atlas.plans.collect import DETAILS_COLUMNS, LISTING_COLUMNS, REVIEWS_COLUMNS
-from practice_atlas.session import new_run_dir
+from practice_atlas.session import materialise, new_run_dir
 from practice_atlas.sources import tables
 from practice_atlas.streaming.jobs import run_until_caught_up
 from practice_atlas.streaming.tables import KeyedTable
@@ -103,7 +103,7 @@ class SummaryUpsert:
         both = candidates.select("url", "v").unionByName(stored.select("url", version.alias("v")))
         newest = both.groupBy("url").agg(F.max("v").alias("v")).select("url", "v.*")
         # Materialised before the table it was compared with is rewritten.
-        newer = newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti").checkpoint(eager=True)
+        newer = materialise(newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti"), "newer_pages")
         self.pages[kind].upsert(newer)
         return newer.select("url")
 
@@ -129,7 +129,7 @@ class SummaryUpsert:
         urls = relisted.select("postcode", search_url(F.col("postcode"), self.base).alias("url"))
         current_search = self.current(SEARCH).join(urls.select("url"), "url", "left_semi")
         new_listings = extract.listings_from(current_search, self.base).select(*LISTING_COLUMNS)
-        old_ids = self.listings.read().join(relisted, "postcode", "left_semi").select("id").checkpoint(eager=True)
+        old_ids = materialise(self.listings.read().join(relisted, "postcode", "left_semi").select("id"), "old_ids")
         self.listings.upsert(new_listings, keys_to_replace=relisted)
 
         # Postcodes whose summary rows may have changed.

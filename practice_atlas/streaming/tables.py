@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from practice_atlas.session import path_exists, shared_dir
+from practice_atlas.session import materialise, path_exists, shared_dir
 
 _BUCKET = "_bucket"
 _MARKER = "_marker"
@@ -70,9 +70,9 @@ class KeyedTable:
             F.lit(True).alias(_MARKER),
             _BUCKET,
         )
-        # Materialised on reliable storage first: the write replaces the very
-        # buckets this plan reads.
-        new = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+        # Written to the shared work folder first: the write below replaces
+        # the very buckets this plan reads.
+        new = materialise(kept.unionByName(fresh).unionByName(markers), "keyed_table_staging")
         (
             new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
