@@ -18,6 +18,7 @@ from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url,
 from practice_atlas.operators import extract, fetches, requests, stored, summary
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
 from practice_atlas.session import materialise
+from practice_atlas.schemas import WEEKDAYS
 from practice_atlas.sources import tables
 
 ID_KEY = ["id"]
@@ -270,3 +271,28 @@ def search_result_changes(spark: SparkSession, base: str, search_base: str = SEA
         F.size(F.array_except(a, b)).cast("bigint").alias("removed"),
         F.size(F.array_intersect(a, b)).cast("bigint").alias("kept"),
     )
+
+
+def practice_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One row per collected practice page (id, nhs_url): its contact
+    details and weekday hours, review metrics of the practice, and how many
+    requested postcodes list it (in their catchment or not).
+
+    The postcode-level comparison table repeats a practice under every
+    postcode that lists it; this is the same information once per practice.
+    Practices whose contact page is missing have null details.
+    """
+    c = collect(spark, base, review_text=False)
+    reach = (
+        c.listings.groupBy("id", "nhs_url", "postcode")
+        .agg(F.bool_or("is_in_catchment").alias("c"))
+        .groupBy("id", "nhs_url")
+        .agg(F.count(F.lit(1)).alias("postcodes"), F.count_if(F.col("c")).alias("catchment_postcodes"))
+    )
+    details = c.details.select("id", "nhs_url", "name", "address", "website", *summary.hours_columns())
+    metrics = metrics_by_id(c.reviews)
+    joined = reach.join(details, ["id", "nhs_url"], "left").join(metrics, ID_KEY, "left")
+    return summary.zero_fill_metrics(joined).select(
+        "id", "nhs_url", "name", "address", "website", *[f"opening_times_{d}" for d in WEEKDAYS],
+        "postcodes", "catchment_postcodes", "num_reviews", "avg_rating", "min_rating", "max_rating",
+    )
