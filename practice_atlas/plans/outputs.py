@@ -162,10 +162,19 @@ def pages_vs_files_diff(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- collection run
 
 
+def write_violations(listings: DataFrame, details: DataFrame, keys: list[str], out: str) -> dict[str, str]:
+    """Both data-quality checks, written as JSON next to the summary."""
+    paths = {name: f"{out}/{name}" for name in ["cardinality_violations", "agreement_violations"]}
+    files.write_json(quality.cardinality_violations(listings, details, keys), paths["cardinality_violations"])
+    files.write_json(quality.agreement_violations(listings, details, keys), paths["agreement_violations"])
+    return paths
+
+
 def run_collection(spark: SparkSession, base: str, out: str | None = None, resume: bool = False) -> dict[str, str]:
     """Collect every requested postcode and write its tables under ``out``:
-    listings (CSV per postcode), details and reviews (JSON lines), errors and
-    the comparison summary (CSV per postcode). Returns the table paths.
+    listings (CSV per postcode), details and reviews (JSON lines), errors,
+    both data-quality checks and the comparison summary (CSV per postcode).
+    Violations are reported, not fatal. Returns the table paths.
 
     With ``resume``, postcodes that already have stored listings reuse them.
     """
@@ -176,5 +185,24 @@ def run_collection(spark: SparkSession, base: str, out: str | None = None, resum
     files.write_json(c.details, paths["details"])
     files.write_json(c.reviews, paths["reviews"])
     files.write_json(c.errors, paths["errors"])
+    paths.update(write_violations(c.listings, c.details, collect.ID_KEY, out))
     write_summary(collect.summary_from(c), paths["summary"])
     return paths
+
+
+def run_file_summary(spark: SparkSession, base: str, out: str | None = None, strict: bool = False) -> dict[str, str]:
+    """Summarise the stored files of every postcode and write the summary
+    (CSV per postcode) with both data-quality checks under ``out``.
+
+    With ``strict`` the checks are evaluated first and any violation raises
+    :class:`DataQualityError` before anything is written; otherwise they are
+    reported next to the summary.
+    """
+    listings, details = tables.listing_rows(spark, base), tables.details_rows(spark, base)
+    if strict:
+        quality.require_clean(quality.violation_totals(listings, details, stored_files.KEYS))
+    out = out or new_run_dir(spark, "file_summary")
+    paths = write_violations(listings, details, stored_files.KEYS, out)
+    paths["summary"] = f"{out}/summary"
+    write_summary(stored_files.summarise_files(listings, details, tables.review_rows(spark, base)), paths["summary"])
+    return paths

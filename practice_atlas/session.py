@@ -76,3 +76,29 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def staged(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """Like :func:`materialise`, also returning the folder, for callers that
+    remove it with :func:`remove_staged` once nothing reads it any more."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by :func:`staged` in this same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is absent)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

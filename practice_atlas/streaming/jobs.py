@@ -79,7 +79,7 @@ REQUEST_TOTALS = T.StructType(
 
 
 def request_intake(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                   buckets: int = 64) -> KeyedTable:
+                   buckets: int | None = None) -> KeyedTable:
     """Per-postcode request counts and first and last request times."""
     run = _start(spark, "stream_request_intake", out)
     table = KeyedTable(spark, run.table_path(), ["postcode"], REQUEST_TOTALS, buckets)
@@ -107,7 +107,7 @@ LATEST_FETCHES = T.StructType(
 
 
 def latest_pages(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                 buckets: int = 64) -> KeyedTable:
+                 buckets: int | None = None) -> KeyedTable:
     """Which stored fetch stands for each URL, with fetch counts."""
     run = _start(spark, "stream_latest_pages", out)
     table = KeyedTable(spark, run.table_path(), ["url"], LATEST_FETCHES, buckets)
@@ -148,7 +148,7 @@ STREAM_LISTINGS = T.StructType(
 
 
 def page_extraction(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                    search_base: str = SEARCH_BASE, buckets: int = 64) -> KeyedTable:
+                    search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
     """Listings of search pages as they are fetched; a newer fetch of a URL
     replaces all of that URL's rows."""
     run = _start(spark, "stream_page_extraction", out)
@@ -177,7 +177,7 @@ STREAM_ERRORS = T.StructType(
 
 
 def page_problems(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                  search_base: str = SEARCH_BASE, buckets: int = 64) -> KeyedTable:
+                  search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
     """Failed or incomplete pages; a URL's rows reflect only its current page."""
     run = _start(spark, "stream_page_errors", out)
     table = KeyedTable(spark, run.table_path(), ["url"], STREAM_ERRORS, buckets)
@@ -238,7 +238,7 @@ def metrics_columns(per_page: DataFrame) -> DataFrame:
 
 
 def practice_metrics(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                     search_base: str = SEARCH_BASE, buckets: int = 64) -> KeyedTable:
+                     search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
     """Review metrics of each reviews page's current fetch; a newer fetch
     replaces them entirely."""
     run = _start(spark, "stream_practice_review_metrics", out)

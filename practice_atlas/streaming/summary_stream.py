@@ -32,7 +32,7 @@ from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url,
 from practice_atlas.operators import extract, summary
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
 from practice_atlas.plans.collect import DETAILS_COLUMNS, LISTING_COLUMNS, REVIEWS_COLUMNS
-from practice_atlas.session import materialise, new_run_dir
+from practice_atlas.session import new_run_dir, remove_staged, staged
 from practice_atlas.sources import tables
 from practice_atlas.streaming.jobs import run_until_caught_up
 from practice_atlas.streaming.tables import KeyedTable
@@ -73,7 +73,7 @@ _ERRORS = T.StructType(
 class SummaryUpsert:
     """State and result tables of one summary stream."""
 
-    def __init__(self, spark: SparkSession, out: str, search_base: str = SEARCH_BASE, buckets: int = 64):
+    def __init__(self, spark: SparkSession, out: str, search_base: str = SEARCH_BASE, buckets: int | None = None):
         self.spark = spark
         self.out = out
         self.base = search_base
@@ -103,11 +103,13 @@ class SummaryUpsert:
         both = candidates.select("url", "v").unionByName(stored.select("url", version.alias("v")))
         newest = both.groupBy("url").agg(F.max("v").alias("v")).select("url", "v.*")
         # Materialised before the table it was compared with is rewritten.
-        newer = materialise(newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti"), "newer_pages")
+        newer, path = staged(newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti"), "newer_pages")
+        self._staging.append(path)
         self.pages[kind].upsert(newer)
         return newer.select("url")
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
+        self._staging: list[str] = []
         batch = batch.persist()
         requested = (
             batch.where(F.col("postcode_text").isNotNull())
@@ -129,7 +131,8 @@ class SummaryUpsert:
         urls = relisted.select("postcode", search_url(F.col("postcode"), self.base).alias("url"))
         current_search = self.current(SEARCH).join(urls.select("url"), "url", "left_semi")
         new_listings = extract.listings_from(current_search, self.base).select(*LISTING_COLUMNS)
-        old_ids = materialise(self.listings.read().join(relisted, "postcode", "left_semi").select("id"), "old_ids")
+        old_ids, path = staged(self.listings.read().join(relisted, "postcode", "left_semi").select("id"), "old_ids")
+        self._staging.append(path)
         self.listings.upsert(new_listings, keys_to_replace=relisted)
 
         # Postcodes whose summary rows may have changed.
@@ -146,6 +149,8 @@ class SummaryUpsert:
         self.summary.upsert(self._summary_of(affected, listed), keys_to_replace=affected)
         self._record_problems(pages)
         batch.unpersist()
+        for path in self._staging:
+            remove_staged(self.spark, path)
 
     def _summary_of(self, postcodes: DataFrame, listed: DataFrame) -> DataFrame:
         rows = listed.join(postcodes, "postcode", "left_semi")
@@ -195,7 +200,7 @@ def events(spark: SparkSession, base: str, max_files: int | None = None) -> Data
 
 
 def summary_upsert(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                   search_base: str = SEARCH_BASE, buckets: int = 64) -> SummaryUpsert:
+                   search_base: str = SEARCH_BASE, buckets: int | None = None) -> SummaryUpsert:
     """Run the summary stream until it has caught up with the stored files."""
     out = out or new_run_dir(spark, "stream_summary_upsert")
     state = SummaryUpsert(spark, out, search_base, buckets)

@@ -1,6 +1,9 @@
 """A parquet table kept current by replacing rows by key.
 
-The table is partitioned into hash buckets of its key. An upsert reads
+The table is partitioned into hash buckets of its key. The bucket count is
+fixed when the table is created (by default the session's shuffle
+partitions) and recorded in its folder name, so a key always maps to the
+same bucket. An upsert reads
 only the buckets holding the keys it changes, replaces all rows of those
 keys, and rewrites just those buckets with dynamic partition overwrite, so
 its cost follows the size of the change rather than of the table.
@@ -17,19 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from practice_atlas.session import materialise, path_exists, shared_dir
+from practice_atlas.session import child_names, path_exists, remove_staged, shared_dir, staged
 
 _BUCKET = "_bucket"
 _MARKER = "_marker"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+                 buckets: int | None = None):
         self.spark = spark
-        self.path = path
         self.keys = keys
         self.schema = schema
-        self.buckets = buckets
+        existing = [n for n in child_names(spark, path) if n.startswith("buckets=")]
+        if existing:
+            self.buckets = int(existing[0].split("=", 1)[1])
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.path = f"{path}/buckets={self.buckets}"
         shared_dir(spark)
 
     def _bucket(self) -> F.Column:
@@ -70,12 +78,13 @@ class KeyedTable:
             F.lit(True).alias(_MARKER),
             _BUCKET,
         )
-        # Written to the shared work folder first: the write below replaces
+        # Staged in the shared work folder first: the write below replaces
         # the very buckets this plan reads.
-        new = materialise(kept.unionByName(fresh).unionByName(markers), "keyed_table_staging")
+        new, staging = staged(kept.unionByName(fresh).unionByName(markers), "keyed_table_staging")
         (
             new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(_BUCKET)
             .parquet(self.path)
         )
+        remove_staged(self.spark, staging)

@@ -101,3 +101,27 @@ def test_pages_vs_files_diff_is_the_multiset_difference(spark, base):
     cp, cf = Counter(p), Counter(f)
     want = sorted([("pages", *r) for r in (cp - cf).elements()] + [("files", *r) for r in (cf - cp).elements()], key=repr)
     assert normalise(diff.collect()) == want
+
+
+def test_run_collection_writes_every_table(spark, base):
+    out = tempfile.mkdtemp(prefix="collection-") + "/run"
+    paths = outputs.run_collection(spark, base, out)
+    same_rows(outputs.read_summary(spark, paths["summary"]),
+              collect.pages_to_summary(spark, base).select(*schemas.SUMMARY_COLUMNS))
+    same_rows(outputs.read_listings(spark, paths["listings"]).select(*collect.LISTING_COLUMNS),
+              collect.collect_postcodes(spark, base))
+    assert spark.read.json(paths["errors"]).count() == collect.collect_errors(spark, base).count()
+    assert spark.read.json(paths["reviews"]).count() == collect.collect_reviews(spark, base).count()
+    for name in ["cardinality_violations", "agreement_violations", "details"]:
+        assert os.path.isdir(paths[name])
+
+
+def test_run_file_summary_reports_violations(spark, base):
+    out = tempfile.mkdtemp(prefix="file-summary-") + "/run"
+    paths = outputs.run_file_summary(spark, base, out)
+    same_rows(outputs.read_summary(spark, paths["summary"]), stored_files.summarise_postcode_files(spark, base))
+    assert spark.read.json(paths["cardinality_violations"]).count() == \
+        stored_files.cardinality_violations(spark, base).count()
+    with pytest.raises(DataQualityError):
+        outputs.run_file_summary(spark, base, out + "-strict", strict=True)
+    assert not os.path.exists(out + "-strict")
