@@ -290,35 +290,41 @@ def _one(reason: str) -> Column:
     return F.array(F.lit(reason))
 
 
-def search_problems() -> Column:
-    """Reasons a search page row fails extraction, computed within its row:
+def search_problems(page: Column | None = None, error: Column | None = None) -> Column:
+    """Reasons a search page fails extraction, computed within its row:
     missing_list once if either results list is absent, missing_id for each
     item dropped only for lacking its id element, parse_error if unreadable."""
+    page = F.col("page") if page is None else page
+    error = F.col("error") if error is None else error
 
     def dropped_for_id(item):
         fields = listing_item_fields(item)
         return fields["valid"] & ~fields["has_id"]
 
-    return F.when(F.col("error").isNotNull(), _one("parse_error")).otherwise(
+    return F.when(error.isNotNull(), _one("parse_error")).otherwise(
         _reasons(
-            F.when(F.col("page.lists_found") < 2, _one("missing_list")),
-            F.transform(F.filter("page.items", dropped_for_id), lambda _: F.lit("missing_id")),
+            F.when(page["lists_found"] < 2, _one("missing_list")),
+            F.transform(F.filter(page["items"], dropped_for_id), lambda _: F.lit("missing_id")),
         )
     )
 
 
-def contact_problems() -> Column:
+def contact_problems(page: Column | None = None, error: Column | None = None) -> Column:
+    page = F.col("page") if page is None else page
+    error = F.col("error") if error is None else error
     return (
-        F.when(F.col("error").isNotNull(), _one("parse_error"))
-        .when(F.col("page.has_table") & ~F.col("page.has_tbody"), _one("missing_tbody"))
+        F.when(error.isNotNull(), _one("parse_error"))
+        .when(page["has_table"] & ~page["has_tbody"], _one("missing_tbody"))
         .otherwise(F.array().cast("array<string>"))
     )
 
 
-def reviews_problems() -> Column:
+def reviews_problems(page: Column | None = None, error: Column | None = None) -> Column:
+    page = F.col("page") if page is None else page
+    error = F.col("error") if error is None else error
     return (
-        F.when(F.col("error").isNotNull(), _one("parse_error"))
-        .when(~F.col("page.has_list"), _one("missing_list"))
+        F.when(error.isNotNull(), _one("parse_error"))
+        .when(~page["has_list"], _one("missing_list"))
         .otherwise(F.array().cast("array<string>"))
     )
 
@@ -331,6 +337,19 @@ def problems_of(current: DataFrame, kind: str) -> DataFrame:
     return current.select(F.lit(STAGE[kind]).alias("stage"), "url", F.explode(PROBLEMS[kind]()).alias("reason"))
 
 
+def problems_of_all_kinds(current: DataFrame) -> DataFrame:
+    """``stage, url, reason`` rows of :func:`current_pages_of_all_kinds`, in
+    one projection, so the pages are read once."""
+    kind = F.col("kind")
+    stage = F.when(kind == SEARCH, STAGE[SEARCH]).when(kind == DETAILS, STAGE[DETAILS]).otherwise(STAGE[REVIEWS])
+    reasons = (
+        F.when(kind == SEARCH, search_problems(F.col("page")[SEARCH]))
+        .when(kind == DETAILS, contact_problems(F.col("page")[DETAILS]))
+        .otherwise(reviews_problems(F.col("page")[REVIEWS]))
+    )
+    return current.select(stage.alias("stage"), "url", F.explode(reasons).alias("reason"))
+
+
 def search_errors(current: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Failures of read search pages (see :func:`search_problems`)."""
     return problems_of(current, SEARCH)
@@ -489,5 +508,4 @@ def page_errors(web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     )
     missing = missing_pages(latest.where(kind != "other"), stage)
     current = current_pages_of_all_kinds(web_pages, base, with_text=False)
-    found = [problems_of(of_kind(current, k), k) for k in KINDS]
-    return missing.unionByName(found[0]).unionByName(found[1]).unionByName(found[2])
+    return missing.unionByName(problems_of_all_kinds(current))

@@ -71,16 +71,18 @@ def children_of(listings: DataFrame, pages_now: DataFrame):
 
     contact_pairs = pairs.select("id", "nhs_url", contact_url(F.col("nhs_url")).alias("url"))
     contact_urls = contact_pairs.select("url").distinct()
-    contact_current = extract.of_kind(pages_now, DETAILS).join(contact_urls, "url", "left_semi")
+    contact_pages = extract.of_kind(pages_now, DETAILS)
+    contact_current = contact_pages.join(contact_urls, "url", "left_semi")
     details = contact_pairs.join(
-        extract.details_from(contact_current.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
+        extract.details_from(contact_pages.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
     ).select(*DETAILS_COLUMNS)
 
     review_pairs = pairs.select("id", "nhs_url", reviews_url(F.col("nhs_url")).alias("url"))
     review_urls = review_pairs.select("url").distinct()
-    review_current = extract.of_kind(pages_now, REVIEWS).join(review_urls, "url", "left_semi")
+    review_pages = extract.of_kind(pages_now, REVIEWS)
+    review_current = review_pages.join(review_urls, "url", "left_semi")
     reviews = review_pairs.join(
-        extract.reviews_from(review_current.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
+        extract.reviews_from(review_pages.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
     ).select(*REVIEWS_COLUMNS)
 
     errors = (
