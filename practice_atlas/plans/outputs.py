@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from practice_atlas import schemas
 from practice_atlas.functions.text import normalise_postcode
@@ -57,7 +58,7 @@ def details_json_roundtrip(spark: SparkSession, base: str, out: str | None = Non
         back = files.read_json(spark, out, DETAILS_READ)
     else:
         files.write_json(rows.select("source_file", *cols[1:]), out, files.ARRAY, group_by="source_file")
-        schema = schemas.DETAILS.add("source_file", "string")
+        schema = T.StructType([*schemas.DETAILS.fields, T.StructField("source_file", T.StringType())])
         back = files.read_json(spark, out, schema, files.ARRAY).withColumn(
             "postcode", file_postcode(F.col("source_file"), DETAILS_FILE_SUFFIX)
         )
@@ -75,7 +76,7 @@ def reviews_json_roundtrip(spark: SparkSession, base: str, out: str | None = Non
         back = files.read_json(spark, out, REVIEWS_READ)
     else:
         files.write_json(rows.select("source_file", *cols[1:]), out, files.ARRAY, group_by="source_file")
-        schema = schemas.REVIEWS.add("source_file", "string")
+        schema = T.StructType([*schemas.REVIEWS.fields, T.StructField("source_file", T.StringType())])
         back = files.read_json(spark, out, schema, files.ARRAY).withColumn(
             "postcode", file_postcode(F.col("source_file"), REVIEWS_FILE_SUFFIX)
         )

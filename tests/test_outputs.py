@@ -58,6 +58,13 @@ def test_reviews_json_roundtrip(spark, base, layout):
     same_rows(outputs.reviews_json_roundtrip(spark, base, layout=layout), tables.review_rows(spark, base).select(*cols))
 
 
+def test_array_layout_leaves_the_shared_schemas_as_they_are(spark, base):
+    details, reviews = schemas.DETAILS.fieldNames(), schemas.REVIEWS.fieldNames()
+    outputs.details_json_roundtrip(spark, base, layout=files.ARRAY)
+    outputs.reviews_json_roundtrip(spark, base, layout=files.ARRAY)
+    assert (schemas.DETAILS.fieldNames(), schemas.REVIEWS.fieldNames()) == (details, reviews)
+
+
 def test_summary_csv_roundtrip_replaces_only_written_postcodes(spark, base):
     want = stored_files.summarise_postcode_files(spark, base)
     same_rows(outputs.summary_csv_roundtrip(spark, base), want)
