@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url, search_url
+from practice_atlas.functions.urls import CONTACT_SUFFIX, SEARCH_BASE, contact_url, reviews_url, search_url
 from practice_atlas.operators import extract, fetches, requests, stored, summary
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
 from practice_atlas.session import materialise
@@ -165,6 +165,54 @@ def practice_reach(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _rated_choice(order: Column) -> Column:
+    """Sort key of a rated practice: ``order`` on the mean rating first,
+    then more reviews, then the smaller id; its metrics ride along."""
+    return F.struct(
+        order.alias("k"), (-F.col("num_reviews")).alias("more"), F.col("id"),
+        "avg_rating", "num_reviews", "min_rating", "max_rating",
+    )
+
+
+def catchment_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per requested postcode: how many listed practices are in its catchment
+    and how many are not, how many of the catchment ones have a rating, and
+    the review metrics of the best and the worst rated of those (by mean
+    rating; ties go to more reviews, then the smaller id). A postcode served
+    poorly by its catchment shows a low best mean, or no rated practice.
+
+    Every requested postcode has a row: zero counts and null best and worst
+    when nothing is listed. Metrics are computed once per practice and joined
+    to the listings; the choice per postcode is a grouped minimum, which
+    Spark combines partially before the shuffle.
+    """
+    c = collect(spark, base, review_text=False)
+    return coverage(c.wanted, c.listings, c.reviews)
+
+
+def coverage(wanted: DataFrame, listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """:func:`catchment_coverage` from requested postcodes, their listings
+    and the reviews of the listed practices."""
+    per_listing = listings.groupBy("postcode", "id").agg(F.bool_or("is_in_catchment").alias("in_catchment"))
+    rated = per_listing.join(metrics_by_id(reviews), ID_KEY, "left")
+    rated_in = F.col("in_catchment") & F.col("avg_rating").isNotNull()
+    per_postcode = rated.groupBy("postcode").agg(
+        F.count_if(F.col("in_catchment")).alias("catchment_practices"),
+        F.count_if(~F.col("in_catchment")).alias("other_practices"),
+        F.count_if(rated_in).alias("rated_catchment_practices"),
+        F.min(F.when(rated_in, _rated_choice(-F.col("avg_rating")))).alias("best"),
+        F.min(F.when(rated_in, _rated_choice(F.col("avg_rating")))).alias("worst"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return wanted.select("postcode").join(per_postcode, "postcode", "left").select(
+        "postcode",
+        *[F.coalesce(F.col(n), zero).alias(n)
+          for n in ("catchment_practices", "other_practices", "rated_catchment_practices")],
+        *[F.col(f"{end}.{m}").alias(f"{end}_{m}") for end in ("best", "worst")
+          for m in ("id", "avg_rating", "num_reviews", "min_rating", "max_rating")],
+    )
+
+
 def postcodes_without_results(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Requested postcodes yielding no listings: missing page or no results."""
     c = collect(spark, base, search_base, review_text=False)
@@ -255,6 +303,45 @@ def review_page_growth(spark: SparkSession, base: str, search_base: str = SEARCH
     )
 
 
+def practice_hours_changes(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
+    """Contact pages fetched successfully twice or more whose weekday hours
+    differ between the first and the latest of those fetches: one row per
+    page and changed day, with the hours at both ends (null for a day the
+    table does not list).
+
+    Every successful contact fetch is read where it is stored and only its
+    seven hours strings travel to the join, so page bodies are never
+    shuffled. A page the reader cannot read at either end has no row here;
+    ``page_errors`` reports it.
+    """
+    return hours_changes(tables.web_pages(spark, base), search_base)
+
+
+def hours_changes(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataFrame:
+    """:func:`practice_hours_changes` over a table of fetched pages."""
+    narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
+    ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, DETAILS, search_base))
+    pages = extract.read_pages(extract.successful_fetches(web_pages, DETAILS, search_base), DETAILS)
+    entries = F.coalesce(extract.hour_entries(F.col("page.hour_rows")), F.array())
+    hours = pages.where(F.col("error").isNull()).select("page_id", extract.opening_times(entries).alias("hours"))
+    first = hours.select(F.col("page_id").alias("first_page_id"), F.col("hours").alias("first"))
+    last = hours.select(F.col("page_id").alias("last_page_id"), F.col("hours").alias("last"))
+    days = F.array(
+        *[
+            F.struct(
+                F.lit(d).alias("day"), F.col("first").getField(d).alias("first_hours"),
+                F.col("last").getField(d).alias("last_hours"),
+            )
+            for d in WEEKDAYS
+        ]
+    )
+    changed = F.filter(days, lambda x: ~x["first_hours"].eqNullSafe(x["last_hours"]))
+    return ends.join(first, "first_page_id").join(last, "last_page_id").select(
+        extract.nhs_url_of(F.col("url"), CONTACT_SUFFIX).alias("nhs_url"),
+        "first_fetched_at", "last_fetched_at", F.inline(changed),
+    )
+
+
 def search_result_changes(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Practices added, removed and kept between first and latest search page fetch."""
     web_pages = tables.web_pages(spark, base)

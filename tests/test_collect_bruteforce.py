@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 from compare import normalise
-from test_extract_bruteforce import contact_rows, first_without, listing_rows, review_rows
+from test_extract_bruteforce import WEEKDAYS, contact_rows, first_without, listing_rows, review_rows
 
 from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE
 from practice_atlas.operators import html as reader
@@ -192,3 +192,45 @@ def test_review_page_growth(spark, folder):
              len(reader.read_reviews_page(last[2])["reviews"]))
             for url, (first, last) in _ok_fetches(folder, is_reviews_page).items()]
     assert normalise(collect.review_page_growth(spark, folder).collect()) == normalise(want)
+
+
+def test_practice_hours_changes(spark, folder):
+    def is_contact_page(u):
+        return not u.startswith(SEARCH_BASE) and u.endswith(CONTACT_SUFFIX)
+
+    def hours(url, html):
+        return contact_rows({url: html})[0][4]
+
+    want = []
+    for url, (first, last) in _ok_fetches(folder, is_contact_page).items():
+        for day, a, b in zip(WEEKDAYS, hours(url, first[2]), hours(url, last[2])):
+            if a != b:
+                want.append((url[: -len(CONTACT_SUFFIX)], first[0], last[0], day, a, b))
+    assert normalise(collect.practice_hours_changes(spark, folder).collect()) == normalise(want)
+
+
+def test_catchment_coverage(spark, folder, expected):
+    listed = defaultdict(dict)
+    for l in expected["listings"]:
+        listed[l[0]][l[1]] = listed[l[0]].get(l[1], False) or l[7]
+    ratings, counts = defaultdict(list), Counter()
+    for r in expected["reviews"]:
+        counts[r[0]] += 1
+        if r[3] is not None:
+            ratings[r[0]].append(r[3])
+
+    def metrics(choice):
+        if choice is None:
+            return (None,) * 5
+        pid = choice[2]
+        return pid, choice[0], choice[1], min(ratings[pid]), max(ratings[pid])
+
+    want = []
+    for postcode in expected["wanted"]:
+        ids = listed.get(postcode, {})
+        inside = [pid for pid, in_catchment in ids.items() if in_catchment]
+        rated = [(sum(ratings[p]) / len(ratings[p]), counts[p], p) for p in inside if ratings[p]]
+        best = min(rated, key=lambda t: (-t[0], -t[1], t[2]), default=None)
+        worst = min(rated, key=lambda t: (t[0], -t[1], t[2]), default=None)
+        want.append((postcode, len(inside), len(ids) - len(inside), len(rated), *metrics(best), *metrics(worst)))
+    assert normalise(collect.catchment_coverage(spark, folder).collect()) == normalise(want)
