@@ -41,12 +41,18 @@ class Hidden(str):
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children")
+    """An element; ``flat`` is every element of its document in document
+    order, and its descendants are ``flat[index + 1:end]``."""
 
-    def __init__(self, tag: str, attrs: dict):
+    __slots__ = ("tag", "attrs", "children", "flat", "index", "end")
+
+    def __init__(self, tag: str, attrs: dict, flat: list, index: int):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.flat = flat
+        self.index = index
+        self.end = index + 1
 
     def has_class(self, name: str) -> bool:
         value = self.attrs.get("class")
@@ -56,11 +62,17 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the tree; an element's descendants are the elements started
+    while it is open, so each element's ``end`` is the element count at the
+    moment it closes."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("[document]", {})
+        self.flat: list[Element] = []
+        self.root = Element("[document]", {}, self.flat, -1)
         self.stack = [self.root]
         self.open_count: dict[str, int] = {}
+        self.preserving = 0
         self.pending: list[str] = []
 
     def _flush(self, hidden: bool = False):
@@ -68,9 +80,9 @@ class _TreeBuilder(HTMLParser):
             return
         text = "".join(self.pending)
         self.pending = []
-        if not any(e.tag in PRESERVE_WHITESPACE for e in self.stack) and not text.strip(ASCII_SPACES):
+        if not self.preserving and not text.strip(ASCII_SPACES):
             text = "\n" if "\n" in text else " "
-        if hidden or any(e.tag in NON_TEXT_ELEMENTS for e in self.stack[-1:]):
+        if hidden or self.stack[-1].tag in NON_TEXT_ELEMENTS:
             text = Hidden(text)
         self.stack[-1].children.append(text)
 
@@ -79,25 +91,34 @@ class _TreeBuilder(HTMLParser):
         values = {}
         for key, value in attrs:
             values[key] = "" if value is None else value
-        element = Element(tag, values)
+        element = Element(tag, values, self.flat, len(self.flat))
+        self.flat.append(element)
         self.stack[-1].children.append(element)
         if tag not in VOID_ELEMENTS:
             self.stack.append(element)
             self.open_count[tag] = self.open_count.get(tag, 0) + 1
+            if tag in PRESERVE_WHITESPACE:
+                self.preserving += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.handle_endtag(tag)
 
+    def _pop(self) -> Element:
+        element = self.stack.pop()
+        element.end = len(self.flat)
+        self.open_count[element.tag] -= 1
+        if element.tag in PRESERVE_WHITESPACE:
+            self.preserving -= 1
+        return element
+
     def handle_endtag(self, tag):
         self._flush()
         if not self.open_count.get(tag):
             return
         while len(self.stack) > 1:
-            element = self.stack.pop()
-            self.open_count[element.tag] -= 1
-            if element.tag == tag:
+            if self._pop().tag == tag:
                 break
 
     def handle_data(self, data):
@@ -113,6 +134,9 @@ def parse(html: str) -> Element:
     builder.feed(html)
     builder.close()
     builder._flush()
+    while len(builder.stack) > 1:
+        builder._pop()
+    builder.root.end = len(builder.flat)
     return builder.root
 
 
@@ -121,24 +145,25 @@ def parse(html: str) -> Element:
 
 def iter_elements(element: Element):
     """Descendant elements in document order."""
-    todo = list(reversed([c for c in element.children if isinstance(c, Element)]))
-    while todo:
-        e = todo.pop()
-        yield e
-        todo.extend(reversed([c for c in e.children if isinstance(c, Element)]))
+    flat = element.flat
+    for i in range(element.index + 1, element.end):
+        yield flat[i]
 
 
 def find(element: Element | None, tag: str, test=None) -> Element | None:
     if element is None:
         return None
-    for e in iter_elements(element):
+    flat = element.flat
+    for i in range(element.index + 1, element.end):
+        e = flat[i]
         if e.tag == tag and (test is None or test(e)):
             return e
     return None
 
 
 def find_all(element: Element, tag: str, test=None) -> list[Element]:
-    return [e for e in iter_elements(element) if e.tag == tag and (test is None or test(e))]
+    flat = element.flat
+    return [e for e in flat[element.index + 1:element.end] if e.tag == tag and (test is None or test(e))]
 
 
 def with_class(name):
