@@ -213,6 +213,42 @@ def coverage(wanted: DataFrame, listings: DataFrame, reviews: DataFrame) -> Data
     )
 
 
+def travel_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Per requested postcode: how many practices are listed, the distance
+    to the nearest of them and to the nearest in its catchment, how many lie
+    within 1 and within 2 miles, and how many have no stated distance.
+
+    A practice listed more than once under a postcode counts once, at its
+    least distance, and is in the catchment if any of its rows is. Every
+    requested postcode has a row (zero counts and null distances when
+    nothing is listed).
+    """
+    c = collect(spark, base, review_text=False)
+    return distances(c.wanted, c.listings)
+
+
+def distances(wanted: DataFrame, listings: DataFrame) -> DataFrame:
+    """:func:`travel_distances` from requested postcodes and their listings."""
+    per_listing = listings.groupBy("postcode", "id").agg(
+        F.min("distance_miles").alias("miles"), F.bool_or("is_in_catchment").alias("in_catchment")
+    )
+    miles = F.col("miles")
+    per_postcode = per_listing.groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("practices"),
+        F.min(miles).alias("nearest_miles"),
+        F.min(F.when(F.col("in_catchment"), miles)).alias("nearest_catchment_miles"),
+        F.count_if(miles <= 1).alias("within_1_mile"),
+        F.count_if(miles <= 2).alias("within_2_miles"),
+        F.count_if(miles.isNull()).alias("unknown_distance"),
+    )
+    counts = ("practices", "within_1_mile", "within_2_miles", "unknown_distance")
+    zero = F.lit(0).cast("bigint")
+    return wanted.select("postcode").join(per_postcode, "postcode", "left").select(
+        "postcode", "practices", "nearest_miles", "nearest_catchment_miles",
+        "within_1_mile", "within_2_miles", "unknown_distance",
+    ).withColumns({n: F.coalesce(F.col(n), zero) for n in counts})
+
+
 def postcodes_without_results(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Requested postcodes yielding no listings: missing page or no results."""
     c = collect(spark, base, search_base, review_text=False)

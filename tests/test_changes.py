@@ -64,3 +64,16 @@ def test_coverage_counts_and_picks_best_and_worst_rated(spark):
         "P2": (2, 0, 2, "E", 3.0, 1, 3, 3, "E", 3.0, 1, 3, 3),
         "P3": (0, 0, 0) + (None,) * 10,
     }
+
+
+def test_distances_count_each_practice_once_at_its_least_distance(spark):
+    wanted = spark.createDataFrame([("P1", 2), ("P2", 1)], "postcode string, requests bigint")
+    listings = spark.createDataFrame(
+        [
+            ("P1", "A", 3.0, False), ("P1", "A", 0.5, True), ("P1", "B", 2.0, True),
+            ("P1", "C", None, False), ("P1", "D", 1.0, False),
+        ],
+        "postcode string, id string, distance_miles double, is_in_catchment boolean",
+    )
+    got = {r["postcode"]: tuple(r)[1:] for r in collect.distances(wanted, listings).collect()}
+    assert got == {"P1": (4, 0.5, 0.5, 2, 3, 1), "P2": (0, None, None, 0, 0, 0)}

@@ -234,3 +234,20 @@ def test_catchment_coverage(spark, folder, expected):
         worst = min(rated, key=lambda t: (t[0], -t[1], t[2]), default=None)
         want.append((postcode, len(inside), len(ids) - len(inside), len(rated), *metrics(best), *metrics(worst)))
     assert normalise(collect.catchment_coverage(spark, folder).collect()) == normalise(want)
+
+
+def test_travel_distances(spark, folder, expected):
+    miles, catchment = defaultdict(dict), defaultdict(dict)
+    for l in expected["listings"]:
+        old = miles[l[0]].get(l[1])
+        if l[1] not in miles[l[0]] or (l[6] is not None and (old is None or l[6] < old)):
+            miles[l[0]][l[1]] = l[6]
+        catchment[l[0]][l[1]] = catchment[l[0]].get(l[1], False) or l[7]
+    want = []
+    for postcode in expected["wanted"]:
+        d = miles.get(postcode, {})
+        known = [m for m in d.values() if m is not None]
+        inside = [m for pid, m in d.items() if m is not None and catchment[postcode][pid]]
+        want.append((postcode, len(d), min(known, default=None), min(inside, default=None),
+                     sum(m <= 1 for m in known), sum(m <= 2 for m in known), len(d) - len(known)))
+    assert normalise(collect.travel_distances(spark, folder).collect()) == normalise(want)
