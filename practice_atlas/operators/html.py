@@ -121,6 +121,11 @@ class _TreeBuilder(HTMLParser):
             if self._pop().tag == tag:
                 break
 
+    def updatepos(self, i, j):
+        # Line and column tracking only serves error messages, which this
+        # reader never asks for.
+        return j
+
     def handle_data(self, data):
         self.pending.append(data)
 
