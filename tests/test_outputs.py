@@ -132,3 +132,14 @@ def test_run_file_summary_reports_violations(spark, base):
     with pytest.raises(DataQualityError):
         outputs.run_file_summary(spark, base, out + "-strict", strict=True)
     assert not os.path.exists(out + "-strict")
+
+
+def test_details_without_a_weekday_key_give_a_null_column(spark):
+    # a details file whose practices list no Saturday (made up for the test)
+    folder = tempfile.mkdtemp(prefix="details-")
+    with open(os.path.join(folder, "ZZ11AA_surgery_details.json"), "w") as out:
+        out.write('[{"name": "Alder Surgery", "address": "1 High St", "website": "", "id": "A001", '
+                  '"opening_times": {"monday": "8am to 6pm", "sunday": "Closed", "bank holiday": "Closed"}}]')
+    details = files.read_json(spark, folder, schemas.DETAILS, files.ARRAY)
+    row = details.select(*[F.col("opening_times").getField(d) for d in schemas.WEEKDAYS]).first()
+    assert tuple(row) == ("8am to 6pm", None, None, None, None, None, "Closed")
