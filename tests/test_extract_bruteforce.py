@@ -13,8 +13,10 @@ from collections import Counter
 import duckdb
 import pytest
 from compare import normalise
+from pyspark.sql import functions as F
 
 from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE
+from practice_atlas.operators import extract
 from practice_atlas.operators import html as reader
 from practice_atlas.plans import collect, pages
 
@@ -139,3 +141,19 @@ def test_practice_profiles_agree_with_collection(spark, folder):
     for (pid, _), p in profiles.items():
         if pid in summary:
             assert (p["num_reviews"], p["avg_rating"], p["min_rating"], p["max_rating"]) == summary[pid]
+
+
+def test_pages_without_directory_markup_give_no_listings(spark, data_root):
+    # Every page of the shared pages table read as a search page: none holds
+    # the result lists, so there are no listings and one missing_list each.
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
+    pages_as_search = raw.select(
+        "page_id",
+        F.concat(F.lit(SEARCH_BASE), F.col("page_id").cast("string")).alias("url"),
+        F.lit(dt.datetime(2026, 1, 1)).cast("timestamp").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        "html",
+    )
+    assert extract.extract_listings(pages_as_search).count() == 0
+    errors = extract.page_errors(pages_as_search).groupBy("stage", "reason").count().collect()
+    assert [tuple(r) for r in errors] == [("listings", "missing_list", raw.count())]
