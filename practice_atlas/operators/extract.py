@@ -173,12 +173,16 @@ def read_pages(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[
 def spread(pages: DataFrame) -> DataFrame:
     """Pages spread over all task slots when the scan yields fewer splits
     than that (a table stored as one large file or row group); otherwise
-    left where they are read, so page bodies are not shuffled."""
+    left where they are read, so page bodies are not shuffled.
+
+    Pages are spread by the hash of their unique ``page_id``: even, and the
+    same on a retry after a lost executor without the sort of every body
+    that round-robin spreading needs for that."""
     if pages.isStreaming:
         return pages
     slots = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
+        return pages.repartition(slots, "page_id")
     return pages
 
 
