@@ -271,6 +271,25 @@ def reviews_by_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Per collected practice with at least one review: its reviews, how
+    many carry each star rating from 1 to 5, how many carry another rating,
+    and how many carry none; a mean rating can hide a split of opinion that
+    these counts show."""
+    return rating_counts(collect(spark, base, review_text=False).reviews)
+
+
+def rating_counts(reviews: DataFrame) -> DataFrame:
+    """:func:`rating_distribution` over review rows with ``id`` and ``rating``."""
+    rating = F.col("rating")
+    return reviews.groupBy("id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count_if(rating == k).alias(f"stars_{k}") for k in range(1, 6)],
+        F.count_if(~rating.between(1, 5)).alias("other_rating"),
+        F.count_if(rating.isNull()).alias("unrated"),
+    )
+
+
 def review_response_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per collected practice: reviews and how many carry a real reply."""
     return collect(spark, base).reviews.groupBy("id").agg(

@@ -77,3 +77,11 @@ def test_distances_count_each_practice_once_at_its_least_distance(spark):
     )
     got = {r["postcode"]: tuple(r)[1:] for r in collect.distances(wanted, listings).collect()}
     assert got == {"P1": (4, 0.5, 0.5, 2, 3, 1), "P2": (0, None, None, 0, 0, 0)}
+
+
+def test_rating_counts_keep_unrated_and_out_of_range_ratings_apart(spark):
+    reviews = spark.createDataFrame(
+        [("A", 5), ("A", 5), ("A", 1), ("A", None), ("A", 10), ("B", None)], "id string, rating bigint"
+    )
+    got = {r["id"]: tuple(r)[1:] for r in collect.rating_counts(reviews).collect()}
+    assert got == {"A": (5, 1, 0, 0, 0, 2, 1, 1), "B": (1, 0, 0, 0, 0, 0, 0, 1)}

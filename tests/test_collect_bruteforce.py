@@ -251,3 +251,13 @@ def test_travel_distances(spark, folder, expected):
         want.append((postcode, len(d), min(known, default=None), min(inside, default=None),
                      sum(m <= 1 for m in known), sum(m <= 2 for m in known), len(d) - len(known)))
     assert normalise(collect.travel_distances(spark, folder).collect()) == normalise(want)
+
+
+def test_rating_distribution(spark, folder, expected):
+    by_id = defaultdict(list)
+    for r in expected["reviews"]:
+        by_id[r[0]].append(r[3])
+    want = [(pid, len(rs), *[sum(x == k for x in rs) for k in range(1, 6)],
+             sum(x is not None and not 1 <= x <= 5 for x in rs), sum(x is None for x in rs))
+            for pid, rs in by_id.items()]
+    assert normalise(collect.rating_distribution(spark, folder).collect()) == normalise(want)
