@@ -169,6 +169,8 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
         .groupBy("_host")
         .agg(F.collect_list("_subtree").alias("_templates"))
     )
+    # As a table, its size is known: if it is small, no text is shuffled to it.
+    templates = materialise(templates, "main_text")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], F.col("_templates")), F.lit(False)))
     return (
         read.join(templates, "_host", "left")
