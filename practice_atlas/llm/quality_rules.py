@@ -42,6 +42,9 @@ _P = len(STATISTICS)
 _PAIRS = [(i, j) for i in range(_P) for j in range(i, _P)]
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _MAX_STEPS = 20
+#: Rows of a group are dealt into so many shares, each with its own copy of the
+#: group's estimate, so that a join never brings a large group into one task.
+_SHARES = 32
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -198,28 +201,34 @@ def _concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     band in which the core's share is reached counts in full.
     """
     band = F.floor(F.log(F.col("_far") + 1e-9) * 64)
-    bands = rows.join(estimates, "_group").withColumn("_far", _distance()).groupBy("_group", "start", band.alias("_band")).agg(*_sums())
+    bands = rows.join(estimates, ["_group", "_share"]).withColumn("_far", _distance()).groupBy("_group", "start", band.alias("_band")).agg(*_sums())
     group = Window.partitionBy("_group", "start")
     before = F.coalesce(F.sum("n").over(group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     core = bands.withColumn("_before", before).withColumn("_all", F.sum("n").over(group)).where(F.col("_before") < CORE * F.col("_all"))
     names = ["n", *[f"sum_{i}" for i in range(_P)], *[f"sum_{i}_{j}" for i, j in _PAIRS]]
-    return core.groupBy("_group", "start").agg(*[F.sum(c).alias(c) for c in names]).mapInPandas(_next_estimates, _ESTIMATE)
+    return _stored(core.groupBy("_group", "start").agg(*[F.sum(c).alias(c) for c in names]).mapInPandas(_next_estimates, _ESTIMATE))
+
+
+def _stored(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with a copy for each share, as a table: its size is known
+    when a join with it is planned, so a small one is never joined by shuffle."""
+    return materialise(estimates.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)))), "core_estimates")
 
 
 def core_estimates(rows: DataFrame) -> DataFrame:
-    """One estimate for each ``_group`` of ``rows``: the one with the smallest
+    """One estimate for each ``_group`` and ``_share`` of ``rows``: the one with the smallest
     determinant after two steps from each start, concentrated until no group's
     determinant falls any more."""
     quartiles = [F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(f"quartiles_{i}") for i, s in enumerate(STATISTICS)]
-    estimates = rows.groupBy("_group").agg(*_sums(), *quartiles).mapInPandas(_first_estimates, _ESTIMATE)
+    estimates = _stored(rows.groupBy("_group").agg(*_sums(), *quartiles).mapInPandas(_first_estimates, _ESTIMATE))
     for _ in range(2):
-        estimates = materialise(_concentrate(rows, estimates), "core_estimates")
-    best = Window.partitionBy("_group").orderBy("log_determinant", "start")
+        estimates = _concentrate(rows, estimates)
+    best = Window.partitionBy("_group", "_share").orderBy("log_determinant", "start")
     estimates = estimates.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop("_rank")
     for _ in range(_MAX_STEPS):
-        then = estimates.select("_group", F.col("log_determinant").alias("_then"))
-        estimates = materialise(_concentrate(rows, estimates), "core_estimates")
-        if not estimates.join(then, "_group").where("log_determinant < _then - 0.01").take(1):
+        then = estimates.select("_group", "_share", F.col("log_determinant").alias("_then"))
+        estimates = _concentrate(rows, estimates)
+        if not estimates.join(then, ["_group", "_share"]).where("log_determinant < _then - 0.01").take(1):
             break
     return estimates
 
@@ -235,14 +244,15 @@ def judge_texts(rows: DataFrame, text: str = "text", groups: tuple[str, ...] = (
     named = F.to_json(F.array(*[F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")) for g in groups]))
     counted = text_counts(rows.withColumn("_group", named), text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = materialise(counted.withColumns({**_statistics(), "base_failed": failed}), "judge_texts")
-    estimates = core_estimates(judged.select("_group", *STATISTICS))
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(_SHARES)).cast("int")
+    judged = materialise(counted.withColumns({**_statistics(), "base_failed": failed, "_share": share}), "judge_texts")
+    estimates = core_estimates(judged.select("_group", "_share", *STATISTICS))
     limit = _quantile(1 - 1 / ONE_IN, _P)
     return (
-        judged.join(estimates, "_group")
+        judged.join(estimates, ["_group", "_share"])
         .withColumn("distance", _distance())
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
-        .drop("_group", "start", *_NAMES, *STATISTICS)
+        .drop("_group", "_share", "start", *_NAMES, *STATISTICS)
     )
 
 
