@@ -92,7 +92,7 @@ class Lattices:
         for piece, score in vocabulary.pieces.values():
             scores[piece] = score
         byte_ids = np.array(vocabulary.byte_ids, dtype=np.int32)
-        self.first = np.zeros(len(text), dtype=np.int64)
+        self.first = np.zeros(len(text), dtype=np.int32)
         self.degree = np.zeros(len(text), dtype=np.int32)
         total = np.zeros(len(text))  # log-probability of all ways from here to the word's end
         inner = (text & 0xC0) == 0x80
@@ -132,9 +132,9 @@ class Lattices:
             sums = np.add.reduceat(share, start)
             total[node] = top + np.log(sums)
             self.first[node], self.degree[node] = edges + start, degree
-            columns.append((piece, node[row], target, share / sums[row]))
+            columns.append((piece, node[row].astype(np.int32), target.astype(np.int32), share / sums[row]))
             edges += len(row)
-        none = (np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        none = (*[np.zeros(0, np.int32)] * 3, np.zeros(0))
         self.piece, self.source, self.target, self.chance = (np.concatenate(x) for x in zip(none, *columns))
         with np.errstate(divide="ignore"):
             self.log_chance = np.log(self.chance)
@@ -171,7 +171,7 @@ class Lattices:
             taken.append((walks, edge))
             counts[walks] = step
             nodes = self.target[edge]
-        out = np.zeros(counts.sum(), dtype=np.int64)
+        out = np.zeros(counts.sum(), dtype=np.int32)
         begin = np.cumsum(counts) - counts
         for k, (walks, edge) in enumerate(taken):
             out[begin[walks] + k] = edge
@@ -239,7 +239,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
     lattices = Lattices([w.encode("utf-8", "replace") for w in index], vocabulary, trie)
     root = -np.log(-np.log(uniform(seeds)))
     with np.errstate(divide="ignore", over="ignore"):
-        firsts = _extend(lattices, [lattices.begin[i] for i in ids], [np.arange(len(i)) for i in ids], seeds, np.zeros(len(ids)), root)
+        firsts = _extend(lattices, [lattices.begin[i] for i in ids], [np.arange(len(i), dtype=np.int32) for i in ids], seeds, np.zeros(len(ids)), root)
         found = [[path] for path in firsts]
         tried: list[dict[tuple[int, int], set[int]]] = [{} for _ in texts]
         for turn in range(1, k):
@@ -267,7 +267,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
             for t, path, at, edge, _ in todo:
                 word = int(path.words[at])
                 nodes.append(np.concatenate([[lattices.target[edge]], lattices.begin[ids[t][word + 1 :]]]))
-                words.append(np.arange(word, len(ids[t])))
+                words.append(np.arange(word, len(ids[t]), dtype=np.int32))
             which = np.array([x[0] for x in todo])
             base = np.array([p.before[a] + lattices.log_chance[e] for _, p, a, e, _ in todo])
             later = seeds[which] + np.uint64(turn) * np.uint64(0x165667B19E3779F9)
@@ -276,7 +276,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
                 shut = np.full(at + 1, -np.inf)
                 found[t].append(
                     _Path(
-                        np.concatenate([path.edges[:at], [edge], tail.edges]), np.concatenate([path.words[: at + 1], tail.words]),
+                        np.concatenate([path.edges[:at], np.array([edge], np.int32), tail.edges]), np.concatenate([path.words[: at + 1], tail.words]),
                         np.concatenate([path.before[: at + 1], tail.before]), tail.total, np.concatenate([shut, tail.open]),
                     )
                 )
