@@ -14,7 +14,8 @@ partitions' first and last runs, two rows for each partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from practice_atlas.llm.common import documents
+from practice_atlas.llm.common import documents, map_batches
 from practice_atlas.session import materialise
 
 _HEAD = 32
+_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 #: Places of a run in its partition, as bits: the first one, the last one.
 _FIRST, _LAST = 1, 2
 
@@ -39,22 +41,28 @@ def normalised(text: Column) -> Column:
 
 def _sorted_by_content(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     """``rows`` with ``_text`` and ``_sha``, sorted over all partitions."""
-    keyed = rows.withColumn("_text", normalised(F.col(text))).withColumn("_sha", F.sha2("_text", 256))
-    order = [F.substring("_text", 1, _HEAD), F.col("_sha"), F.col(row_id)]
+    keyed = rows.withColumn("_text", normalised(F.col(text))).withColumns(
+        {"_head": F.substring("_text", 1, _HEAD), "_sha": F.sha2("_text", 256)}
+    )
+    order = ["_head", "_sha", row_id]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _run_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch with a flag for every row whose text differs from the row before."""
-    last = None
+def _run_starts(batches: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with a flag for every row whose text differs from the row
+    before. Neighbours with equal hashes are compared in full."""
+    plain = lambda value: _SPACE.sub(" ", value.as_py() or "")
+    last_sha = last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        text = batch.column("_text")
+        sha, texts = batch.column("_sha"), text(batch)
         starts = np.ones(batch.num_rows, dtype=bool)
-        starts[0] = last is None or text[0].as_py() != last
-        starts[1:] = pc.not_equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
-        last = text[-1].as_py()
+        starts[0] = sha[0].as_py() != last_sha or plain(texts[0]) != last
+        starts[1:] = pc.not_equal(sha[1:], sha[:-1]).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(~starts[1:]) + 1:
+            starts[i] = not texts[i].equals(texts[i - 1]) and plain(texts[i]) != plain(texts[i - 1])
+        last_sha, last = sha[-1].as_py(), plain(texts[-1])
         yield batch, starts
 
 
@@ -78,7 +86,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row_id", "text_sha256", "keep_id", "group_size", "part", "edge", "edge_text"],
         )
 
-    for batch, starts in _run_starts(batches):
+    for batch, starts in _run_starts(batches, lambda batch: batch.column("_text")):
         bounds = np.append(np.flatnonzero(starts), batch.num_rows)
         row_ids, shas, texts = batch.column("_id"), batch.column("_sha"), batch.column("_text")
         if bounds[0]:
@@ -133,7 +141,7 @@ def find_copies(rows: DataFrame, text: str = "text", row_id: str = "doc_id") ->
          T.StructField("edge", T.IntegerType()), T.StructField("edge_text", T.StringType())]
     )
     narrow = _sorted_by_content(rows.select(F.col(row_id).alias("_id"), F.col(text).alias("_content")), "_content", "_id")
-    runs = materialise(narrow.select("_id", "_sha", "_text").mapInArrow(_count_runs, schema), "find_copies")
+    runs = materialise(map_batches(narrow.select("_id", "_sha", "_text"), _count_runs, schema), "find_copies")
     inner = runs.where("edge = 0").select("row_id", "keep_id", "group_size", "text_sha256")
     edges = _chains(
         runs.where("edge > 0 and edge_text is not null").select("part", "edge", "edge_text", "keep_id", "group_size")
@@ -145,51 +153,52 @@ def find_copies(rows: DataFrame, text: str = "text", row_id: str = "doc_id") ->
     return inner.unionByName(outer.select(inner.columns)).withColumnRenamed("row_id", row_id)
 
 
-def _first_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of every run, with ``_edge`` set for the partition's first
-    and last run."""
-    part = TaskContext.get().partitionId()
-    held, first = None, True
-
-    def out(rows: pa.RecordBatch, edge: int) -> pa.RecordBatch:
-        n = rows.num_rows
-        return pa.RecordBatch.from_arrays(
-            [*rows.columns, pa.repeat(pa.scalar(part, pa.int32()), n), pa.repeat(pa.scalar(edge, pa.int32()), n)],
-            [*rows.schema.names, "_part", "_edge"],
-        )
-
-    for batch, starts in _run_starts(batches):
-        kept = batch.filter(pa.array(starts))
-        if not kept.num_rows:
-            continue
+def _first_of_runs(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of the first row of every run, with ``_edge`` set for the
+    partition's first and last run. Rows come packed in ``_row``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        held, first = None, True
+
+        def out(rows: pa.Array, edge: int) -> pa.RecordBatch:
+            same = lambda value: pa.repeat(pa.scalar(value, pa.int32()), len(rows))
+            return pa.RecordBatch.from_arrays([rows, same(part), same(edge)], ["_row", "_part", "_edge"])
+
+        for batch, starts in _run_starts(batches, lambda batch: batch.column("_row").field(text)):
+            kept = batch.column("_row").filter(pa.array(starts))
+            if not len(kept):
+                continue
+            if held is not None:
+                yield out(held, _FIRST if first else 0)
+                first = False
+            if len(kept) > 1 and first:
+                yield out(kept[:1], _FIRST)
+                first, kept = False, kept[1:]
+            if len(kept) > 1:
+                yield out(kept[:-1], 0)
+            held = kept[-1:].take(pa.array([0]))
         if held is not None:
-            yield out(held, _FIRST if first else 0)
-            first = False
-        if kept.num_rows > 1 and first:
-            yield out(kept.slice(0, 1), _FIRST)
-            first, kept = False, kept.slice(1)
-        if kept.num_rows > 1:
-            yield out(kept.slice(0, kept.num_rows - 1), 0)
-        held = kept.slice(kept.num_rows - 1).take(pa.array([0]))
-    if held is not None:
-        yield out(held, _LAST | (_FIRST if first else 0))
+            yield out(held, _LAST | (_FIRST if first else 0))
+
+    return run
 
 
 def drop_copies(rows: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``rows`` without copies, all columns kept: of equal texts the row with
     the smallest id stays, and one of them if rows repeat that id."""
     packed = rows.select(F.struct("*").alias("_row"), F.col(row_id).alias("_id"), F.col(text).alias("_content"))
-    ordered = _sorted_by_content(packed, "_content", "_id").select("_row", "_text")
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_edge", T.IntegerType())])
-    firsts = materialise(ordered.mapInArrow(_first_of_runs, schema), "drop_copies")
-    edges = _chains(firsts.where("_edge > 0").select(F.col("_part").alias("part"), F.col("_edge").alias("edge"), F.col("_text").alias("edge_text")))
+    ordered = _sorted_by_content(packed, "_content", "_id").select("_row", "_sha")
+    schema = T.StructType([ordered.schema["_row"], T.StructField("_part", T.IntegerType()), T.StructField("_edge", T.IntegerType())])
+    firsts = materialise(map_batches(ordered, _first_of_runs(text), schema), "drop_copies")
+    ends = firsts.where("_edge > 0")
+    edges = _chains(
+        ends.select(F.col("_part").alias("part"), F.col("_edge").alias("edge"), normalised(F.col(f"_row.`{text}`")).alias("edge_text"))
+    )
     again = edges.withColumn("_at", F.row_number().over(Window.partitionBy("chain").orderBy("part"))).where("_at > 1")
     columns = [F.col(f"_row.`{c}`").alias(c) for c in rows.columns]
-    inner = firsts.where("_edge = 0")
-    outer = firsts.where("_edge > 0").join(
-        again.select(F.col("part").alias("_part"), F.col("edge").alias("_edge")), ["_part", "_edge"], "left_anti"
-    )
-    return inner.select(*columns).unionByName(outer.select(*columns))
+    outer = ends.join(again.select(F.col("part").alias("_part"), F.col("edge").alias("_edge")), ["_part", "_edge"], "left_anti")
+    return firsts.where("_edge = 0").select(*columns).unionByName(outer.select(*columns))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

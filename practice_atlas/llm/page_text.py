@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import text_slices
+from practice_atlas.llm.common import map_batches, text_slices
 from practice_atlas.session import materialise
 from practice_atlas.sources.tables import read_table
 
@@ -157,7 +157,7 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     others = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != html]
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     named = pages.withColumnRenamed(html, "html").withColumn("_host", host)
-    read = materialise(named.mapInArrow(_read_pages, ", ".join([*others, "_host string", _PAGE])), "main_text")
+    read = materialise(map_batches(named, _read_pages, ", ".join([*others, "_host string", _PAGE])), "main_text")
     sizes = read.groupBy("_host").agg(F.count("*").alias("_pages"))
     templates = (
         read.select("_host", F.explode("subtrees").alias("_subtree"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, text_slices
+from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.sources.tables import read_table
 
 PASSAGE_WORDS = 64
@@ -131,7 +131,8 @@ def training_sample(texts: DataFrame, labels: DataFrame, label: str) -> tuple[li
 
     # The picks have a fixed number of rows at most.
     sample = texts.join(F.broadcast(picks[0].union(picks[1])), "doc_id").select("doc_id", "text", "label")
-    rows = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(run, "label int, passages binary").collect()
+    labelled = sample.select("text", F.col("label").cast("int").alias("label"))
+    rows = map_batches(labelled, run, "label int, passages binary").collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["passages"])))  # the same fit, whatever order tasks end in
     return [np.frombuffer(r["passages"], np.float16).reshape(-1, _FEATURES) for r in rows], [r["label"] for r in rows]
 
@@ -150,7 +151,7 @@ def score_texts(rows: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 [*[batch.column(f.name) for f in others], pa.array(scores, pa.float64())], [*[f.name for f in others], "score"]
             )
 
-    return rows.mapInArrow(run, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others) + "score double")
+    return map_batches(rows, run, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others) + "score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

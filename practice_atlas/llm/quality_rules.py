@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, text_slices
+from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.session import materialise
 
 MIN_WORDS = 10
@@ -104,7 +104,7 @@ def text_counts(rows: DataFrame, text: str = "text") -> DataFrame:
             )
 
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
-    return rows.mapInArrow(run, kept + ", ".join(f"{c} long" for c in _COUNTS))
+    return map_batches(rows, run, kept + ", ".join(f"{c} long" for c in _COUNTS))
 
 
 def _statistics() -> dict[str, Column]:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, text_slices
+from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.llm.vocabulary import SPACE, Vocabulary, default_path, read_vocabulary, split_words
 
 SAMPLES = 2
@@ -351,7 +351,8 @@ def sample_pieces(rows: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, tex
 
     kind = rows.schema[key].dataType.simpleString()
     seeded = rows.select(key, F.xxhash64(key).alias("_seed"), F.col(text).alias("_text"))
-    return seeded.mapInArrow(
+    return map_batches(
+        seeded,
         run,
         f"`{key}` {kind}, sample int, pieces array<int>, n_pieces long, log_probability double, log_inclusion double, restored boolean",
     )

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, text_slices
+from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.llm.components import smallest_reachable
 from practice_atlas.session import materialise
 
@@ -71,7 +71,7 @@ def with_fingerprints(rows: DataFrame, text: str = "text", row_id: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch.column(row_id), pa.array(prints, pa.int64())], [row_id, "fingerprint"])
 
     kind = rows.schema[row_id].dataType.simpleString()
-    return rows.select(row_id, F.col(text).alias("_text")).mapInArrow(run, f"`{row_id}` {kind}, fingerprint long")
+    return map_batches(rows.select(row_id, F.col(text).alias("_text")), run, f"`{row_id}` {kind}, fingerprint long")
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -248,7 +248,8 @@ def link_fingerprints(nodes: DataFrame) -> DataFrame:
         .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .select("key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "fingerprint", "node")
     )
-    return dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(_link_buckets, "a long, b long")
+    sorted_ = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return map_batches(sorted_, _link_buckets, "a long, b long")
 
 
 def near_duplicates(rows: DataFrame, text: str = "text", row_id: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, text_slices
+from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.llm.vocabulary import SPACE, Vocabulary, default_path, read_vocabulary, split_words
 
 #: Words whose counts a task remembers; longer words are counted each time.
@@ -88,7 +88,7 @@ def count_pieces(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
                 [*[batch.column(f.name) for f in others], pa.array(counts, pa.int64())], [*[f.name for f in others], "n_pieces"]
             )
 
-    return rows.mapInArrow(run, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others) + "n_pieces long")
+    return map_batches(rows, run, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others) + "n_pieces long")
 
 
 def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
