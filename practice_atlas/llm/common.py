@@ -69,13 +69,13 @@ def map_batches(rows: DataFrame, run: Callable, schema: str | StructType) -> Dat
     return rows.mapInArrow(run, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in slices of at most ``SLICE_BYTES`` of ``column``."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices of at most ``most`` bytes of ``column``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for i, n in enumerate(sizes.tolist()):
-            if held and held + n > SLICE_BYTES:
+            if held and held + n > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += n

@@ -35,6 +35,8 @@ from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.llm.vocabulary import SPACE, Vocabulary, default_path, read_vocabulary, split_words
 
 SAMPLES = 2
+#: Text whose lattices are held at once; its arrays take a hundred times that.
+_HELD_BYTES = 2 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -136,10 +138,6 @@ class Lattices:
             edges += len(row)
         none = (*[np.zeros(0, np.int32)] * 3, np.zeros(0))
         self.piece, self.source, self.target, self.chance = (np.concatenate(x) for x in zip(none, *columns))
-        with np.errstate(divide="ignore"):
-            self.log_chance = np.log(self.chance)
-            # What the other edges of the node have; none if there are no others.
-            self.log_rest = np.log(np.where(self.chance < 1, -np.expm1(np.minimum(self.log_chance, 0)), 0))
 
     def siblings(self, edge: int) -> tuple[int, int]:
         """First edge and number of edges of the node that ``edge`` leaves."""
@@ -200,13 +198,15 @@ def _extend(lattices: Lattices, nodes: list[np.ndarray], words: list[np.ndarray]
     edges, counts = lattices.walk(np.concatenate(nodes), start)
     ends = np.cumsum(np.add.reduceat(np.append(counts, 0), np.cumsum(sizes) - sizes) * (sizes > 0))
     lengths = np.diff(ends, prepend=0)
-    gained = np.cumsum(lattices.log_chance[edges])
-    before = gained - lattices.log_chance[edges]
+    chance = lattices.chance[edges]
+    before = np.log(chance)
+    gained = np.cumsum(before)
+    np.subtract(gained, before, out=before)
     origin = np.concatenate([[0.0], gained])[ends - lengths]
     before += np.repeat(base - origin, lengths)
     noise = np.repeat(seeds ^ np.uint64(0xA5A5A5A5A5A5A5A5), lengths) + np.arange(len(edges), dtype=np.uint64) * _GOLDEN
     noise -= np.repeat((ends - lengths).astype(np.uint64) * _GOLDEN, lengths)
-    open_ = below(before + lattices.log_rest[edges], np.repeat(bound, lengths), uniform(noise))
+    open_ = below(before + np.log1p(-chance), np.repeat(bound, lengths), uniform(noise))
     word = np.repeat(flat, counts)
     totals = base + np.concatenate([[0.0], gained])[ends] - origin
     return [
@@ -269,7 +269,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
                 nodes.append(np.concatenate([[lattices.target[edge]], lattices.begin[ids[t][word + 1 :]]]))
                 words.append(np.arange(word, len(ids[t]), dtype=np.int32))
             which = np.array([x[0] for x in todo])
-            base = np.array([p.before[a] + lattices.log_chance[e] for _, p, a, e, _ in todo])
+            base = np.array([p.before[a] + np.log(lattices.chance[e]) for _, p, a, e, _ in todo])
             later = seeds[which] + np.uint64(turn) * np.uint64(0x165667B19E3779F9)
             tails = _extend(lattices, nodes, words, later, base, np.array([x[4] for x in todo]))
             for (t, path, at, edge, _), tail in zip(todo, tails):
@@ -326,7 +326,7 @@ def sample_pieces(rows: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Vocabulary(*shared.value)
         trie, table = build_trie(own), decoder(own)
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", _HELD_BYTES):
             texts = [t or "" for t in batch.column("_text").to_pylist()]
             seeds = batch.column("_seed").to_numpy().astype(np.uint64)
             samples = sample_texts(texts, seeds, k, own, trie)
