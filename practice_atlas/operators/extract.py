@@ -38,6 +38,9 @@ cloudpickle.register_pickle_by_value(page_reader)
 
 SEARCH, DETAILS, REVIEWS = "search", "details", "reviews"
 KINDS = (SEARCH, DETAILS, REVIEWS)
+
+#: Session setting: see :func:`spread`.
+PAGE_PARTITIONS = "practice_atlas.page_partitions"
 # Reads any page kind, choosing the reader by a per-row ``kind`` column.
 ANY = "any"
 STAGE = {SEARCH: "listings", DETAILS: "details", REVIEWS: "reviews"}
@@ -171,18 +174,17 @@ def read_pages(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over all task slots when the scan yields fewer splits
-    than that (a table stored as one large file or row group); otherwise
-    left where they are read, so page bodies are not shuffled.
+    """Pages where they are stored, unless the session setting
+    ``practice_atlas.page_partitions`` gives a number of partitions to spread
+    them over. It is unset by default: only a table kept in a few large splits
+    gains from it, and every page body is shuffled for it.
 
     Pages are spread by the hash of their unique ``page_id``: even, and the
     same on a retry after a lost executor without the sort of every body
     that round-robin spreading needs for that."""
-    if pages.isStreaming:
-        return pages
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots, "page_id")
+    partitions = pages.sparkSession.conf.get(PAGE_PARTITIONS, None)
+    if partitions and not pages.isStreaming:
+        return pages.repartition(int(partitions), "page_id")
     return pages
 
 
@@ -207,13 +209,15 @@ def current_pages(web_pages: DataFrame, kind: str, base: str = SEARCH_BASE, with
     return chosen.join(parsed, "page_id").select("url", "page_id", "page", "error")
 
 
-def current_pages_of_all_kinds(web_pages: DataFrame, base: str = SEARCH_BASE, with_text: bool = True) -> DataFrame:
+def current_pages_of_all_kinds(
+    web_pages: DataFrame, base: str = SEARCH_BASE, with_text: bool = True, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
     """``url, page_id, kind, page, error`` for the fetch standing for every
-    search, contact and reviews URL, from one scan of the page bodies and
+    URL of ``kinds`` (other pages aren't read), from one scan of the page bodies and
     one pass of the page reader; ``page`` has one field per kind, of which
     only the row's own is set."""
     kind = page_kind(F.col("url"), base)
-    ok = web_pages.where(F.col("http_status") == fetches.OK).withColumn("kind", kind).where(F.col("kind") != "other")
+    ok = web_pages.where(F.col("http_status") == fetches.OK).withColumn("kind", kind).where(F.col("kind").isin(*kinds))
     chosen = fetches.chosen_pages(ok.select("url", "page_id", "fetched_at", "http_status"))
     read = read_pages(ok, ANY, with_text, keep=("page_id", "kind"))
     return chosen.join(read, "page_id").select("url", "page_id", "kind", "page", "error")
@@ -224,13 +228,6 @@ def of_kind(current: DataFrame, kind: str) -> DataFrame:
     return current.where(F.col("kind") == kind).select("url", "page_id", F.col("page").getField(kind).alias("page"), "error")
 
 
-def all_read_pages(web_pages: DataFrame, kind: str, base: str = SEARCH_BASE, with_text: bool = True) -> DataFrame:
-    """``url, page_id, fetched_at, page, error`` for every successful fetch."""
-    ok = successful_fetches(web_pages, kind, base)
-    parsed = read_pages(ok, kind, with_text)
-    return ok.select("url", "page_id", "fetched_at").join(parsed, "page_id")
-
-
 # ------------------------------------------------------------------ listings
 
 

@@ -69,6 +69,12 @@ def with_review_metrics(listings: DataFrame, metrics: DataFrame, keys: list[str]
 
 
 def summarise(listings: DataFrame, details: DataFrame, reviews: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per listing and matching details row, with review metrics."""
-    joined = with_details(listings, details, keys)
-    return with_review_metrics(joined, review_metrics(reviews.select(*keys, "rating"), keys), keys)
+    """One row per listing and matching details row, with review metrics.
+
+    Metrics are joined to details first, few rows for each key, and listings
+    once: a practice listed under very many postcodes then meets a single
+    join, which Spark can split.
+    """
+    metrics = review_metrics(reviews.select(*keys, "rating"), keys)
+    right = details.select(*keys, "website", *hours_columns()).join(metrics, keys, "left")
+    return zero_fill_metrics(listings.join(right, keys, "inner").select(*listings.columns, *right.drop(*keys).columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from practice_atlas.functions.urls import CONTACT_SUFFIX, SEARCH_BASE, contact_url, reviews_url, search_url
 from practice_atlas.operators import extract, fetches, requests, stored, summary
-from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
+from practice_atlas.operators.extract import DETAILS, KINDS, REVIEWS, SEARCH, STAGE
 from practice_atlas.session import materialise
 from practice_atlas.schemas import WEEKDAYS
 from practice_atlas.sources import tables
@@ -46,15 +46,17 @@ def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def current_pages(web_pages: DataFrame, base: str = SEARCH_BASE, review_text: bool = True) -> DataFrame:
-    """The page standing for every directory URL, read once.
+def current_pages(
+    web_pages: DataFrame, base: str = SEARCH_BASE, review_text: bool = True, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
+    """The page standing for every directory URL of ``kinds``, read once.
 
     One scan of the page bodies and one pass of the page reader serve every
     later step (listings, child pages, summary, failures); the result is
     written once as a table in the shared work folder, so later steps read
     stored rows and a lost executor never sends them back to the bodies.
     """
-    return materialise(extract.current_pages_of_all_kinds(web_pages, base, review_text), "current_pages")
+    return materialise(extract.current_pages_of_all_kinds(web_pages, base, review_text, kinds), "current_pages")
 
 
 def listings_for(wanted: DataFrame, pages_now: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -103,13 +105,17 @@ def _collection(wanted: DataFrame, listings: DataFrame, urls: DataFrame, search_
     return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted, pages_now)
 
 
-def collect(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True) -> Collection:
+def collect(
+    spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True, kinds: tuple[str, ...] = KINDS
+) -> Collection:
     """Collect listings, details, reviews and failures for every requested postcode.
 
     With ``review_text`` False reviews pages are read for ratings only (all
-    that review metrics need) and the review text columns are null.
+    that review metrics need) and the review text columns are null. Only pages
+    of ``kinds`` are read; the others count as missing, so a caller leaves out
+    only kinds whose rows and failures it doesn't use.
     """
-    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text)
+    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text, kinds)
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     listings, urls, search_current = listings_for(wanted, pages_now, search_base)
     return _collection(wanted, listings, urls, search_current, pages_now, search_base)
@@ -120,17 +126,17 @@ def collect(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, revi
 
 def collect_postcodes(spark: SparkSession, base: str) -> DataFrame:
     """Practice listings of every requested postcode, from stored search pages."""
-    return collect(spark, base, review_text=False).listings
+    return collect(spark, base, review_text=False, kinds=(SEARCH,)).listings
 
 
 def collect_details(spark: SparkSession, base: str) -> DataFrame:
     """Contact details and hours, once per listed (id, nhs_url)."""
-    return collect(spark, base, review_text=False).details
+    return collect(spark, base, review_text=False, kinds=(SEARCH, DETAILS)).details
 
 
 def collect_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews, once per listed (id, nhs_url)."""
-    return collect(spark, base).reviews
+    return collect(spark, base, kinds=(SEARCH, REVIEWS)).reviews
 
 
 def collect_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +161,7 @@ def pages_to_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def practice_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per collected practice: postcodes listing it, and its review metrics."""
-    c = collect(spark, base, review_text=False)
+    c = collect(spark, base, review_text=False, kinds=(SEARCH, REVIEWS))
     per_postcode = c.listings.groupBy("id", "postcode").agg(F.bool_or("is_in_catchment").alias("c"))
     reach = per_postcode.groupBy("id").agg(
         F.count(F.lit(1)).alias("postcodes"), F.count_if(F.col("c")).alias("catchment_postcodes")
@@ -186,7 +192,7 @@ def catchment_coverage(spark: SparkSession, base: str) -> DataFrame:
     to the listings; the choice per postcode is a grouped minimum, which
     Spark combines partially before the shuffle.
     """
-    c = collect(spark, base, review_text=False)
+    c = collect(spark, base, review_text=False, kinds=(SEARCH, REVIEWS))
     return coverage(c.wanted, c.listings, c.reviews)
 
 
@@ -223,7 +229,7 @@ def travel_distances(spark: SparkSession, base: str) -> DataFrame:
     requested postcode has a row (zero counts and null distances when
     nothing is listed).
     """
-    c = collect(spark, base, review_text=False)
+    c = collect(spark, base, review_text=False, kinds=(SEARCH,))
     return distances(c.wanted, c.listings)
 
 
@@ -251,7 +257,7 @@ def distances(wanted: DataFrame, listings: DataFrame) -> DataFrame:
 
 def postcodes_without_results(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Requested postcodes yielding no listings: missing page or no results."""
-    c = collect(spark, base, search_base, review_text=False)
+    c = collect(spark, base, search_base, review_text=False, kinds=(SEARCH,))
     chosen = extract.of_kind(c.pages, SEARCH).select("url")
     empty = c.wanted.join(c.listings.select("postcode").distinct(), "postcode", "left_anti")
     with_url = empty.select("postcode", "requests", search_url(F.col("postcode"), search_base).alias("url"))
@@ -264,7 +270,7 @@ def postcodes_without_results(spark: SparkSession, base: str, search_base: str =
 
 def reviews_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Reviews and mean rating per collected practice and month."""
-    reviews = collect(spark, base).reviews.where(F.col("review_date").isNotNull())
+    reviews = collect(spark, base, kinds=(SEARCH, REVIEWS)).reviews.where(F.col("review_date").isNotNull())
     month = F.concat(F.substring("review_date", 7, 4), F.lit("-"), F.substring("review_date", 4, 2))
     return reviews.groupBy("id", month.alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating")
@@ -276,7 +282,7 @@ def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
     many carry each star rating from 1 to 5, how many carry another rating,
     and how many carry none; a mean rating can hide a split of opinion that
     these counts show."""
-    return rating_counts(collect(spark, base, review_text=False).reviews)
+    return rating_counts(collect(spark, base, review_text=False, kinds=(SEARCH, REVIEWS)).reviews)
 
 
 def rating_counts(reviews: DataFrame) -> DataFrame:
@@ -292,12 +298,14 @@ def rating_counts(reviews: DataFrame) -> DataFrame:
 
 def review_response_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per collected practice: reviews and how many carry a real reply."""
-    return collect(spark, base).reviews.groupBy("id").agg(
+    return collect(spark, base, kinds=(SEARCH, REVIEWS)).reviews.groupBy("id").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("review_response").alias("responses")
     )
 
 
-def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True) -> Collection:
+def resume(
+    spark: SparkSession, base: str, search_base: str = SEARCH_BASE, review_text: bool = True, kinds: tuple[str, ...] = KINDS
+) -> Collection:
     """Collection that reuses stored listing files for postcodes already done.
 
     Postcodes with a stored listings file take that file's rows (repeats
@@ -306,10 +314,12 @@ def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, revie
     again from pages. Rerunning after a stop gives the same rows, since
     both inputs are stored tables.
     """
-    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text)
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     stored_rows = stored.typed_listings(tables.listing_rows(spark, base))
     done = stored_rows.select("postcode").distinct()
+    done_urls = done.select(search_url(F.col("postcode"), search_base).alias("url"))
+    unread = tables.web_pages(spark, base).join(done_urls, "url", "left_anti")
+    pages_now = current_pages(unread, search_base, review_text, kinds)
     reused = stored_rows.join(wanted.select("postcode"), "postcode", "left_semi").where(F.col("id").isNotNull())
     todo = wanted.join(done, "postcode", "left_anti")
     fresh, urls, search_current = listings_for(todo, pages_now, search_base)
@@ -319,7 +329,7 @@ def resume(spark: SparkSession, base: str, search_base: str = SEARCH_BASE, revie
 
 def resume_collection(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows of a resumed collection."""
-    return resume(spark, base, review_text=False).listings
+    return resume(spark, base, review_text=False, kinds=(SEARCH,)).listings
 
 
 # ---------------------------------------------------------------- page-level reports
