@@ -11,8 +11,8 @@ the size of the result itself).
 
 The ``foreachBatch`` sink replaces the updated keys in a
 :class:`~practice_atlas.streaming.tables.KeyedTable`. Replacements carry
-full values, so a batch replayed after a failure leaves the same table, and
-the checkpoint lets a stopped job resume without counting a row twice.
+full values under the batch's number, so a batch stopped partway and replayed
+leaves the same table, and the checkpoint lets a stopped job resume without counting a row twice.
 
 Every job returns its result table read back after the stream has caught up
 with the files present (``availableNow``); pass the same ``out`` folder again
@@ -78,13 +78,12 @@ REQUEST_TOTALS = T.StructType(
 )
 
 
-def request_intake(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                   buckets: int | None = None) -> KeyedTable:
+def request_intake(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> KeyedTable:
     """Per-postcode request counts and first and last request times."""
     run = _start(spark, "stream_request_intake", out)
-    table = KeyedTable(spark, run.table_path(), ["postcode"], REQUEST_TOTALS, buckets)
+    table = KeyedTable(spark, run.table_path(), ["postcode"], REQUEST_TOTALS)
     totals = requests.requested_postcodes(tables.stream_table(spark, base, tables.SEARCH_REQUESTS, max_files))
-    run_until_caught_up(totals, lambda batch, _: table.upsert(batch), run.checkpoint)
+    run_until_caught_up(totals, table.upsert, run.checkpoint)
     return table
 
 
@@ -106,14 +105,13 @@ LATEST_FETCHES = T.StructType(
 )
 
 
-def latest_pages(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                 buckets: int | None = None) -> KeyedTable:
+def latest_pages(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> KeyedTable:
     """Which stored fetch stands for each URL, with fetch counts."""
     run = _start(spark, "stream_latest_pages", out)
-    table = KeyedTable(spark, run.table_path(), ["url"], LATEST_FETCHES, buckets)
+    table = KeyedTable(spark, run.table_path(), ["url"], LATEST_FETCHES)
     source = tables.stream_table(spark, base, tables.WEB_PAGES, max_files)
     latest = fetches.latest_fetches(source.select("url", "page_id", "fetched_at", "http_status"))
-    run_until_caught_up(latest, lambda batch, _: table.upsert(batch), run.checkpoint)
+    run_until_caught_up(latest, table.upsert, run.checkpoint)
     return table
 
 
@@ -148,17 +146,17 @@ STREAM_LISTINGS = T.StructType(
 
 
 def page_extraction(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                    search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
+                    search_base: str = SEARCH_BASE) -> KeyedTable:
     """Listings of search pages as they are fetched; a newer fetch of a URL
     replaces all of that URL's rows."""
     run = _start(spark, "stream_page_extraction", out)
-    table = KeyedTable(spark, run.table_path(), ["url"], STREAM_LISTINGS, buckets)
+    table = KeyedTable(spark, run.table_path(), ["url"], STREAM_LISTINGS)
     source = tables.stream_table(spark, base, tables.WEB_PAGES, max_files)
     latest = _latest_read_pages(source, SEARCH, search_base)
 
-    def sink(batch: DataFrame, _):
+    def sink(batch: DataFrame, batch_id: int):
         rows = extract.listings_from(_as_current(batch), search_base)
-        table.upsert(rows, keys_to_replace=batch.select("url"))
+        table.upsert(rows, batch_id, keys_to_replace=batch.select("url"))
 
     run_until_caught_up(latest, sink, run.checkpoint)
     return table
@@ -177,10 +175,10 @@ STREAM_ERRORS = T.StructType(
 
 
 def page_problems(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                  search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
+                  search_base: str = SEARCH_BASE) -> KeyedTable:
     """Failed or incomplete pages; a URL's rows reflect only its current page."""
     run = _start(spark, "stream_page_errors", out)
-    table = KeyedTable(spark, run.table_path(), ["url"], STREAM_ERRORS, buckets)
+    table = KeyedTable(spark, run.table_path(), ["url"], STREAM_ERRORS)
     source = tables.stream_table(spark, base, tables.WEB_PAGES, max_files)
     kind = page_kind(F.col("url"), search_base)
     stage = F.when(kind == SEARCH, STAGE[SEARCH]).when(kind == DETAILS, STAGE[DETAILS]).when(kind == REVIEWS, STAGE[REVIEWS])
@@ -199,10 +197,10 @@ def page_problems(spark: SparkSession, base: str, out: str | None = None, max_fi
     every = versions[0].unionByName(versions[1]).unionByName(versions[2]).unionByName(failed)
     latest = every.groupBy("url", "stage").agg(F.max("ok").alias("ok"))
 
-    def sink(batch: DataFrame, _):
+    def sink(batch: DataFrame, batch_id: int):
         reasons = F.when(F.col("ok").isNull(), F.array(F.lit("missing_page"))).otherwise(F.col("ok.reasons"))
         rows = batch.select("url", "stage", F.explode(reasons).alias("reason"))
-        table.upsert(rows, keys_to_replace=batch.select("url"))
+        table.upsert(rows, batch_id, keys_to_replace=batch.select("url"))
 
     run_until_caught_up(latest, sink, run.checkpoint)
     return table
@@ -238,11 +236,11 @@ def metrics_columns(per_page: DataFrame) -> DataFrame:
 
 
 def practice_metrics(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                     search_base: str = SEARCH_BASE, buckets: int | None = None) -> KeyedTable:
+                     search_base: str = SEARCH_BASE) -> KeyedTable:
     """Review metrics of each reviews page's current fetch; a newer fetch
     replaces them entirely."""
     run = _start(spark, "stream_practice_review_metrics", out)
-    table = KeyedTable(spark, run.table_path(), ["nhs_url"], STREAM_METRICS, buckets)
+    table = KeyedTable(spark, run.table_path(), ["nhs_url"], STREAM_METRICS)
     source = tables.stream_table(spark, base, tables.WEB_PAGES, max_files)
     ok = extract.successful_fetches(source, REVIEWS, search_base)
     read = extract.read_pages(ok, REVIEWS, with_text=False, keep=("page_id", "url", "fetched_at"))
@@ -251,8 +249,8 @@ def practice_metrics(spark: SparkSession, base: str, out: str | None = None, max
         F.max(F.struct("fetched_at", "page_id", "rows", "rated", "rating_sum", "min_rating", "max_rating")).alias("v")
     )
 
-    def sink(batch: DataFrame, _):
-        table.upsert(metrics_columns(batch.select("url", "v.*")))
+    def sink(batch: DataFrame, batch_id: int):
+        table.upsert(metrics_columns(batch.select("url", "v.*")), batch_id)
 
     run_until_caught_up(latest, sink, run.checkpoint)
     return table

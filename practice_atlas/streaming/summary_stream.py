@@ -13,11 +13,13 @@ Requests and fetches are read as one stream. Each micro-batch:
    changed (a practice's metrics combine all its listed pages);
 5. rebuilds the summary rows of just those postcodes from the kept pages
    and replaces them in the summary table, leaving other postcodes as they
-   are; and records the current problems of the batch's URLs.
+   are; and records the current problems of the batch's URLs, and of the
+   search and practice pages that its postcodes need.
 
 All state lives in :class:`~practice_atlas.streaming.tables.KeyedTable`
-tables whose updates are idempotent (set union, newest-version-wins, full
-replacement), so a replayed batch leaves the same tables.
+tables. What a batch changes is worked out against the tables as they were
+before it, so one that was stopped after writing some of them finds the same
+changes when it is replayed.
 """
 
 from __future__ import annotations
@@ -73,16 +75,16 @@ _ERRORS = T.StructType(
 class SummaryUpsert:
     """State and result tables of one summary stream."""
 
-    def __init__(self, spark: SparkSession, out: str, search_base: str = SEARCH_BASE, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, out: str, search_base: str = SEARCH_BASE):
         self.spark = spark
         self.out = out
         self.base = search_base
-        self.wanted = KeyedTable(spark, f"{out}/wanted", ["postcode"], _WANTED, buckets)
-        self.pages = {k: KeyedTable(spark, f"{out}/pages_{k}", ["url"], _page_table_schema(k), buckets)
+        self.wanted = KeyedTable(spark, f"{out}/wanted", ["postcode"], _WANTED)
+        self.pages = {k: KeyedTable(spark, f"{out}/pages_{k}", ["url"], _page_table_schema(k))
                       for k in (SEARCH, DETAILS, REVIEWS)}
-        self.listings = KeyedTable(spark, f"{out}/listings", ["postcode"], _LISTINGS, buckets)
-        self.summary = KeyedTable(spark, f"{out}/summary", ["postcode"], schemas.SUMMARY, buckets)
-        self.errors = KeyedTable(spark, f"{out}/errors", ["url"], _ERRORS, buckets)
+        self.listings = KeyedTable(spark, f"{out}/listings", ["postcode"], _LISTINGS)
+        self.summary = KeyedTable(spark, f"{out}/summary", ["postcode"], schemas.SUMMARY)
+        self.errors = KeyedTable(spark, f"{out}/errors", ["url"], _ERRORS)
 
     def read_summary(self) -> DataFrame:
         return self.summary.read().select(*schemas.SUMMARY_COLUMNS)
@@ -92,23 +94,22 @@ class SummaryUpsert:
 
     # -------------------------------------------------------------- one batch
 
-    def _newest_pages(self, batch: DataFrame, kind: str) -> DataFrame:
+    def _newest_pages(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
         """URLs of ``kind`` whose newest page changed in this batch; the
         page table is updated with them."""
         ok = extract.successful_fetches(batch, kind, self.base)
         read = extract.read_pages(ok, kind, True, keep=("page_id", "url", "fetched_at"))
         version = F.struct("fetched_at", "page_id", "page", "error")
         candidates = read.groupBy("url").agg(F.max(version).alias("v"))
-        stored = self.pages[kind].read().join(candidates.select("url"), "url", "left_semi")
+        stored = self.pages[kind].read(before=batch_id).join(candidates.select("url"), "url", "left_semi")
         both = candidates.select("url", "v").unionByName(stored.select("url", version.alias("v")))
         newest = both.groupBy("url").agg(F.max("v").alias("v")).select("url", "v.*")
-        # Materialised before the table it was compared with is rewritten.
         newer, path = staged(newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti"), "newer_pages")
         self._staging.append(path)
-        self.pages[kind].upsert(newer)
+        self.pages[kind].upsert(newer, batch_id)
         return newer.select("url")
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         self._staging: list[str] = []
         batch = batch.persist()
         requested = (
@@ -117,9 +118,9 @@ class SummaryUpsert:
             .where(F.col("postcode").isNotNull())
             .distinct()
         )
-        self.wanted.upsert(requested)
+        self.wanted.upsert(requested, batch_id)
         pages = batch.where(F.col("url").isNotNull())
-        changed = {k: self._newest_pages(pages, k) for k in (SEARCH, DETAILS, REVIEWS)}
+        changed = {k: self._newest_pages(pages, k, batch_id) for k in (SEARCH, DETAILS, REVIEWS)}
 
         # Listings of postcodes requested now or whose search page changed.
         from_search = changed[SEARCH].where(F.col("url").startswith(self.base)).select(
@@ -131,23 +132,23 @@ class SummaryUpsert:
         urls = relisted.select("postcode", search_url(F.col("postcode"), self.base).alias("url"))
         current_search = self.current(SEARCH).join(urls.select("url"), "url", "left_semi")
         new_listings = extract.listings_from(current_search, self.base).select(*LISTING_COLUMNS)
-        old_ids, path = staged(self.listings.read().join(relisted, "postcode", "left_semi").select("id"), "old_ids")
-        self._staging.append(path)
-        self.listings.upsert(new_listings, keys_to_replace=relisted)
+        old_ids = self.listings.read(before=batch_id).join(relisted, "postcode", "left_semi").select("id")
+        self.listings.upsert(new_listings, batch_id, keys_to_replace=relisted)
 
         # Postcodes whose summary rows may have changed.
         listed = self.listings.read()
         child_changed = changed[DETAILS].unionByName(changed[REVIEWS])
         children = listed.select(
-            "id", F.explode(F.array(contact_url(F.col("nhs_url")), reviews_url(F.col("nhs_url")))).alias("url")
+            "postcode", "id", F.explode(F.array(contact_url(F.col("nhs_url")), reviews_url(F.col("nhs_url")))).alias("url")
         )
         ids_from_pages = children.join(child_changed, "url", "left_semi").select("id")
         affected_ids = old_ids.unionByName(new_listings.select("id")).unionByName(ids_from_pages).distinct()
         affected = (
             listed.join(affected_ids, "id", "left_semi").select("postcode").unionByName(relisted).distinct()
         )
-        self.summary.upsert(self._summary_of(affected, listed), keys_to_replace=affected)
-        self._record_problems(pages)
+        self.summary.upsert(self._summary_of(affected, listed), batch_id, keys_to_replace=affected)
+        needed = urls.select("url").unionByName(children.join(relisted, "postcode", "left_semi").select("url"))
+        self._record_problems(pages.select("url").unionByName(needed), batch_id)
         batch.unpersist()
         for path in self._staging:
             remove_staged(self.spark, path)
@@ -165,8 +166,8 @@ class SummaryUpsert:
         ).select(*REVIEWS_COLUMNS)
         return summary.summarise(rows, details, reviews, ["id"]).select(*schemas.SUMMARY_COLUMNS)
 
-    def _record_problems(self, pages: DataFrame) -> None:
-        urls = pages.select("url").distinct()
+    def _record_problems(self, urls: DataFrame, batch_id: int) -> None:
+        urls = urls.where(F.col("url").isNotNull()).distinct()
         found = []
         for kind in (SEARCH, DETAILS, REVIEWS):
             current = self.current(kind).join(urls, "url", "left_semi")
@@ -184,7 +185,7 @@ class SummaryUpsert:
             .where(F.col("stage").isNotNull())
         )
         self.errors.upsert(found[0].unionByName(found[1]).unionByName(found[2]).unionByName(missing),
-                           keys_to_replace=urls)
+                           batch_id, keys_to_replace=urls)
 
 
 def events(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -200,10 +201,10 @@ def events(spark: SparkSession, base: str, max_files: int | None = None) -> Data
 
 
 def summary_upsert(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
-                   search_base: str = SEARCH_BASE, buckets: int | None = None) -> SummaryUpsert:
+                   search_base: str = SEARCH_BASE) -> SummaryUpsert:
     """Run the summary stream until it has caught up with the stored files."""
     out = out or new_run_dir(spark, "stream_summary_upsert")
-    state = SummaryUpsert(spark, out, search_base, buckets)
+    state = SummaryUpsert(spark, out, search_base)
     run_until_caught_up(events(spark, base, max_files), state.process, f"{out}/checkpoint", mode="append")
     return state
 

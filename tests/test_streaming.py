@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from compare import normalise
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import types as T
 
 from practice_atlas.functions.urls import SEARCH_BASE
 from practice_atlas.plans import collect, crawl, pages
 from practice_atlas.streaming import jobs, summary_stream
+from practice_atlas.streaming.tables import KeyedTable
 
 
 def split_tables(src: str, parts: int, names=("search_requests", "web_pages"), upto: int | None = None, into=None):
@@ -100,3 +103,78 @@ def test_late_older_fetch_never_replaces_newer(spark):
 def test_summary_stream_equals_batch(spark, small, split):
     state = summary_stream.summary_upsert(spark, split, max_files=1)
     assert normalise(state.read_summary().collect()) == normalise(collect.pages_to_summary(spark, small).collect())
+
+
+@pytest.mark.parametrize(
+    "stream_job,result,stopped_table",
+    [
+        (jobs.request_intake, lambda t: t.read(), "table"),
+        (jobs.latest_pages, lambda t: t.read(), "table"),
+        (jobs.page_extraction, lambda t: t.read(), "table"),
+        (jobs.page_problems, lambda t: t.read(), "table"),
+        (jobs.practice_metrics, lambda t: t.read(), "table"),
+        (summary_stream.summary_upsert, lambda s: s.read_summary(), "listings"),
+    ],
+    ids=["request_intake", "latest_pages", "page_extraction", "page_errors", "review_metrics", "summary"],
+)
+def test_batch_stopped_partway_is_replayed_whole(spark, split, monkeypatch, stream_job, result, stopped_table):
+    """The second batch stops right after one of its tables was written."""
+    write = KeyedTable.upsert
+    out = tempfile.mkdtemp(prefix="stopped-")
+
+    def stop(self, rows, batch_id, keys_to_replace=None):
+        write(self, rows, batch_id, keys_to_replace)
+        if batch_id == 1 and self.path.endswith(f"/{stopped_table}"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", stop)
+        with pytest.raises(StreamingQueryException):
+            stream_job(spark, split, out=out, max_files=1)
+    again = result(stream_job(spark, split, out=out, max_files=1))
+    assert normalise(again.collect()) == normalise(result(stream_job(spark, split, max_files=3)).collect())
+
+
+def test_keyed_table_keeps_newest_rows_through_stops_and_merges(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, path, ["k"], schema, merge_after=2)
+
+    def rows(*values):
+        return spark.createDataFrame(values, schema)
+
+    def stored(before=None):
+        return sorted(((r.k or "", r.n) for r in table.read(before).collect()))
+
+    assert stored() == []
+    table.upsert(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)), 0)
+    table.upsert(rows(("a", 5), (None, 6)), 1)
+    assert stored() == [("", 6), ("a", 5), ("b", 3)]
+    assert stored(before=1) == [("", 4), ("a", 1), ("a", 2), ("b", 3)]
+    # a write that was cut off has no success file and doesn't count
+    os.remove(next(os.path.join(path, n, "_SUCCESS") for n in os.listdir(path) if n.startswith("changes-1-")))
+    assert stored() == [("", 4), ("a", 1), ("a", 2), ("b", 3)]
+    table.upsert(rows(("a", 5), (None, 6)), 1)
+    table.upsert(rows(), 2, keys_to_replace=rows(("b", 0)))
+    assert stored() == [("", 6), ("a", 5)]
+    for batch in range(3, 9):
+        table.upsert(rows(("c", batch)), batch)
+    table.upsert(rows(("c", 8)), 8)  # replayed after it was complete
+    assert stored() == [("", 6), ("a", 5), ("c", 8)]
+    assert len(os.listdir(path)) < 11
+
+
+def test_summary_stream_reports_pages_never_fetched(spark, small):
+    """A request (made up here) whose search page isn't stored is an error of the stream too."""
+    base = split_tables(small, 1)
+    pq.write_table(
+        pa.table({"request_id": pa.array([1], pa.int64()), "postcode_text": ["ZZ9 9ZZ"],
+                  "requested_at": pa.array([dt.datetime(2026, 1, 1)], pa.timestamp("us", tz="UTC"))})
+        .cast(pq.read_schema(os.path.join(base, "search_requests.parquet", "part-000.parquet"))),
+        os.path.join(base, "search_requests.parquet", "part-001.parquet"),
+    )
+    errors = summary_stream.summary_upsert(spark, base).errors.read().select("stage", "url", "reason")
+    wanted = {tuple(r) for r in collect.collect_errors(spark, base).select("stage", "url", "reason").collect()}
+    got = {tuple(r) for r in errors.collect()}
+    assert any(url.endswith("ZZ99ZZ") and reason == "missing_page" for _, url, reason in got)
+    assert wanted <= got
