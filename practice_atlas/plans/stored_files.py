@@ -13,15 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from practice_atlas import schemas
 from practice_atlas.functions.urls import (
     DETAILS_FILE_SUFFIX,
     LISTINGS_FILE_SUFFIX,
     REVIEWS_FILE_SUFFIX,
+    file_postcode,
     file_postcode_sql,
 )
 from practice_atlas.operators import quality, stored, summary
-from practice_atlas.sources import tables
+from practice_atlas.sources import files, tables
 
 KEYS = stored.FILE_KEYS
 DEFAULT_POSTCODE = "QA11AA"
@@ -273,6 +276,26 @@ def summarise_postcode_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def summarise_collector_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparison table from the collector's own files in ``folder``: a
+    listings CSV, a details JSON array and a reviews JSON array for each
+    postcode, which is taken from the file names."""
+    listings = files.read_csv_by_own_header(spark, folder, LISTINGS_FILE_SUFFIX, schemas.LISTING_COLUMNS)
+
+    def arrays(suffix: str, schema: T.StructType) -> DataFrame:
+        reader = spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", pathGlobFilter=f"*{suffix}")
+        return reader.json(folder).select("*", file_postcode(F.col("_metadata.file_path"), suffix).alias("postcode"))
+
+    return summarise_files(
+        listings.withColumns({
+            "postcode": file_postcode(F.col("source_file"), LISTINGS_FILE_SUFFIX),
+            "is_in_catchment": F.col("is_in_catchment").try_cast("boolean"),
+        }),
+        arrays(DETAILS_FILE_SUFFIX, schemas.DETAILS),
+        arrays(REVIEWS_FILE_SUFFIX, schemas.REVIEWS),
+    )
+
+
 SUMMARISE_POSTCODE_FILES_SQL = f"""
 WITH {_TYPED_LISTINGS_CTE}, {_DETAILS_CTE}, {_METRICS_CTE}
 SELECT l.*, d.website, {_HOURS_SELECT}, {_ZERO_FILLED}
