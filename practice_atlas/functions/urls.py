@@ -43,11 +43,6 @@ def page_kind(url: Column, base: str = SEARCH_BASE) -> Column:
     )
 
 
-def strip_suffix(url: Column, suffix: str) -> Column:
-    """``url`` without a trailing ``suffix`` (the caller filters on it)."""
-    return url.substr(F.lit(1), F.length(url) - F.lit(len(suffix)))
-
-
 def file_postcode(source_file: Column, suffix: str) -> Column:
     """Postcode of a stored file: the file name (after the last ``/``) before
     ``suffix``, with every U+0020 space deleted; case is kept. Null when the

@@ -140,11 +140,10 @@ def _batch_reader(kind: str, with_text: bool, page_type: pa.DataType, keep: list
     def run(batches):
         for batch in batches:
             pages, errors = [], []
-            htmls = batch.column("html").to_pylist()
-            kinds = batch.column("kind").to_pylist() if kind == ANY else [kind] * len(htmls)
-            for page_kind, html in zip(kinds, htmls):
+            kinds = batch.column("kind").to_pylist() if kind == ANY else [kind] * batch.num_rows
+            for page_kind, html in zip(kinds, batch.column("html")):
                 try:
-                    page = read_one(page_kind, html)
+                    page = read_one(page_kind, html.as_py())
                     pages.append({page_kind: page} if kind == ANY else page)
                     errors.append(None)
                 except Exception as exc:
@@ -393,16 +392,17 @@ def nhs_url_of(url: Column, suffix: str) -> Column:
     return url.substr(F.lit(1), F.length(url) - F.lit(len(suffix)))
 
 
-def details_from(current: DataFrame) -> DataFrame:
+def details_from(current: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame:
+    """Details of read contact pages, after the ``keep`` columns."""
     entries = hour_entries(F.col("page.hour_rows"))
     return current.select(
-        "url",
+        *keep,
         nhs_url_of(F.col("url"), CONTACT_SUFFIX).alias("nhs_url"),
         F.coalesce(tx.glued(F.col("page.name_nodes")), F.lit("")).alias("name"),
         F.coalesce(F.array_join(F.col("page.address_nodes"), ", "), F.lit("")).alias("address"),
         F.coalesce(F.col("page.website"), F.lit("")).alias("website"),
         opening_times(F.coalesce(entries, F.array())).alias("opening_times"),
-    ).where(F.col("nhs_url").isNotNull())
+    )
 
 
 def extract_details(web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:

@@ -314,8 +314,16 @@ def resume(
     again from pages. Rerunning after a stop gives the same rows, since
     both inputs are stored tables.
     """
-    wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     stored_rows = stored.typed_listings(tables.listing_rows(spark, base))
+    return resume_from(spark, base, stored_rows, search_base, review_text, kinds)
+
+
+def resume_from(
+    spark: SparkSession, base: str, stored_rows: DataFrame, search_base: str = SEARCH_BASE, review_text: bool = True,
+    kinds: tuple[str, ...] = KINDS,
+) -> Collection:
+    """:func:`resume` with the listings that an earlier run left behind."""
+    wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     done = stored_rows.select("postcode").distinct()
     done_urls = done.select(search_url(F.col("postcode"), search_base).alias("url"))
     unread = tables.web_pages(spark, base).join(done_urls, "url", "left_anti")
@@ -369,7 +377,7 @@ def review_page_growth(spark: SparkSession, base: str, search_base: str = SEARCH
 
 
 def practice_hours_changes(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
-    """Contact pages fetched successfully twice or more whose weekday hours
+    """Contact pages fetched successfully twice or more, in either crawl, whose weekday hours
     differ between the first and the latest of those fetches: one row per
     page and changed day, with the hours at both ends (null for a day the
     table does not list).
@@ -379,7 +387,7 @@ def practice_hours_changes(spark: SparkSession, base: str, search_base: str = SE
     shuffled. A page the reader cannot read at either end has no row here;
     ``page_errors`` reports it.
     """
-    return hours_changes(tables.web_pages(spark, base), search_base)
+    return hours_changes(tables.contact_fetches(spark, base), search_base)
 
 
 def hours_changes(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataFrame:

@@ -73,13 +73,7 @@ SUMMARY = T.StructType(
     ]
 )
 
-ERRORS = T.StructType(
-    [
-        T.StructField("stage", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+REJECTED = T.StructType([T.StructField("postcode", T.StringType()), T.StructField("reason", T.StringType())])
 
 
 def with_postcode(schema: T.StructType) -> T.StructType:

@@ -22,6 +22,8 @@ WEB_PAGES = "web_pages"
 GP_LISTINGS = "gp_listings"
 SURGERY_DETAILS = "surgery_details"
 SURGERY_REVIEWS = "surgery_reviews"
+CONTACT_REFETCHES = "contact_refetches"
+RAW_FILES = "raw_files"
 
 FILE_SUFFIX = {
     GP_LISTINGS: LISTINGS_FILE_SUFFIX,
@@ -46,6 +48,12 @@ def web_pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, WEB_PAGES)
 
 
+def contact_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Fetches of both crawls: all pages, and the later one of contact pages."""
+    first = web_pages(spark, base)
+    return first.unionByName(read_table(spark, base, CONTACT_REFETCHES).select(*first.columns))
+
+
 def stored_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Rows of a stored per-postcode file table with ``postcode`` in front,
     taken from the file name."""

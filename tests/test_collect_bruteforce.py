@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 from compare import normalise
-from test_extract_bruteforce import WEEKDAYS, contact_rows, first_without, listing_rows, review_rows
+from test_extract_bruteforce import WEEKDAYS, contact_rows, first_without, listing_rows
 
 from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE
 from practice_atlas.operators import html as reader
-from practice_atlas.plans import collect
+from practice_atlas.plans import collect, pages
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -21,8 +21,9 @@ def folder(request, data_root):
 
 
 @pytest.fixture(scope="module")
-def expected(folder):
-    """Everything a collection run should produce, computed in Python."""
+def expected(spark, folder):
+    """Everything a collection run should produce, computed in Python from the
+    pages; reviews are those of ``extract_reviews``, which has its own tests."""
     requests = duckdb.sql(f"select postcode_text from read_parquet('{folder}/search_requests.parquet')").fetchall()
     wanted = Counter()
     for (text,) in requests:
@@ -42,7 +43,7 @@ def expected(folder):
     contacts = {c[0] + CONTACT_SUFFIX: c for c in contact_rows(current)}
     details = [(pid, url, *contacts[url + CONTACT_SUFFIX][1:5]) for pid, url in pairs if url + CONTACT_SUFFIX in contacts]
     reviews_by_url = defaultdict(list)
-    for r in review_rows(current):
+    for r in pages.extract_reviews(spark, folder).collect():
         reviews_by_url[r[0]].append(r)
     reviews = [(pid, url, *r[1:]) for pid, url in pairs for r in reviews_by_url.get(url, [])]
 
@@ -162,9 +163,10 @@ def test_resume_collection(spark, folder, expected):
     assert normalise(collect.resume_collection(spark, folder).collect()) == normalise(reused + fresh)
 
 
-def _ok_fetches(folder, suffix_test):
+def _ok_fetches(folder, suffix_test, *later):
+    tables = [f"{folder}/{name}.parquet" for name in ("web_pages", *later)]
     rows = duckdb.sql(
-        f"select url, page_id, fetched_at, html from read_parquet('{folder}/web_pages.parquet') where http_status = 200"
+        f"select url, page_id, fetched_at, html from read_parquet({tables}) where http_status = 200"
     ).fetchall()
     by_url = defaultdict(list)
     for url, page_id, fetched_at, html in rows:
@@ -202,7 +204,7 @@ def test_practice_hours_changes(spark, folder):
         return contact_rows({url: html})[0][4]
 
     want = []
-    for url, (first, last) in _ok_fetches(folder, is_contact_page).items():
+    for url, (first, last) in _ok_fetches(folder, is_contact_page, "contact_refetches").items():
         for day, a, b in zip(WEEKDAYS, hours(url, first[2]), hours(url, last[2])):
             if a != b:
                 want.append((url[: -len(CONTACT_SUFFIX)], first[0], last[0], day, a, b))

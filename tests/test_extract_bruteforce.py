@@ -1,8 +1,9 @@
 """Extraction checked against a plain-Python version of the same rules.
 
 Python picks each URL's page, locates elements with the same tree code and
-applies every field rule with ``str``, ``re`` and ``datetime``; Spark applies
-them as column expressions. Both must agree on every stored page.
+applies the rules for listings and contact pages; Spark applies them as column
+expressions. Both must agree on every stored page. Reviews are checked against
+rows worked out by hand in ``test_extract.py`` and ``test_review_fields.py``.
 """
 
 import datetime as dt
@@ -15,7 +16,7 @@ import pytest
 from compare import normalise
 from pyspark.sql import functions as F
 
-from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE
+from practice_atlas.functions.urls import CONTACT_SUFFIX, SEARCH_BASE
 from practice_atlas.operators import extract
 from practice_atlas.operators import html as reader
 from practice_atlas.plans import collect, pages
@@ -82,35 +83,6 @@ def contact_rows(current):
     return out
 
 
-def review_date(text):
-    if text is None:
-        return None
-    m = re.search(r"Posted on (\d{1,2} \w+ \d{4})", text)
-    if not m:
-        return None
-    try:
-        return dt.datetime.strptime(m.group(1), "%d %B %Y").strftime("%d/%m/%Y")
-    except ValueError:
-        return None
-
-
-def review_rows(current):
-    out = []
-    for url, html in current.items():
-        if url.startswith(SEARCH_BASE) or not url.endswith(REVIEWS_SUFFIX):
-            continue
-        for i, r in enumerate(reader.read_reviews_page(html)["reviews"]):
-            m = re.search(r"Rated (\d+) star", r["rating_text"]) if r["rating_text"] is not None else None
-            title = None if r["title_text"] is None else re.sub(r"Review titled\s*", "", r["title_text"].strip()).strip()
-            content = None if r["content_text"] is None else r["content_text"].strip()
-            reply = None if r["response_text"] is None else r["response_text"].strip()
-            if reply is not None and re.search(r"has not yet replied\.$", reply, re.IGNORECASE):
-                reply = None
-            out.append((url[: -len(REVIEWS_SUFFIX)], i, int(m.group(1)) if m else None, title,
-                        review_date(r["date_text"]), content, reply))
-    return out
-
-
 def test_listings(spark, folder, current):
     got = pages.extract_listings(spark, folder).collect()
     assert normalise(got) == normalise(listing_rows(current))
@@ -124,11 +96,6 @@ def test_details_and_hours(spark, folder, current):
     assert normalise(hours) == normalise([(w[0], d, h) for w in want for d, h in w[5].items()])
 
 
-def test_reviews(spark, folder, current):
-    got = pages.extract_reviews(spark, folder).collect()
-    assert normalise(got) == normalise(review_rows(current))
-
-
 def test_practice_profiles_agree_with_collection(spark, folder):
     profiles = {(r["id"], r["nhs_url"]): r for r in collect.practice_profiles(spark, folder).collect()}
     listings = collect.collect_postcodes(spark, folder).collect()

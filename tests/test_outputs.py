@@ -1,4 +1,3 @@
-import json
 import os
 import tempfile
 
@@ -146,32 +145,8 @@ def test_details_without_a_weekday_key_give_a_null_column(spark):
     assert tuple(row) == ("8am to 6pm", None, None, None, None, None, "Closed")
 
 
-def test_collector_files_with_differing_headers(spark):
-    """Made-up files of two postcodes: columns in another order, one missing."""
-    folder = tempfile.mkdtemp(prefix="collector-")
-
-    def write(name, text):
-        with open(os.path.join(folder, name), "w") as f:
-            f.write(text)
-
-    write("QA11AA_gp_surgeries.csv",
-          "id,name,nhs_url,address,phone_number,distance_miles,is_in_catchment\n"
-          'P1,"Hill, The",https://directory.example/p1,"1 High St\nTown",01234 5,0.5,true\n'
-          "P2,Dale,https://directory.example/p2,2 Low St,0999,1.5,false\n")
-    write("QB22BB_gp_surgeries.csv",
-          "name,id,is_in_catchment,nhs_url,address,distance_miles\n"
-          'Dale,P2,true,https://directory.example/p2,"",2.0\n')
-    hours = {day: "9 to 5" for day in schemas.WEEKDAYS}
-    for postcode, ids in [("QA11AA", ["P1", "P2"]), ("QB22BB", ["P2"])]:
-        details = [{"id": i, "name": i, "address": "", "website": f"{i}.example", "opening_times": hours} for i in ids]
-        write(f"{postcode}_surgery_details.json", json.dumps(details))
-        write(f"{postcode}_surgery_reviews.json", json.dumps([{"id": "P2", "rating": n} for n in (2, 5)]))
-
-    columns = ["postcode", "id", "name", "address", "phone_number", "distance_miles", "is_in_catchment", "website",
-               "num_reviews", "avg_rating"]
-    got = stored_files.summarise_collector_folder(spark, folder).select(*columns).orderBy("postcode", "id").collect()
-    assert [tuple(r) for r in got] == [
-        ("QA11AA", "P1", "Hill, The", "1 High St\nTown", "01234 5", 0.5, True, "P1.example", 0, 0.0),
-        ("QA11AA", "P2", "Dale", "2 Low St", "0999", 1.5, False, "P2.example", 2, 3.5),
-        ("QB22BB", "P2", "Dale", "", None, 2.0, True, "P2.example", 2, 3.5),
-    ]
+def test_summary_without_rows_is_read_back(spark):
+    out = tempfile.mkdtemp(prefix="empty-summary-") + "/t"
+    outputs.write_summary(spark.createDataFrame([], schemas.SUMMARY), out)
+    back = outputs.read_summary(spark, out)
+    assert back.columns == schemas.SUMMARY_COLUMNS and back.count() == 0
