@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from practice_atlas.functions.urls import CONTACT_SUFFIX, SEARCH_BASE, contact_url, reviews_url, search_url
 from practice_atlas.operators import extract, fetches, requests, stored, summary
 from practice_atlas.operators.extract import DETAILS, KINDS, REVIEWS, SEARCH, STAGE
-from practice_atlas.session import materialise
+from practice_atlas.session import staged
 from practice_atlas.schemas import WEEKDAYS
 from practice_atlas.sources import tables
 
@@ -37,6 +37,8 @@ class Collection:
     errors: DataFrame
     wanted: DataFrame
     pages: DataFrame
+    #: Where ``pages`` are stored; all tables above read them there.
+    pages_path: str
 
 
 def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
@@ -48,15 +50,16 @@ def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
 
 def current_pages(
     web_pages: DataFrame, base: str = SEARCH_BASE, review_text: bool = True, kinds: tuple[str, ...] = KINDS
-) -> DataFrame:
-    """The page standing for every directory URL of ``kinds``, read once.
+) -> tuple[DataFrame, str]:
+    """The page standing for every directory URL of ``kinds``, read once, and
+    the folder that holds these pages.
 
     One scan of the page bodies and one pass of the page reader serve every
     later step (listings, child pages, summary, failures); the result is
     written once as a table in the shared work folder, so later steps read
     stored rows and a lost executor never sends them back to the bodies.
     """
-    return materialise(extract.current_pages_of_all_kinds(web_pages, base, review_text, kinds), "current_pages")
+    return staged(extract.current_pages_of_all_kinds(web_pages, base, review_text, kinds), "current_pages")
 
 
 def listings_for(wanted: DataFrame, pages_now: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -97,12 +100,12 @@ def children_of(listings: DataFrame, pages_now: DataFrame):
 
 
 def _collection(wanted: DataFrame, listings: DataFrame, urls: DataFrame, search_current: DataFrame,
-                pages_now: DataFrame, base: str) -> Collection:
+                pages_now: DataFrame, pages_path: str, base: str) -> Collection:
     search_errors = _missing(urls, search_current, STAGE[SEARCH]).unionByName(
         extract.search_errors(search_current, base)
     )
     details, reviews, child_errors = children_of(listings, pages_now)
-    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted, pages_now)
+    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted, pages_now, pages_path)
 
 
 def collect(
@@ -115,10 +118,10 @@ def collect(
     of ``kinds`` are read; the others count as missing, so a caller leaves out
     only kinds whose rows and failures it doesn't use.
     """
-    pages_now = current_pages(tables.web_pages(spark, base), search_base, review_text, kinds)
+    pages_now, pages_path = current_pages(tables.web_pages(spark, base), search_base, review_text, kinds)
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
     listings, urls, search_current = listings_for(wanted, pages_now, search_base)
-    return _collection(wanted, listings, urls, search_current, pages_now, search_base)
+    return _collection(wanted, listings, urls, search_current, pages_now, pages_path, search_base)
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -327,12 +330,12 @@ def resume_from(
     done = stored_rows.select("postcode").distinct()
     done_urls = done.select(search_url(F.col("postcode"), search_base).alias("url"))
     unread = tables.web_pages(spark, base).join(done_urls, "url", "left_anti")
-    pages_now = current_pages(unread, search_base, review_text, kinds)
+    pages_now, pages_path = current_pages(unread, search_base, review_text, kinds)
     reused = stored_rows.join(wanted.select("postcode"), "postcode", "left_semi").where(F.col("id").isNotNull())
     todo = wanted.join(done, "postcode", "left_anti")
     fresh, urls, search_current = listings_for(todo, pages_now, search_base)
     listings = reused.select(*LISTING_COLUMNS).unionByName(fresh)
-    return _collection(wanted, listings, urls, search_current, pages_now, search_base)
+    return _collection(wanted, listings, urls, search_current, pages_now, pages_path, search_base)
 
 
 def resume_collection(spark: SparkSession, base: str) -> DataFrame:
@@ -360,6 +363,21 @@ def practice_review_metrics(spark: SparkSession, base: str, search_base: str = S
     )
 
 
+def _at_both_ends(ends: DataFrame, values: DataFrame) -> DataFrame:
+    """``url, first_fetched_at, last_fetched_at, first, last``: the ``value`` of
+    the page at either end of each URL's fetches, for URLs that have both.
+
+    Both ends are looked up in one join, so pages are read once."""
+    wanted = ends.select(
+        "url", "first_fetched_at", "last_fetched_at",
+        F.inline(F.array(*[F.struct(F.col(f"{e}_page_id").alias("page_id"), F.lit(e).alias("end")) for e in ("first", "last")])),
+    )
+    found = wanted.join(values.select("page_id", F.struct("value").alias("v")), "page_id")
+    at = {e: F.first(F.when(F.col("end") == e, F.col("v")), ignorenulls=True).alias(e) for e in ("first", "last")}
+    both = found.groupBy("url", "first_fetched_at", "last_fetched_at").agg(*at.values()).dropna(subset=["first", "last"])
+    return both.select("url", "first_fetched_at", "last_fetched_at", *[F.col(e)["value"].alias(e) for e in at])
+
+
 def review_page_growth(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """How reviews pages fetched twice or more changed between first and latest fetch."""
     web_pages = tables.web_pages(spark, base)
@@ -367,13 +385,9 @@ def review_page_growth(spark: SparkSession, base: str, search_base: str = SEARCH
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, REVIEWS, search_base))
     ok = extract.successful_fetches(web_pages, REVIEWS, search_base)
     counts = extract.read_pages(ok, REVIEWS, with_text=False).select(
-        "page_id", F.coalesce(F.size("page.reviews"), F.lit(0)).cast("bigint").alias("n")
-    )
-    first = counts.select(F.col("page_id").alias("first_page_id"), F.col("n").alias("first_reviews"))
-    last = counts.select(F.col("page_id").alias("last_page_id"), F.col("n").alias("last_reviews"))
-    return ends.join(first, "first_page_id").join(last, "last_page_id").select(
-        "url", "first_fetched_at", "last_fetched_at", "first_reviews", "last_reviews"
+        "page_id", F.coalesce(F.size("page.reviews"), F.lit(0)).cast("bigint").alias("value")
     )
+    return _at_both_ends(ends, counts).withColumnsRenamed({"first": "first_reviews", "last": "last_reviews"})
 
 
 def practice_hours_changes(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
@@ -396,9 +410,7 @@ def hours_changes(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataF
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, DETAILS, search_base))
     pages = extract.read_pages(extract.successful_fetches(web_pages, DETAILS, search_base), DETAILS)
     entries = F.coalesce(extract.hour_entries(F.col("page.hour_rows")), F.array())
-    hours = pages.where(F.col("error").isNull()).select("page_id", extract.opening_times(entries).alias("hours"))
-    first = hours.select(F.col("page_id").alias("first_page_id"), F.col("hours").alias("first"))
-    last = hours.select(F.col("page_id").alias("last_page_id"), F.col("hours").alias("last"))
+    hours = pages.where(F.col("error").isNull()).select("page_id", extract.opening_times(entries).alias("value"))
     days = F.array(
         *[
             F.struct(
@@ -409,7 +421,7 @@ def hours_changes(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataF
         ]
     )
     changed = F.filter(days, lambda x: ~x["first_hours"].eqNullSafe(x["last_hours"]))
-    return ends.join(first, "first_page_id").join(last, "last_page_id").select(
+    return _at_both_ends(ends, hours).select(
         extract.nhs_url_of(F.col("url"), CONTACT_SUFFIX).alias("nhs_url"),
         "first_fetched_at", "last_fetched_at", F.inline(changed),
     )
@@ -421,13 +433,10 @@ def search_result_changes(spark: SparkSession, base: str, search_base: str = SEA
     narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, SEARCH, search_base))
     pages = extract.read_pages(extract.successful_fetches(web_pages, SEARCH, search_base), SEARCH)
-    ids = pages.select("page_id", extract.kept_ids(F.col("page.items")).alias("ids"))
-    first = ids.select(F.col("page_id").alias("first_page_id"), F.col("ids").alias("first_ids"))
-    last = ids.select(F.col("page_id").alias("last_page_id"), F.col("ids").alias("last_ids"))
-    joined = ends.join(first, "first_page_id").join(last, "last_page_id")
-    a = F.coalesce(F.col("first_ids"), F.array().cast("array<string>"))
-    b = F.coalesce(F.col("last_ids"), F.array().cast("array<string>"))
-    return joined.select(
+    ids = pages.select("page_id", extract.kept_ids(F.col("page.items")).alias("value"))
+    a = F.coalesce(F.col("first"), F.array().cast("array<string>"))
+    b = F.coalesce(F.col("last"), F.array().cast("array<string>"))
+    return _at_both_ends(ends, ids).select(
         "url",
         F.size(F.array_except(b, a)).cast("bigint").alias("added"),
         F.size(F.array_except(a, b)).cast("bigint").alias("removed"),

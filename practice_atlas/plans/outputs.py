@@ -18,7 +18,7 @@ from practice_atlas.functions.text import normalise_postcode
 from practice_atlas.functions.urls import DETAILS_FILE_SUFFIX, REVIEWS_FILE_SUFFIX, file_postcode
 from practice_atlas.operators import compare, quality
 from practice_atlas.plans import collect, stored_files
-from practice_atlas.session import new_run_dir
+from practice_atlas.session import materialise, new_run_dir, path_exists, remove_staged
 from practice_atlas.sources import files, tables
 
 DETAILS_READ = schemas.with_postcode(schemas.DETAILS)
@@ -28,9 +28,9 @@ REVIEWS_READ = schemas.with_postcode(schemas.REVIEWS)
 # ---------------------------------------------------------------- listings
 
 
-def write_listings(listings: DataFrame, path: str) -> None:
+def write_listings(listings: DataFrame, path: str, replace_partitions_only: bool = False) -> None:
     """Listings as CSV with a header, one folder per postcode."""
-    files.write_csv(listings, path, partition_by=["postcode"])
+    files.write_csv(listings, path, partition_by=["postcode"], replace_partitions_only=replace_partitions_only)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +65,25 @@ def details_json_roundtrip(spark: SparkSession, base: str, out: str | None = Non
     return back.select(*cols)
 
 
+def _both_layouts(roundtrip, spark: SparkSession, base: str) -> DataFrame:
+    """The rows read back from JSON lines, after checking that single arrays
+    give the same ones."""
+    lines, arrays = (roundtrip(spark, base, layout=layout) for layout in (files.LINES, files.ARRAY))
+    if not compare.multiset_difference(lines, arrays, "lines", "arrays").isEmpty():
+        raise ValueError("JSON lines and JSON arrays give different rows")
+    return lines
+
+
+def stored_details_both_ways(spark: SparkSession, base: str) -> DataFrame:
+    """Stored details written and read back in both JSON layouts."""
+    return _both_layouts(details_json_roundtrip, spark, base)
+
+
+def stored_reviews_both_ways(spark: SparkSession, base: str) -> DataFrame:
+    """Stored reviews written and read back in both JSON layouts."""
+    return _both_layouts(reviews_json_roundtrip, spark, base)
+
+
 def reviews_json_roundtrip(spark: SparkSession, base: str, out: str | None = None, layout: str = files.LINES) -> DataFrame:
     """Stored reviews written as JSON (lines, or one array per source file)
     and read back with the fixed reviews schema."""
@@ -102,7 +121,7 @@ def summary_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None
     """The file summary written per postcode twice over, then one postcode
     rewritten on its own, and read back."""
     out = out or new_run_dir(spark, "summary_csv")
-    summary = stored_files.summarise_postcode_files(spark, base)
+    summary = materialise(stored_files.summarise_postcode_files(spark, base), "file_summary")
     write_summary(summary, out)
     write_summary(summary, out)
     write_summary(summary.where(F.col("postcode") == normalise_postcode(F.lit(rewrite_postcode))), out)
@@ -152,11 +171,11 @@ def pages_vs_files_diff(spark: SparkSession, base: str) -> DataFrame:
     Both sides compute means of integer ratings in the same way, so equal
     inputs give identical doubles and exact row equality is used.
     """
-    pages = collect.pages_to_summary(spark, base).select(*schemas.SUMMARY_COLUMNS)
-    stored = stored_files.summarise_postcode_files(spark, base).select(*schemas.SUMMARY_COLUMNS)
-    both = pages.select("postcode").distinct().join(stored.select("postcode").distinct(), "postcode")
+    from_pages = materialise(collect.pages_to_summary(spark, base).select(*schemas.SUMMARY_COLUMNS), "page_summary")
+    from_files = materialise(stored_files.summarise_postcode_files(spark, base).select(*schemas.SUMMARY_COLUMNS), "file_summary")
+    both = from_pages.select("postcode").distinct().join(from_files.select("postcode").distinct(), "postcode")
     return compare.multiset_difference(
-        pages.join(both, "postcode", "left_semi"), stored.join(both, "postcode", "left_semi"), "pages", "files"
+        from_pages.join(both, "postcode", "left_semi"), from_files.join(both, "postcode", "left_semi"), "pages", "files"
     )
 
 
@@ -177,20 +196,62 @@ def run_collection(spark: SparkSession, base: str, out: str | None = None, resum
     both data-quality checks and the comparison summary (CSV per postcode).
     Violations are reported, not fatal. Returns the table paths.
 
-    With ``resume``, postcodes that already have stored listings reuse them.
+    With ``resume``, postcodes that already have stored listings reuse them,
+    and so do those whose listings a stopped run left under ``out``; these stay
+    as they are.
     """
     out = out or new_run_dir(spark, "collection")
-    c = collect.resume(spark, base) if resume else collect.collect(spark, base)
     paths = {name: f"{out}/{name}" for name in ["listings", "details", "reviews", "errors", "summary"]}
-    write_listings(c.listings, paths["listings"])
+    finished = None
+    if resume:
+        known = stored_files.typed_listing_rows(spark, base)
+        if path_exists(spark, paths["listings"]):
+            finished = read_listings(spark, paths["listings"])
+            known = finished.unionByName(known.join(finished.select("postcode").distinct(), "postcode", "left_anti"))
+        c = collect.resume_from(spark, base, known)
+    else:
+        c = collect.collect(spark, base)
+    if finished is not None:
+        unfinished = c.listings.join(finished.select("postcode").distinct(), "postcode", "left_anti")
+        write_listings(materialise(unfinished, "unfinished_listings"), paths["listings"], replace_partitions_only=True)
+        c.listings = read_listings(spark, paths["listings"]).join(c.wanted.select("postcode"), "postcode", "left_semi")
+    else:
+        write_listings(c.listings, paths["listings"])
     files.write_json(c.details, paths["details"])
     files.write_json(c.reviews, paths["reviews"])
     files.write_json(c.errors, paths["errors"])
     paths.update(write_violations(c.listings, c.details, collect.ID_KEY, out))
     write_summary(collect.summary_from(c), paths["summary"])
+    remove_staged(spark, c.pages_path)
     return paths
 
 
+def collect_postcodes(spark: SparkSession, base: str) -> DataFrame:
+    """A whole collection run, all tables written; returns its listings."""
+    return read_listings(spark, run_collection(spark, base)["listings"]).select(*collect.LISTING_COLUMNS)
+
+
+def resume_collection(spark: SparkSession, base: str) -> DataFrame:
+    """A collection run that reuses stored listings; returns all its listings."""
+    return read_listings(spark, run_collection(spark, base, resume=True)["listings"]).select(*collect.LISTING_COLUMNS)
+
+
+def pages_to_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The comparison table from requests and pages, stored together with the
+    violations of both data-quality checks."""
+    c = collect.collect(spark, base, review_text=False)
+    write_violations(c.listings, c.details, collect.ID_KEY, new_run_dir(spark, "page_summary"))
+    summary = materialise(collect.summary_from(c), "page_summary")
+    remove_staged(spark, c.pages_path)
+    return summary
+
+
+def summarise_postcode_files(spark: SparkSession, base: str) -> DataFrame:
+    """The comparison table of all stored files, written as one CSV folder per
+    postcode next to the violations, and read back."""
+    return read_summary(spark, run_file_summary(spark, base)["summary"])
+
+
 def run_file_summary(spark: SparkSession, base: str, out: str | None = None, strict: bool = False) -> dict[str, str]:
     """Summarise the stored files of every postcode and write the summary
     (CSV per postcode) with both data-quality checks under ``out``.

@@ -44,10 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_checkpoints"
+        require_shared(spark.sparkContext.master, folder)
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def require_shared(master: str, folder: str) -> None:
+    """Raise if executors on other machines would each write to a disk of their own."""
+    if not master.startswith("local") and (folder.startswith("file:") or "://" not in folder):
+        raise ValueError(f"set spark.checkpoint.dir to storage that all executors share; {folder} is on a local disk")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     return f"{shared_dir(spark)}/{_WORK_SUBDIR}/{job}/{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from practice_atlas import schemas
 from practice_atlas.operators.quality import DataQualityError
 from practice_atlas.plans import collect, outputs, stored_files
+from practice_atlas.session import require_shared
 from practice_atlas.sources import files, tables
 
 
@@ -123,6 +124,56 @@ def test_run_collection_writes_every_table(spark, base):
         assert os.path.isdir(paths[name])
 
 
+def test_stopped_collection_keeps_finished_postcodes(spark, base):
+    out = tempfile.mkdtemp(prefix="collection-") + "/run"
+    whole = collect.resume_collection(spark, base)
+    postcodes = sorted(r["postcode"] for r in whole.select("postcode").distinct().collect())
+    half = whole.where(F.col("postcode").isin(postcodes[::2])).withColumn("phone_number", F.lit("kept"))
+    outputs.write_listings(half, out + "/listings")  # all that a stopped run left
+    kept = {p: os.stat(f"{out}/listings/postcode={p}").st_mtime_ns for p in postcodes[::2]}
+    paths = outputs.run_collection(spark, base, out, resume=True)
+    phone = F.when(F.col("postcode").isin(postcodes[::2]), "kept").otherwise(F.col("phone_number"))
+    want = whole.withColumn("phone_number", phone)
+    same_rows(outputs.read_listings(spark, paths["listings"]).select(*want.columns), want)
+    assert kept == {p: os.stat(f"{out}/listings/postcode={p}").st_mtime_ns for p in postcodes[::2]}
+    assert outputs.read_summary(spark, paths["summary"]).where("phone_number = 'kept'").count() > 0
+
+
+def test_jobs_return_what_they_wrote(spark, base):
+    same_rows(outputs.collect_postcodes(spark, base), collect.collect_postcodes(spark, base))
+    same_rows(outputs.resume_collection(spark, base), collect.resume_collection(spark, base))
+    same_rows(outputs.pages_to_summary(spark, base), collect.pages_to_summary(spark, base))
+    same_rows(outputs.summarise_postcode_files(spark, base), stored_files.summarise_postcode_files(spark, base))
+    assert outputs.stored_details_both_ways(spark, base).count() == tables.details_rows(spark, base).count()
+
+
+def test_strict_summary_of_sound_files_is_written(spark):
+    # one practice, made up for the test
+    base = tempfile.mkdtemp(prefix="sound-")
+
+    def store(name, suffix, schema, *row):
+        rows = spark.createDataFrame([(f"raw/ZZ11AA{suffix}", *row)], "source_file string, " + schema)
+        rows.write.parquet(f"{base}/{name}.parquet")
+
+    store("gp_listings", "_gp_surgeries.csv", "id string, name string, nhs_url string, address string, "
+          "phone_number string, distance_miles string, is_in_catchment boolean", "A", "Elm", "u", "", "01", "0.5", True)
+    store("surgery_details", "_surgery_details.json",
+          f"name string, address string, website string, opening_times {schemas.OPENING_TIMES.simpleString()}, id string",
+          "Elm", "", "w", ("9 to 5",) * 7, "A")
+    store("surgery_reviews", "_surgery_reviews.json", "id string, rating bigint", "A", 4)
+    got = outputs.strict_summary_gate(spark, base).collect()
+    assert [tuple(r) for r in got] == [
+        ("ZZ11AA", "A", "Elm", "u", "", "01", 0.5, True, "w", *["9 to 5"] * 7, 1, 4.0, 4, 4)
+    ]
+
+
+def test_local_work_folder_is_refused_on_a_cluster():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        require_shared("spark://host:7077", "file:/warehouse/_checkpoints")
+    require_shared("local[4]", "file:/warehouse/_checkpoints")
+    require_shared("yarn", "hdfs://store/warehouse/_checkpoints")
+
+
 def test_run_file_summary_reports_violations(spark, base):
     out = tempfile.mkdtemp(prefix="file-summary-") + "/run"
     paths = outputs.run_file_summary(spark, base, out)
