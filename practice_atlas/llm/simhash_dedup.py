@@ -36,6 +36,8 @@ BUCKET_ROWS = 100_000
 #: Blocks of 64 comparisons done at once, and planes between two looks at
 #: which blocks can be abandoned.
 _AT_ONCE, _LOOK = 1 << 15, 8
+#: Close rows up to which a row of a large bucket is linked to each of them.
+_FEW = 64
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -148,45 +150,86 @@ def _small_buckets(prints: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+class _Remaining:
+    """Rows of one bucket that are still to be compared, as lanes of bit planes."""
+
+    def __init__(self, prints: np.ndarray, rows: np.ndarray):
+        self.prints, self.rows, self.planes = prints, rows, bit_planes(prints[rows])
+        self.lanes = np.full(self.planes.shape[1], _ONES)
+        if len(rows) % 64:
+            self.lanes[-1] = _ONES >> np.uint64(64 - len(rows) % 64)
+
+    def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``queries`` (rows) has close lanes in which word, ordered by
+        query, and those lanes as bits."""
+        words = np.flatnonzero(self.lanes)
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.uint64))]
+        step = max(1, _AT_ONCE // max(1, len(words)))
+        for at in range(0, len(queries) if len(words) else 0, step):
+            some = queries[at : at + step]
+            word = np.tile(words, len(some))
+            blocks, lanes = close_lanes(self.planes, np.repeat(self.prints[some], len(words)), word, self.lanes[word])
+            found.append((at + blocks // len(words), word[blocks], lanes))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def at(self, words: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the set ``lanes``, each after the index of its word."""
+        block, lane = _set_lanes(lanes)
+        return block, self.rows[64 * words[block] + lane]
+
+    def pack(self) -> None:
+        """Close the gaps once half of the lanes are empty."""
+        if 2 * int(np.bitwise_count(self.lanes).sum()) < len(self.rows):
+            self.__init__(self.prints, self.at(np.arange(len(self.lanes)), self.lanes)[1])
+
+
+def _reach(left: _Remaining, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Take all rows that the row ``start`` reaches out of ``left``, with one
+    link for each. They belong to one group, so they needn't be compared with
+    each other."""
+    waiting = [start]
+    while waiting and left.lanes.any():
+        ready = np.concatenate(waiting)
+        queries, waiting = ready[:64], [ready[64:]] if len(ready) > 64 else []
+        query, words, lanes = left.near(queries)
+        ends = np.searchsorted(query, np.arange(len(queries) + 1))
+        for a, b in zip(ends[:-1], ends[1:]):
+            lanes[a:b] &= left.lanes[words[a:b]]
+            left.lanes[words[a:b]] ^= lanes[a:b]
+        block, rows = left.at(words, lanes)
+        if len(rows):
+            yield queries[query[block]], rows
+            waiting.append(rows)
+            left.pack()
+
+
 def _large_bucket(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what is connected in one bucket, fewer than its rows.
+    """Links that connect what is connected in one bucket, at most ``_FEW`` for
+    each row.
 
-    Rows already reached are only used as queries and compared with rows not
-    reached yet. So a dense group, where nearly all rows are close to each
-    other, is used up after a few comparisons of each row.
+    Up to 64 rows at a time are compared with all that are left. A row with few
+    close ones is linked to each of them and is done. From a row with many, all
+    that it reaches is taken out, so a dense group, where nearly all rows are
+    close to each other, is used up after a few comparisons of each row.
     """
-    left = np.arange(len(prints))
-    waiting: list[np.ndarray] = []
+    left = _Remaining(prints, np.arange(len(prints)))
     found = [(np.empty(0, int), np.empty(0, int))]
-    while len(left) or waiting:
-        if waiting:
-            ready = np.concatenate(waiting)
-            queries, waiting = ready[:64], [ready[64:]] if len(ready) > 64 else []
-        else:
-            queries, left = left[:64], left[64:]
-            a, b = _small_buckets(prints[queries], np.full(len(queries), len(queries)))
-            found.append((queries[a], queries[b]))
-        if not len(left):
-            if not waiting:
-                break
-            continue
-        planes = bit_planes(prints[left])
-        n = planes.shape[1]
-        wanted = np.full(n, _ONES)
-        if len(left) % 64:
-            wanted[-1] = _ONES >> np.uint64(64 - len(left) % 64)
-        by = np.full(len(left), -1)
-        step = max(1, _AT_ONCE // n)
-        for at in range(0, len(queries), step):
-            some = queries[at : at + step]
-            blocks, lanes = close_lanes(planes, np.repeat(prints[some], n), np.tile(np.arange(n), len(some)), np.tile(wanted, len(some)))
-            block, lane = _set_lanes(lanes)
-            by[64 * (blocks[block] % n) + lane] = some[blocks[block] // n]
-        hit = by >= 0
-        if hit.any():
-            found.append((by[hit], left[hit]))
-            waiting.append(left[hit])
-            left = left[~hit]
+    while left.lanes.any():
+        first = np.flatnonzero(left.lanes)[:1]
+        bits = np.uint64(1) << _set_lanes(left.lanes[first])[1].astype(np.uint64)
+        seeds = left.at(first, left.lanes[first])[1]
+        query, words, lanes = left.near(seeds)
+        lanes = np.where(words == first, lanes & ~bits[query], lanes)
+        few = np.bincount(query, np.bitwise_count(lanes), len(seeds)) <= _FEW
+        some = few[query]
+        block, rows = left.at(words[some], lanes[some])
+        found.append((seeds[query[some][block]], rows))
+        left.lanes[first] ^= np.bitwise_or.reduce(bits[few], initial=np.uint64(0))
+        if not few.all():
+            start = np.flatnonzero(~few)[:1]
+            left.lanes[first] ^= bits[start]
+            found.extend(_reach(left, seeds[start]))
+        left.pack()
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

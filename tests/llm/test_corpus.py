@@ -137,6 +137,30 @@ def test_all_close_fingerprints_are_connected(spark, monkeypatch, bucket_rows):
     assert [found.get(i, i) for i in range(len(prints))] == root
 
 
+@pytest.mark.parametrize("flips", [3, 8])
+def test_large_buckets_lose_no_group(flips):
+    rng = np.random.default_rng(5)
+    bits = np.uint64(1) << rng.integers(0, 64, (6000, flips)).astype(np.uint64)
+    bits[rng.random(bits.shape) < 0.1] = 0
+    prints = np.unique(np.bitwise_or.reduce(bits, axis=1) ^ rng.integers(0, 2**63, dtype=np.uint64))
+    rng.shuffle(prints)
+
+    def groups(a, b):
+        root = np.arange(len(prints))
+        while True:
+            before = root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+            if (root == before).all():
+                return root.tolist()
+
+    near = [np.flatnonzero(np.bitwise_count(prints ^ p) <= 4) for p in prints]
+    want = groups(np.repeat(np.arange(len(prints)), [len(n) for n in near]), np.concatenate(near))
+    a, b = simhash_dedup._large_bucket(prints)
+    assert (np.bitwise_count(prints[a] ^ prints[b]) <= 4).all()
+    assert groups(a, b) == want
+
+
 def test_near_duplicates_of_odd_rows(docs, none):
     assert simhash_dedup.near_duplicates(docs).count() == len(ROWS)
     kept = simhash_dedup.drop_near_duplicates(docs)
