@@ -1,10 +1,11 @@
 """Find licence notices in texts with a positional index of rare words.
 
-The notices' words are indexed with their positions. How rare each of them is
-follows from all texts. For a text, only its rarest licence words are looked
-up: where several of them stand at the same distances as in a notice, the text
-may hold that notice there. A notice counts once its key phrase is verified at
-that place, word for word.
+How rare each word of the notices is follows from all texts. The rarest words of
+each notice's key phrase are indexed with their positions: where they stand at
+the same distances in a text, it may hold that notice there. A notice counts
+once its key phrase is verified at that place, word for word. As the words
+looked up are part of that phrase, no notice is missed, however many others
+stand in the same text.
 """
 
 from __future__ import annotations
@@ -42,9 +43,9 @@ NOTICES = (
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("cc0", "released under cc0 1 0 universal public domain dedication", "cc0 1 0"),
 )
-#: Rarest licence words of a text that are looked up, and how many of them
-#: must agree on a notice's place.
-LOOKED_UP, AGREEING = 12, 2
+#: Rarest words of each key phrase that are looked up. All must agree on the
+#: notice's place.
+LOOKED_UP = 2
 
 
 def _words_at(words: Column, at: Column, phrase: list[str]) -> Column:
@@ -62,13 +63,26 @@ def _may_match(present: Column) -> Column:
     return reduce(lambda a, b: a | b, [F.size(F.array_intersect(_strings(list(k)), present)) == len(k) for k in sorted(keys)])
 
 
-def _postings(word: Column) -> Column:
-    """Where ``word`` stands in the notices: array of (notice, position)."""
-    index: dict[str, list[Column]] = {}
-    for n, (_, wording, _) in enumerate(NOTICES):
-        for at, w in enumerate(wording.split()):
-            index.setdefault(w, []).append(F.struct(F.lit(n).alias("notice"), F.lit(at).alias("position")))
-    return F.create_map(*[x for w, places in index.items() for x in (F.lit(w), F.array(*places))])[word]
+def _key_at(terms: list[str], phrase: list[str]) -> int:
+    """Where a notice's key phrase begins."""
+    return next(i for i in range(len(terms)) if terms[i : i + len(phrase)] == phrase)
+
+
+def _rare_places(texts_with: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
+    """The rarest words of all key phrases, each with its places: (notice, position)."""
+    index: dict[str, list[tuple[int, int]]] = {}
+    for n, (_, wording, key) in enumerate(NOTICES):
+        phrase = key.split()
+        start = _key_at(wording.split(), phrase)
+        for w in sorted(set(phrase), key=lambda w: (texts_with.get(w, 0), w))[:LOOKED_UP]:
+            index.setdefault(w, []).extend((n, start + k) for k, other in enumerate(phrase) if other == w)
+    return index
+
+
+def _postings(index: dict[str, list[tuple[int, int]]], word: Column) -> Column:
+    """The places of ``word`` as an array of structs."""
+    place = lambda n, at: F.struct(F.lit(n).alias("notice"), F.lit(at).alias("position"))
+    return F.create_map(*[x for w, places in index.items() for x in (F.lit(w), F.array(*[place(*p) for p in places]))])[word]
 
 
 def _notices() -> Column:
@@ -76,12 +90,8 @@ def _notices() -> Column:
     out = []
     for label, wording, key in NOTICES:
         terms, phrase = wording.split(), key.split()
-        at = next(i for i in range(len(terms)) if terms[i : i + len(phrase)] == phrase)
-        out.append(
-            F.struct(
-                F.lit(label).alias("label"), _strings(terms).alias("terms"), _strings(phrase).alias("key"), F.lit(at).alias("key_at")
-            )
-        )
+        at = F.lit(_key_at(terms, phrase))
+        out.append(F.struct(F.lit(label).alias("label"), _strings(terms).alias("terms"), _strings(phrase).alias("key"), at.alias("key_at")))
     return F.array(*out)
 
 
@@ -120,21 +130,19 @@ def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
 
     # At most one row for each licence word comes to the driver.
     counted = read.select(F.explode("_present").alias("word")).groupBy("word").count().collect()
-    texts_with = {r["word"]: r["count"] for r in counted}
-    by_rarity = sorted(licence_words, key=lambda w: (texts_with.get(w, 0), w))
+    index = _rare_places({r["word"]: r["count"] for r in counted})
 
-    candidates = read.where("_words is not null").select("_row", "_words", "_present")
-    rare = F.slice(F.array_intersect(_strings(by_rarity), "_present"), 1, LOOKED_UP)
+    candidates = read.where("_words is not null").select("_row", "_words")
     places = (
-        candidates.select("_row", rare.alias("_rare"), F.posexplode("_words").alias("_at", "_word"))
-        .where(F.array_contains("_rare", F.col("_word")))
-        .select("_row", "_at", "_word", F.explode(_postings(F.col("_word"))).alias("_place"))
+        candidates.select("_row", F.posexplode("_words").alias("_at", "_word"))
+        .where(F.col("_word").isin(list(index)))
+        .select("_row", "_at", "_word", F.explode(_postings(index, F.col("_word"))).alias("_place"))
         .groupBy("_row", F.col("_place.notice").alias("_notice"), (F.col("_at") - F.col("_place.position")).alias("_start"))
         .agg(F.count_distinct("_word").alias("_agree"))
-        .where(F.col("_agree") >= AGREEING)
+        .where(F.col("_agree") == LOOKED_UP)
     )
     hits = (
-        _verify(places.join(candidates.select("_row", "_words"), "_row"))
+        _verify(places.join(candidates, "_row"))
         .groupBy("_row")
         .agg(F.collect_set("label").alias("_labels"), F.max("score").alias("_score"))
     )

@@ -205,6 +205,16 @@ def test_licences(docs, none):
     assert license_scan.scan_licenses(none.select("doc_id", "text")).count() == 0
 
 
+def test_every_licence_of_a_text_is_found(spark):
+    # Made-up texts: one holds all notices, the others make some of their words common.
+    notices = [wording for _, wording, _ in license_scan.NOTICES]
+    texts = ["\n".join(notices), *["0 4 sa nd nc by cc"] * 3]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in license_scan.scan_licenses(rows).collect()}
+    assert set(found[0].labels.split(",")) == {label for label, _, _ in license_scan.NOTICES}
+    assert found[0].score == 1.0 and found[1].labels == ""
+
+
 def test_main_text_drops_marked_and_recurring_parts(spark):
     # Made-up pages: a box that no mark gives away stands on every page.
     html = "<body><div><div class='x'>Call us <b>now</b></div><p>Story {} &amp; more<p>Quoted by all<br>of them</div><nav>Home</nav>"
