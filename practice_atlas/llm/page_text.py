@@ -5,7 +5,8 @@ Every element is hashed with all that it holds; Spark counts on how many pages
 of its host each such subtree stands, and subtrees that recur are deleted. What
 the marks of the page itself call a menu, an advert or a comment goes as well,
 so that hosts with few pages lose theirs too. Paragraphs and headings are never
-taken for templates on their own, however many articles quote them.
+taken for templates on their own, however many articles quote them. Copies of a
+page count as one page, so that its own text doesn't recur.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from practice_atlas.llm.common import map_batches, text_slices
 from practice_atlas.session import materialise
 from practice_atlas.sources.tables import read_table
 
-#: A subtree is a template if it stands on this many pages of a host at least,
-#: and on this share of them.
+#: A subtree is a template if it stands on this many different pages of a host
+#: at least, and on this share of them.
 MIN_PAGES, MIN_SHARE = 5, 0.1
 
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl table figure".split())
@@ -34,6 +35,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = frozenset(["article", "main"])
+#: Never a template, and neither is what holds an article.
+_WHOLE = _CONTENT | {"html", "body"}
 #: Elements that hold no article text, and words that say so in a class or id.
 _OTHER = frozenset(
     "head nav footer aside form button select textarea dialog menu iframe object noscript template svg canvas".split()
@@ -55,18 +58,23 @@ _SPLIT_NAME = re.compile(r"[^a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "other", "content", "prose", "parts", "slot")
+    __slots__ = ("tag", "other", "content", "prose", "holds", "parts", "slot")
 
     def __init__(self, tag: str, other: bool, content: bool):
         self.tag, self.other, self.content = tag, other, content
-        self.prose = tag in _PROSE
+        self.prose, self.holds = tag in _PROSE, tag in _CONTENT
         self.parts: list[str] = [tag]
         self.slot: int | None = None
 
 
-def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
+def _digest(element: _Element) -> int:
+    return xxhash.xxh64_intdigest("\x00".join(element.parts)) - (1 << 63)
+
+
+def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
     """The page's text blocks, each with the hashes of the subtrees it stands
-    in, and the hashes of all subtrees that could be a template.
+    in, the hashes of all subtrees that could be a template, and the hash of
+    the whole page.
 
     If the page marks its article, only blocks of the article are returned.
     """
@@ -89,11 +97,12 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
         while len(stack) > depth:
             end_block()
             element = stack.pop()
-            digest = xxhash.xxh64_intdigest("\x00".join(element.parts)) - (1 << 63)
+            digest = _digest(element)
             stack[-1].parts.append(str(digest))
             stack[-1].prose |= element.prose
+            stack[-1].holds |= element.holds
             # In an article, only what holds no prose can be a template.
-            if element.tag not in _PROSE and not (element.content and element.prose) and element.tag not in _CONTENT:
+            if element.tag not in _PROSE | _WHOLE and not element.holds and not (element.content and element.prose):
                 element.slot = digest
                 hashes.append(digest)
 
@@ -130,20 +139,23 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     end_block()
     marked = any(content for _, content, _ in blocks)
     kept = [(block, [e.slot for e in inside if e.slot is not None]) for block, content, inside in blocks if content or not marked]
-    return kept, list(dict.fromkeys(hashes))
+    return kept, list(dict.fromkeys(hashes)), _digest(root)
 
 
-_PAGE = "blocks array<struct<text: string, inside: array<long>>>, subtrees array<long>"
+_PAGE = "blocks array<struct<text: string, inside: array<long>>>, subtrees array<long>, _page long"
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))]))
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "html"):
         read = [read_page(h or "") for h in batch.column("html").to_pylist()]
-        blocks = pa.array([[{"text": t, "inside": i} for t, i in blocks] for blocks, _ in read], _BLOCKS)
-        subtrees = pa.array([s for _, s in read], pa.list_(pa.int64()))
+        blocks = pa.array([[{"text": t, "inside": i} for t, i in blocks] for blocks, _, _ in read], _BLOCKS)
+        subtrees = pa.array([s for _, s, _ in read], pa.list_(pa.int64()))
+        whole = pa.array([w for _, _, w in read], pa.int64())
         rest = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "html"]
-        yield pa.RecordBatch.from_arrays([*[c for _, c in rest], blocks, subtrees], [*[n for n, _ in rest], "blocks", "subtrees"])
+        yield pa.RecordBatch.from_arrays(
+            [*[c for _, c in rest], blocks, subtrees, whole], [*[n for n, _ in rest], "blocks", "subtrees", "_page"]
+        )
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -158,9 +170,11 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     named = pages.withColumnRenamed(html, "html").withColumn("_host", host)
     read = materialise(map_batches(named, _read_pages, ", ".join([*others, "_host string", _PAGE])), "main_text")
-    sizes = read.groupBy("_host").agg(F.count("*").alias("_pages"))
+    sizes = read.groupBy("_host").agg(F.count_distinct("_page").alias("_pages"))
     templates = (
-        read.select("_host", F.explode("subtrees").alias("_subtree"))
+        read.select("_host", "_page", "subtrees")
+        .dropDuplicates(["_host", "_page"])
+        .select("_host", F.explode("subtrees").alias("_subtree"))
         .groupBy("_host", "_subtree")
         .count()
         .where(F.col("count") >= MIN_PAGES)
@@ -175,7 +189,7 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     return (
         read.join(templates, "_host", "left")
         .withColumn("text", F.array_join(F.transform(own, lambda b: b["text"]), "\n"))
-        .drop("_host", "_templates", "blocks", "subtrees")
+        .drop("_host", "_page", "_templates", "blocks", "subtrees")
     )
 
 

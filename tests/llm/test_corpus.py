@@ -223,6 +223,23 @@ def test_main_text_drops_marked_and_recurring_parts(spark):
     assert texts[3] == "Story 3 & more\nQuoted by all of them" and texts[99] == ""
 
 
+def page_lines(spark, pages):
+    """The main text's lines of made-up pages of one host."""
+    rows = [(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)]
+    texts = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4))
+    return [r.text.split("\n") for r in texts.orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<html><body><div><div>Call us</div><{0}><h1>Title {1}</h1><div><div>Story</div><div>{1}</div></div></{0}></div></body></html>"
+    for tag in ("article", "div"):
+        lines = page_lines(spark, [page.format(tag, max(0, i - 6)) for i in range(14)])
+        assert all(found[0] == f"Title {max(0, i - 6)}" and found[-1] == str(max(0, i - 6)) for i, found in enumerate(lines))
+    # Around the article, only the title differs.
+    page = "<html><body><div><article><p>Same</p></article></div><div>{}</div></body></html>"
+    assert page_lines(spark, [page.format(i) for i in range(9)]) == [["Same"]] * 9
+
+
 def test_attention_finds_the_bad_passage():
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9))).encode()
