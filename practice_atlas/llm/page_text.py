@@ -5,8 +5,9 @@ Every element is hashed with all that it holds; Spark counts on how many pages
 of its host each such subtree stands, and subtrees that recur are deleted. What
 the marks of the page itself call a menu, an advert or a comment goes as well,
 so that hosts with few pages lose theirs too. Paragraphs and headings are never
-taken for templates on their own, however many articles quote them. Copies of a
-page count as one page, so that its own text doesn't recur.
+taken for templates on their own, however many articles quote them, nor are list
+items and table cells, and nothing that stands in a marked article is. Copies of
+a page count as one page, so that its own text doesn't recur.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from practice_atlas.sources.tables import read_table
 MIN_PAGES, MIN_SHARE = 5, 0.1
 
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl table figure".split())
+#: Parts of lists and tables: only the whole list, table or box can recur.
+_ITEMS = frozenset("li dt dd tr td th thead tbody tfoot caption".split())
+_LISTS = frozenset("ul ol dl table".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup "
     "time tt u var wbr br".split()
@@ -58,10 +62,15 @@ _SPLIT_NAME = re.compile(r"[^a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "other", "content", "prose", "holds", "parts", "slot")
-
-    def __init__(self, tag: str, other: bool, content: bool):
-        self.tag, self.other, self.content = tag, other, content
+    __slots__ = ("tag", "other", "content", "article", "listed", "prose", "holds", "several", "parts", "slot")
+
+    def __init__(self, tag: str, other: bool, above: _Element | None = None):
+        self.tag, self.other = tag, other
+        self.content = tag in _CONTENT or above is not None and above.content
+        self.article = tag == "article" or above is not None and above.article
+        #: Whether it stands in a list or table, and whether it holds more than one text.
+        self.listed = above is not None and (above.listed or above.tag in _LISTS)
+        self.several = False
         self.prose, self.holds = tag in _PROSE, tag in _CONTENT
         self.parts: list[str] = [tag]
         self.slot: int | None = None
@@ -78,10 +87,10 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
 
     If the page marks its article, only blocks of the article are returned.
     """
-    root = _Element("", False, False)
+    root = _Element("", False)
     stack = [root]
-    hashes: list[int] = []
-    blocks: list[tuple[str, bool, list[_Element]]] = []
+    boxes: list[_Element] = []
+    blocks: list[tuple[str, list[_Element]]] = []
     text: list[str] = []
 
     def end_block() -> None:
@@ -91,7 +100,7 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
             if block:
                 stack[-1].parts.append(block)
                 if not stack[-1].other:
-                    blocks.append((block, stack[-1].content, stack[1:]))
+                    blocks.append((block, stack[1:]))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -101,10 +110,13 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
             stack[-1].parts.append(str(digest))
             stack[-1].prose |= element.prose
             stack[-1].holds |= element.holds
-            # In an article, only what holds no prose can be a template.
-            if element.tag not in _PROSE | _WHOLE and not element.holds and not (element.content and element.prose):
+            element.several |= len(element.parts) > 2
+            stack[-1].several |= element.several
+            # Beside an article, only what holds no prose can be a template.
+            whole = element.tag not in _PROSE | _ITEMS | _WHOLE or element.tag in _LISTS
+            if whole and not element.holds and not (element.content and element.prose) and (element.several or not element.listed):
                 element.slot = digest
-                hashes.append(digest)
+                boxes.append(element)
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -133,13 +145,22 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
         names = " ".join(filter(None, (x for m in _NAMED.findall(token[4]) for x in m))) if token[4] else ""
         other = above.other or tag in _OTHER or (tag == "header" and not above.content)
         other = other or bool(names) and tag not in _CONTENT and tag != "body" and not _OTHER_NAMES.isdisjoint(_SPLIT_NAME.split(names.lower()))
-        stack.append(_Element(tag, other, above.content or tag in _CONTENT))
+        stack.append(_Element(tag, other, above))
     text.append(html[at:])
     close(1)
     end_block()
-    marked = any(content for _, content, _ in blocks)
-    kept = [(block, [e.slot for e in inside if e.slot is not None]) for block, content, inside in blocks if content or not marked]
-    return kept, list(dict.fromkeys(hashes)), _digest(root)
+    marked = any(inside and inside[-1].content for _, inside in blocks)
+    # A main element may hold other boxes beside its articles.
+    articles = any(inside and inside[-1].article for _, inside in blocks)
+    for box in boxes:
+        if box.article if articles else box.content:
+            box.slot = None
+    kept = [
+        (block, [e.slot for e in inside if e.slot is not None])
+        for block, inside in blocks
+        if not marked or inside and inside[-1].content
+    ]
+    return kept, list(dict.fromkeys(b.slot for b in boxes if b.slot is not None)), _digest(root)
 
 
 _PAGE = "blocks array<struct<text: string, inside: array<long>>>, subtrees array<long>, _page long"

@@ -240,6 +240,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert page_lines(spark, [page.format(i) for i in range(9)]) == [["Same"]] * 9
 
 
+def test_short_parts_of_articles_stay(spark):
+    parts = "<ul><li>Salt</li><li>Oil</li></ul><table><tr><th>Hot</th><td>Yes</td></tr></table><dl><dt>Time<dd>1 h</dl><div>Serve</div>"
+    short = ["Salt", "Oil", "Hot", "Yes", "Time", "1 h", "Serve"]
+    for tag in ("article", "main"):
+        lines = page_lines(spark, [f"<body><{tag}><h1>{i}</h1>{parts}</{tag}></body>" for i in range(12)])
+        assert lines == [[str(i), *short] for i in range(12)]
+    # Without a marked article, items stay in lists that differ; lists and tables that recur as a whole go.
+    menu = "<table><tr><td>Home<td>News</table>"
+    lines = page_lines(spark, [f"<body>{menu}<h1>{i}</h1><ul><li>Salt<li>{i} eggs</ul></body>" for i in range(12)])
+    assert lines == [[str(i), "Salt", f"{i} eggs"] for i in range(12)]
+    # Beside an article, boxes that recur go.
+    lines = page_lines(spark, [f"<main><article><p>{i}</p></article><div><div>Call</div><div>us</div></div></main>" for i in range(12)])
+    assert lines == [[str(i)] for i in range(12)]
+
+
 def test_attention_finds_the_bad_passage():
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9))).encode()
