@@ -26,8 +26,9 @@ from practice_atlas.session import materialise
 from practice_atlas.sources.tables import read_table
 
 #: A subtree is a template if it stands on this many different pages of a host
-#: at least, and on this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.1
+#: at least, and on this share of them or, however large the host is, on
+#: ``MANY_PAGES``.
+MIN_PAGES, MIN_SHARE, MANY_PAGES = 5, 0.1, 100
 
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl table figure".split())
 #: Parts of lists and tables: only the whole list, table or box can recur.
@@ -184,13 +185,15 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     place of ``html``. A null page has an empty text; pages without a host in
     their URL count as one site.
 
-    A host has few templates, as each stands on a tenth of its pages, so they
-    travel as one array for each host.
+    Each page gets the templates that it holds by a join on host and subtree.
+    Texts only move for pages with blocks that may be part of one; those of a
+    marked article aren't.
     """
     others = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != html]
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     named = pages.withColumnRenamed(html, "html").withColumn("_host", host)
-    read = materialise(map_batches(named, _read_pages, ", ".join([*others, "_host string", _PAGE])), "main_text")
+    read = map_batches(named, _read_pages, ", ".join([*others, "_host string", _PAGE]))
+    read = materialise(read.withColumn("_row", F.monotonically_increasing_id()), "main_text")  # row numbers hold from here on
     sizes = read.groupBy("_host").agg(F.count_distinct("_page").alias("_pages"))
     templates = (
         read.select("_host", "_page", "subtrees")
@@ -200,17 +203,28 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
         .count()
         .where(F.col("count") >= MIN_PAGES)
         .join(sizes, "_host")
-        .where(F.col("count") >= MIN_SHARE * F.col("_pages"))
-        .groupBy("_host")
+        .where((F.col("count") >= MIN_SHARE * F.col("_pages")) | (F.col("count") >= MANY_PAGES))
+        .select("_host", "_subtree")
+    )
+    inside = F.array_distinct(F.flatten("blocks.inside"))
+    found = (
+        read.select("_row", "_host", F.explode(inside).alias("_subtree"))
+        .join(templates, ["_host", "_subtree"])
+        .groupBy("_row")
         .agg(F.collect_list("_subtree").alias("_templates"))
     )
     # As a table, its size is known: if it is small, no text is shuffled to it.
-    templates = materialise(templates, "main_text")
+    found = materialise(found, "main_text")
+    boxed = F.size(F.flatten("blocks.inside")) > 0
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], F.col("_templates")), F.lit(False)))
     return (
-        read.join(templates, "_host", "left")
-        .withColumn("text", F.array_join(F.transform(own, lambda b: b["text"]), "\n"))
-        .drop("_host", "_page", "_templates", "blocks", "subtrees")
+        read.where(boxed)
+        .join(found, "_row", "left")
+        .withColumn("blocks", own)
+        .drop("_templates")
+        .unionByName(read.where(~boxed))
+        .withColumn("text", F.array_join("blocks.text", "\n"))
+        .drop("_row", "_host", "_page", "blocks", "subtrees")
     )
 
 

@@ -255,6 +255,12 @@ def test_short_parts_of_articles_stay(spark):
     assert lines == [[str(i)] for i in range(12)]
 
 
+def test_templates_of_large_hosts_go(spark):
+    box = "<div><div>Call us</div></div>"
+    lines = page_lines(spark, [f"<body>{box if i % 12 == 0 else ''}<p>{i}</p></body>" for i in range(1500)])
+    assert lines == [[str(i)] for i in range(1500)]
+
+
 def test_attention_finds_the_bad_passage():
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9))).encode()
