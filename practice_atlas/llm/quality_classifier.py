@@ -20,9 +20,12 @@ from practice_atlas.llm.common import documents, map_batches, text_slices
 from practice_atlas.sources.tables import read_table
 
 PASSAGE_WORDS = 64
-#: Labelled texts of each class that the model is fitted on at most, and the
-#: passages that each of them brings at most. Scores always use all passages.
-TRAINING_TEXTS, TRAINING_PASSAGES = 1500, 32
+#: Labelled texts of each class that the model is fitted on at most, each with
+#: all its passages.
+TRAINING_TEXTS = 1500
+#: Passages that a step of fitting holds at once at most (a single longer text
+#: still goes whole).
+PASSAGES_AT_ONCE = 8192
 THRESHOLD = 0.3
 
 _HIDDEN, _GATE = 16, 8
@@ -57,19 +60,53 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _forward(model: Model, passages: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Scores of texts whose passages begin at ``starts``, with all steps."""
     sizes = np.diff(np.append(starts, len(passages)))
-    encoded = np.tanh(((passages - model["mean"]) / model["scale"]) @ model["encode"] + model["shift"])
+    scaled = (passages - model["mean"]) / model["scale"]
+    encoded = np.tanh(scaled @ model["encode"] + model["shift"])
     tanh, gate = np.tanh(encoded @ model["attend"]), _sigmoid(encoded @ model["gate"])
     energy = (tanh * gate) @ model["weigh"]
     weight = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), sizes))
     weight /= np.repeat(np.add.reduceat(weight, starts), sizes)
     pooled = np.add.reduceat(weight[:, None] * encoded, starts, axis=0)
     score = _sigmoid(pooled @ model["score"] + model["bias"])
-    return {"sizes": sizes, "encoded": encoded, "tanh": tanh, "gate": gate, "weight": weight, "pooled": pooled, "score": score}
+    return {
+        "sizes": sizes, "scaled": scaled, "encoded": encoded, "tanh": tanh, "gate": gate, "weight": weight, "pooled": pooled, "score": score
+    }
+
+
+def _slopes(model: Model, passages: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> Model:
+    """How the loss, summed over some texts, changes with each parameter."""
+    f = _forward(model, passages, starts)
+    spread = lambda x: np.repeat(x, f["sizes"], axis=0)
+    off = f["score"] - wanted
+    d_pooled = spread(off[:, None] * model["score"])
+    d_weight = (f["encoded"] * d_pooled).sum(axis=1)
+    d_energy = f["weight"] * (d_weight - spread(np.add.reduceat(f["weight"] * d_weight, starts)))
+    d_product = d_energy[:, None] * model["weigh"]
+    d_tanh = d_product * f["gate"] * (1 - f["tanh"] ** 2)
+    d_gate = d_product * f["tanh"] * f["gate"] * (1 - f["gate"])
+    d_encoded = f["weight"][:, None] * d_pooled + d_tanh @ model["attend"].T + d_gate @ model["gate"].T
+    d_encoded *= 1 - f["encoded"] ** 2
+    return {
+        "encode": f["scaled"].T @ d_encoded, "shift": d_encoded.sum(axis=0), "attend": f["encoded"].T @ d_tanh,
+        "gate": f["encoded"].T @ d_gate, "weigh": (f["tanh"] * f["gate"]).T @ d_energy,
+        "score": f["pooled"].T @ off, "bias": np.array([off.sum()]),
+    }
+
+
+def _parts(sizes: np.ndarray) -> list[slice]:
+    """Texts of these ``sizes`` in runs of at most ``PASSAGES_AT_ONCE`` passages."""
+    cuts, held = [0], 0
+    for i, n in enumerate(sizes.tolist()):
+        if held and held + n > PASSAGES_AT_ONCE:
+            cuts.append(i)
+            held = 0
+        held += n
+    return [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(sizes)])]
 
 
 def fit(texts: list[np.ndarray], labels: list[int]) -> Model:
-    """Fit the model to passages of texts and their 0/1 labels, by Adam over
-    all texts at once. With labels of one class only, every score is 0.5."""
+    """Fit the model to passages of texts and their 0/1 labels, by Adam. Every
+    step follows all texts, whose slopes are summed part by part. With labels of one class only, every score is 0.5."""
     rng = np.random.default_rng(0)
     start = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape)
     model = {
@@ -79,29 +116,19 @@ def fit(texts: list[np.ndarray], labels: list[int]) -> Model:
     fixed = {"mean": np.zeros(_FEATURES), "scale": np.ones(_FEATURES)}
     if len(set(labels)) < 2:
         return model | fixed
-    passages = np.concatenate(texts).astype(np.float64)
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])[:-1]])
-    wanted = np.array(labels, dtype=float)
-    fixed = {"mean": passages.mean(axis=0), "scale": passages.std(axis=0) + 0.01}
-    scaled = (passages - fixed["mean"]) / fixed["scale"]
+    sizes, wanted = np.array([len(t) for t in texts]), np.array(labels, dtype=float)
+    parts = _parts(sizes)
+    passages = lambda part: np.concatenate(texts[part], dtype=np.float64)
+    mean = sum(passages(p).sum(axis=0) for p in parts) / sizes.sum()
+    variance = sum(((passages(p) - mean) ** 2).sum(axis=0) for p in parts) / sizes.sum()
+    fixed = {"mean": mean, "scale": np.sqrt(variance) + 0.01}
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.items()}
     for epoch in range(1, _EPOCHS + 1):
-        f = _forward(model | fixed, passages, starts)
-        spread = lambda x: np.repeat(x, f["sizes"], axis=0)
-        off = (f["score"] - wanted) / len(wanted)
-        d_pooled = spread(off[:, None] * model["score"])
-        d_weight = (f["encoded"] * d_pooled).sum(axis=1)
-        d_energy = f["weight"] * (d_weight - spread(np.add.reduceat(f["weight"] * d_weight, starts)))
-        d_product = d_energy[:, None] * model["weigh"]
-        d_tanh = d_product * f["gate"] * (1 - f["tanh"] ** 2)
-        d_gate = d_product * f["tanh"] * f["gate"] * (1 - f["gate"])
-        d_encoded = f["weight"][:, None] * d_pooled + d_tanh @ model["attend"].T + d_gate @ model["gate"].T
-        d_encoded *= 1 - f["encoded"] ** 2
-        slopes = {
-            "encode": scaled.T @ d_encoded, "shift": d_encoded.sum(axis=0), "attend": f["encoded"].T @ d_tanh,
-            "gate": f["encoded"].T @ d_gate, "weigh": (f["tanh"] * f["gate"]).T @ d_energy,
-            "score": f["pooled"].T @ off, "bias": np.array([off.sum()]),
-        }
+        slopes = {k: np.zeros_like(v) for k, v in model.items()}
+        for part in parts:
+            starts = np.cumsum(sizes[part]) - sizes[part]
+            for name, slope in _slopes(model | fixed, passages(part), starts, wanted[part]).items():
+                slopes[name] += slope / len(wanted)
         for name, slope in slopes.items():
             first, second = moments[name]
             slope = slope + _DECAY * model[name]
@@ -112,7 +139,7 @@ def fit(texts: list[np.ndarray], labels: list[int]) -> Model:
 
 
 def training_sample(texts: DataFrame, labels: DataFrame, label: str) -> tuple[list[np.ndarray], list[int]]:
-    """Passages and labels of at most ``TRAINING_TEXTS`` texts of each class,
+    """All passages and the labels of at most ``TRAINING_TEXTS`` texts of each class,
     chosen by a hash of their ids. ``texts`` has doc_id and text, ``labels``
     doc_id and ``label``."""
     chosen = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
@@ -124,7 +151,6 @@ def training_sample(texts: DataFrame, labels: DataFrame, label: str) -> tuple[li
         for batch in text_slices(batches, "text"):
             for text, value in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("label").to_pylist()):
                 rows = passage_features(text)
-                rows = rows[np.linspace(0, len(rows) - 1, min(len(rows), TRAINING_PASSAGES)).astype(int)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([value], pa.int32()), pa.array([rows.astype(np.float16).tobytes()], pa.binary())], ["label", "passages"]
                 )

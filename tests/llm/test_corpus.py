@@ -279,6 +279,23 @@ def test_attention_finds_the_bad_passage():
     assert quality_classifier.fit([], [])["bias"] == 0
 
 
+def test_all_passages_of_labelled_texts_are_learned_from(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    # Made-up texts: one passage of a long bad text is noise.
+    long = [[f"w{w}" for w in rng.integers(0, 999, 64 * 100)] for _ in range(8)]
+    for words in long[::2]:
+        words[64 * 50 : 64 * 51] = ["$$"] * 64
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(long)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    texts, quality = quality_classifier.training_sample(docs, labels, "quality")
+    assert [len(t) for t in texts] == [100] * 8
+    assert [bool((t[:, ord("$")] > 0).any()) for t in texts] == [q == 0 for q in quality]
+    whole = quality_classifier.fit(texts, quality)
+    monkeypatch.setattr(quality_classifier, "PASSAGES_AT_ONCE", 250)
+    parts = quality_classifier.fit(texts, quality)
+    assert all(np.allclose(whole[k], parts[k], atol=1e-4) for k in whole)
+
+
 def test_piece_counts_equal_the_tokenizers():
     from sentencepiece import SentencePieceProcessor
     from sentencepiece import sentencepiece_model_pb2 as proto
