@@ -282,7 +282,8 @@ def drop_shared_lines(
             )
 
     schema = rows.select("document").schema.add("kept_text", "string").add("n_lines", "long").add("n_dropped", "long")
-    met = rows.select("document", "_key").join(shared, "_key", "left")
+    # Merged at every size: at scale, most documents share lines, so neither side is small.
+    met = rows.select("document", "_key").join(shared.hint("merge"), "_key", "left")
     return map_batches(met.select("document", F.col("document")[text].alias("_text"), "_shared"), drop, schema)
 
 

@@ -37,6 +37,8 @@ def source_plan(sizes: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS
     others by weight. So ``target = min(repeats * size, level * weight)`` for
     one common ``level``, found by going through the sources in the order in
     which a rising level fills them. This works on one row for each source.
+    Null is a source like any other; sources that fill at the same level do so in
+    the order of their names.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     named = Window.orderBy(F.col("source").asc_nulls_last())
@@ -57,9 +59,9 @@ def source_plan(sizes: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("_cap").over(filled), F.lit(0.0))) / F.sum(
         "weight"
     ).over(open_)
-    levels = planned.withColumn("_level", level)
-    # The first source that its level doesn't fill, and all after it, stay open.
-    common = F.min(F.when(F.col("_level") * F.col("weight") <= F.col("_cap"), F.struct(F.col("_cap") / F.col("weight"), "_level"))).over(everything)
+    levels = planned.withColumn("_level", level).withColumn("_place", F.row_number().over(filling))
+    # The first source in filling order that its level doesn't fill, and all after it, stay open.
+    common = F.min(F.when(F.col("_level") * F.col("weight") <= F.col("_cap"), F.struct("_place", "_level"))).over(everything)
     return levels.withColumn("_common", common["_level"]).select(
         "source",
         "source_size",
@@ -77,14 +79,16 @@ def due(share: Column, start: Column, end: Column) -> Column:
 
 
 def plan_documents(rows: DataFrame, key: list[str]) -> DataFrame:
-    """``rows`` (with ``source`` and ``size``) with their source's plan, how
-    many ``copies`` the mix takes, and each copy's ``positions`` in training.
+    """``key``, ``source``, ``size`` and ``_row`` (if there is one) of ``rows`` with
+    their source's plan, how many ``copies`` the mix takes, and each copy's
+    ``positions`` in training. Callers pack other columns into ``_row``.
 
     A source's documents stand in the order of a hash of ``key``. The mix goes
     round them until the target is met, to half a document. Every row keeps
     its place whatever the partitions, so reruns agree. Rows of size 0 are
     taken as often as the rounds pass them.
     """
+    rows = rows.select(*key, "source", "size", *[c for c in rows.columns if c == "_row"])
     ordered = rows.withColumn("_order", F.xxhash64(*key))
     before = running_total(ordered, ["source"], "_order", "size", "_before")
     plan = source_plan(rows.select("source", "size"))
