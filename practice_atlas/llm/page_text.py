@@ -2,19 +2,24 @@
 
 Menus, notices and the like stand on many pages of a site in the same form.
 Every element is hashed with all that it holds; Spark counts on how many pages
-of its host each such subtree stands, and subtrees that recur are deleted. What
-the marks of the page itself call a menu, an advert or a comment goes as well,
-so that hosts with few pages lose theirs too. Paragraphs and headings are never
-taken for templates on their own, however many articles quote them, nor are list
-items and table cells, and nothing that stands in a marked article is. Copies of
-a page count as one page, so that its own text doesn't recur.
+of its site each such subtree stands, and subtrees that recur are deleted, inside
+articles too. What the page itself marks as a menu, an advert or a comment goes as
+well, so that sites with few pages lose theirs.
+
+Several things keep the text of articles whole. Pages that share long passages are
+near copies and count as one page, so what they share doesn't recur. An element with
+most of a page's text says nothing about templates. Paragraphs, headings, list items
+and table cells are never templates on their own, however many articles quote
+them, nor are lists and tables of an article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -25,74 +30,113 @@ from practice_atlas.llm.common import map_batches, text_slices
 from practice_atlas.session import materialise
 from practice_atlas.sources.tables import read_table
 
-#: A subtree is a template if it stands on this many different pages of a host
-#: at least, and on this share of them or, however large the host is, on
-#: ``MANY_PAGES``.
-MIN_PAGES, MIN_SHARE, MANY_PAGES = 5, 0.1, 100
+#: A subtree is a template if it stands on this many different pages of a site
+#: at least, and on this share of them. A host is a site, and so is each of its
+#: top folders, so that the menu of one section of a large host is found.
+MIN_PAGES, MIN_SHARE = 5, 0.1
+#: Blocks of this many characters tell which pages are near copies.
+LONG_BLOCK = 60
 
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl table figure".split())
-#: Parts of lists and tables: only the whole list, table or box can recur.
-_ITEMS = frozenset("li dt dd tr td th thead tbody tfoot caption".split())
 _LISTS = frozenset("ul ol dl table".split())
+#: Prose, and parts of lists and tables: only the box around them can recur.
+_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure li dt dd tr td th thead tbody tfoot caption".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup "
-    "time tt u var wbr br".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup "
+    "time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = frozenset(["article", "main"])
-#: Never a template, and neither is what holds an article.
-_WHOLE = _CONTENT | {"html", "body"}
-#: Elements that hold no article text, and words that say so in a class or id.
-_OTHER = frozenset(
-    "head nav footer aside form button select textarea dialog menu iframe object noscript template svg canvas".split()
-)
+#: Elements that hold no article text.
+_OTHER = frozenset("head nav footer aside form button select dialog menu object noscript template svg canvas".split())
+#: Elements without markup inside, of which nothing is shown in the page's text.
+_RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
+    for tag in ("script", "style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
+}
+#: Classes, ids and roles that say the same. Only the whole name counts:
+#: "social" is a box of buttons, "social-history" may be a chapter.
 _OTHER_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav "
-    "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "cookie-banner cookie-notice disqus_thread footer menu modal nav navbar navigation newsletter notice popup promo related "
+    "share sharing sidebar social sponsored subscribe".split()
 )
 #: An open element of the same kind ends where the next one begins.
-_CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
-    re.S | re.I,
-)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+"
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.I | re.A)
+#: A tag whose quotes never close ends at the next angle bracket.
+_LOOSE_TAG = re.compile(r"<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.I | re.A)
+_NAMED = re.compile(r"(?<![^\s/\"'])(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
-_SPLIT_NAME = re.compile(r"[^a-z]+")
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
+    """Text before each tag with the tag's slash, name and attributes; lastly what
+    follows the last tag. Every character is looked at a fixed number of times."""
+    at, text_from, last, tag_at = 0, 0, html.rfind(">"), _TAG
+    while (at := html.find("<", at)) >= 0:
+        begin = html[at + 1 : at + 3]
+        letter = begin.lstrip("/")[:1]
+        if begin[:1] in ("!", "?") or begin[:1] == "/" and not (letter.isascii() and letter.isalpha()):
+            comment = html.startswith("<!--", at)
+            end = html.find("-->" if comment else ">", at + 2)
+            yield html[text_from:at], "", "", ""
+            at = text_from = len(html) if end < 0 else end + (3 if comment else 1)
+            continue
+        if at > last:
+            break
+        if not (letter.isascii() and letter.isalpha()):
+            at += 1
+            continue
+        tag = tag_at.match(html, at)
+        if not tag:
+            tag_at = _LOOSE_TAG
+            tag = tag_at.match(html, at)
+            if not tag:
+                at += 1
+                continue
+        yield html[text_from:at], tag[1], tag[2].lower(), tag[3]
+        at = text_from = tag.end()
+        if not tag[1] and (raw := _RAW.get(tag[2].lower())):
+            end = raw.search(html, at)
+            at = text_from = end.end() if end else len(html)
+    yield html[text_from:], "", "", ""
 
 
 class _Element:
-    __slots__ = ("tag", "other", "content", "article", "listed", "prose", "holds", "several", "parts", "slot")
+    __slots__ = ("tag", "other", "content", "article", "listed", "named", "holds", "boxes", "several", "parts", "start")
 
-    def __init__(self, tag: str, other: bool, above: _Element | None = None):
-        self.tag, self.other = tag, other
+    def __init__(self, tag: str, other: bool, named: bool, start: int, above: _Element | None = None):
+        self.tag, self.other, self.named, self.start = tag, other, named, start
         self.content = tag in _CONTENT or above is not None and above.content
         self.article = tag == "article" or above is not None and above.article
-        #: Whether it stands in a list or table, and whether it holds more than one text.
+        #: Whether it stands in a list or table, holds other elements, and holds more than one text.
         self.listed = above is not None and (above.listed or above.tag in _LISTS)
-        self.several = False
-        self.prose, self.holds = tag in _PROSE, tag in _CONTENT
+        self.boxes = self.several = False
+        self.holds = tag in _CONTENT
         self.parts: list[str] = [tag]
-        self.slot: int | None = None
 
 
-def _digest(element: _Element) -> int:
-    return xxhash.xxh64_intdigest("\x00".join(element.parts)) - (1 << 63)
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
-    """The page's text blocks, each with the hashes of the subtrees it stands
-    in, the hashes of all subtrees that could be a template, and the hash of
-    the whole page.
+def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int, int | None]], int]:
+    """The page's text blocks, its subtrees, and the hash of the whole page.
 
+    A subtree that could be a template is given by its hash, the first block that
+    it holds and the one after its last, and a hash that tells the page from others
+    by what it says outside the subtree; this is None if that is too little to tell.
     If the page marks its article, only blocks of the article are returned.
     """
-    root = _Element("", False)
-    stack = [root]
-    boxes: list[_Element] = []
-    blocks: list[tuple[str, list[_Element]]] = []
+    root = _Element("", False, False, 0)
+    stack, open_tags = [root], Counter()
+    #: Each subtree with whether it stands in an article or other content, and whether it may go there.
+    found: list[tuple[int, int, int, bool, bool, bool]] = []
+    blocks: list[tuple[str, bool, bool]] = []
     text: list[str] = []
+    muted: list = []  # an inline advert: its tag, how often it is open, and where
 
     def end_block() -> None:
         if text:
@@ -101,130 +145,152 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
             if block:
                 stack[-1].parts.append(block)
                 if not stack[-1].other:
-                    blocks.append((block, stack[1:]))
+                    blocks.append((block, stack[-1].content, stack[-1].article))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
             end_block()
             element = stack.pop()
-            digest = _digest(element)
-            stack[-1].parts.append(str(digest))
-            stack[-1].prose |= element.prose
-            stack[-1].holds |= element.holds
+            open_tags[element.tag] -= 1
+            digest = _digest("\x00".join(element.parts))
+            above = stack[-1]
+            above.parts.append(str(digest))
+            above.boxes = True
+            above.holds |= element.holds
             element.several |= len(element.parts) > 2
-            stack[-1].several |= element.several
-            # Beside an article, only what holds no prose can be a template.
-            whole = element.tag not in _PROSE | _ITEMS | _WHOLE or element.tag in _LISTS
-            if whole and not element.holds and not (element.content and element.prose) and (element.several or not element.listed):
-                element.slot = digest
-                boxes.append(element)
-
-    at = 0
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            text.append(html[at : token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
-        if not tag or tag in _INLINE:
+            above.several |= element.several
+            if element.tag in _PARTS or element.tag in ("html", "body") or element.holds or element.listed and not element.several:
+                continue
+            inside = element.tag not in _LISTS and not element.listed and (element.boxes or element.named)
+            found.append((digest, element.start, len(blocks), element.article, element.content, inside))
+        if muted and muted[2] > len(stack):
+            muted.clear()
+
+    for before, slash, tag, attributes in _tokens(html):
+        if before and not muted:
+            text.append(before)
+        if not tag or tag in _VOID or tag in _RAW:
             if tag == "br":
                 text.append(" ")
-            continue
-        if token[2]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag), 0)
-            if depth:
-                close(depth)
-            else:
+            elif tag == "hr":
                 end_block()
             continue
+        names = _NAMED.findall(attributes) if attributes and not slash else ()
+        marked = any(not _OTHER_NAMES.isdisjoint("".join(n).lower().split()) for n in names)
+        if tag in _INLINE:
+            if muted and muted[0] == tag:
+                muted[1] += -1 if slash else 1
+                if not muted[1]:
+                    muted.clear()
+            elif marked and not muted:
+                muted[:] = [tag, 1, len(stack)]
+            continue
         end_block()
-        above = stack[-1]
-        if above.tag == "p" or above.tag in _CLOSED_BY.get(tag, ()):
-            close(len(stack) - 1)
-            above = stack[-1]
-        if tag in _VOID:
+        if slash:
+            if open_tags[tag]:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag))
             continue
-        names = " ".join(filter(None, (x for m in _NAMED.findall(token[4]) for x in m))) if token[4] else ""
-        other = above.other or tag in _OTHER or (tag == "header" and not above.content)
-        other = other or bool(names) and tag not in _CONTENT and tag != "body" and not _OTHER_NAMES.isdisjoint(_SPLIT_NAME.split(names.lower()))
-        stack.append(_Element(tag, other, above))
-    text.append(html[at:])
+        while stack[-1].tag == "p" or stack[-1].tag in _CLOSED_BY.get(tag, ()):
+            close(len(stack) - 1)
+        above = stack[-1]
+        other = above.other or tag in _OTHER or tag == "header" and not above.content or marked and tag not in _CONTENT and tag != "body"
+        stack.append(_Element(tag, other, bool(names), len(blocks), above))
+        open_tags[tag] += 1
     close(1)
     end_block()
-    marked = any(inside and inside[-1].content for _, inside in blocks)
+    return _subtrees(blocks, found, _digest("\x00".join(root.parts)))
+
+
+def _subtrees(blocks: list, found: list, page: int) -> tuple[list[str], list[tuple[int, int, int, int | None]], int]:
+    marked = any(content for _, content, _ in blocks)
     # A main element may hold other boxes beside its articles.
-    articles = any(inside and inside[-1].article for _, inside in blocks)
-    for box in boxes:
-        if box.article if articles else box.content:
-            box.slot = None
-    kept = [
-        (block, [e.slot for e in inside if e.slot is not None])
-        for block, inside in blocks
-        if not marked or inside and inside[-1].content
-    ]
-    return kept, list(dict.fromkeys(b.slot for b in boxes if b.slot is not None)), _digest(root)
+    articles = any(article for _, _, article in blocks)
+    kept = [text for text, content, _ in blocks if content or not marked]
+    place = [0, *accumulate(int(content or not marked) for _, content, _ in blocks)]
+    size = [0, *accumulate(map(len, kept))]
+    long = sorted((_digest(text), i) for i, text in enumerate(kept) if len(text) >= LONG_BLOCK)
+    subtrees = []
+    for digest, start, end, article, content, inside in found:
+        if (article if articles else content) and not inside:
+            continue
+        start, end = place[start], place[end]
+        own = size[end] - size[start]
+        around = None
+        if own < LONG_BLOCK or 2 * own <= size[-1]:
+            around = next((block for block, i in long if not start <= i < end), page)
+        subtrees.append((digest, start, end, around))
+    return kept, subtrees, page
 
 
-_PAGE = "blocks array<struct<text: string, inside: array<long>>>, subtrees array<long>, _page long"
-_BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))]))
+_PAGE = "_blocks array<string>, _subtrees array<struct<subtree: long, start: int, end: int, around: long>>, _page long"
+_SUBTREES = pa.list_(pa.struct([("subtree", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.int64())]))
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "html"):
-        read = [read_page(h or "") for h in batch.column("html").to_pylist()]
-        blocks = pa.array([[{"text": t, "inside": i} for t, i in blocks] for blocks, _, _ in read], _BLOCKS)
-        subtrees = pa.array([s for _, s, _ in read], pa.list_(pa.int64()))
-        whole = pa.array([w for _, _, w in read], pa.int64())
-        rest = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "html"]
+    names = [field.name for field in _SUBTREES.value_type]
+    for batch in text_slices(batches, "_html"):
+        read = [read_page(h or "") for h in batch.column("_html").to_pylist()]
+        subtrees = [dict(zip(names, s)) for _, own, _ in read for s in own]
+        bounds = pa.array([0, *accumulate(len(own) for _, own, _ in read)], pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [*[c for _, c in rest], blocks, subtrees, whole], [*[n for n, _ in rest], "blocks", "subtrees", "_page"]
+            [
+                batch.column("_input"),
+                batch.column("_url"),
+                pa.array([blocks for blocks, _, _ in read], pa.list_(pa.string())),
+                pa.ListArray.from_arrays(bounds, pa.array(subtrees, _SUBTREES.value_type)),
+                pa.array([page for _, _, page in read], pa.int64()),
+            ],
+            ["_input", "_url", "_blocks", "_subtrees", "_page"],
         )
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
-    """``pages`` with ``text``, the blocks of the main text one to a line, in
-    place of ``html``. A null page has an empty text; pages without a host in
-    their URL count as one site.
+    """``pages`` with ``text``, the blocks of the main text one to a line, in place
+    of ``html`` and of any ``text`` it had. A null page has an empty text; pages
+    without a host in their URL are one site.
 
-    Each page gets the templates that it holds by a join on host and subtree.
-    Texts only move for pages with blocks that may be part of one; those of a
-    marked article aren't.
+    Each page gets the templates that it holds by a join on site and subtree.
+    Texts only move for pages with blocks that may be part of one.
     """
-    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != html]
-    host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
-    named = pages.withColumnRenamed(html, "html").withColumn("_host", host)
-    read = map_batches(named, _read_pages, ", ".join([*others, "_host string", _PAGE]))
-    read = materialise(read.withColumn("_row", F.monotonically_increasing_id()), "main_text")  # row numbers hold from here on
-    sizes = read.groupBy("_host").agg(F.count_distinct("_page").alias("_pages"))
+    others = [c for c in pages.columns if c not in (html, "text")]
+    packed = pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("_input"), F.col(url).alias("_url"), F.col(html).alias("_html")
+    )
+    schema = packed.select("_input", "_url").schema
+    for field in packed.sparkSession.createDataFrame([], _PAGE).schema:
+        schema.add(field)
+    read = map_batches(packed, _read_pages, schema)
+    # Row numbers hold from here on.
+    read = materialise(read.withColumn("_row", F.monotonically_increasing_id()), "page_blocks")
+    host = F.lower(F.coalesce(F.regexp_extract("_url", r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
+    section = F.regexp_extract("_url", r"^[a-zA-Z][^:/]*://[^/?#]*/([^/?#]+)/", 1)
+    sites = F.array_compact(F.array(host, F.when(section != "", F.concat(host, F.lit("/"), section))))
+    narrow = read.select("_row", "_page", F.explode(sites).alias("_site"), "_subtrees")
+    sizes = narrow.groupBy("_site").agg(F.count_distinct("_page").alias("_pages"))
     templates = (
-        read.select("_host", "_page", "subtrees")
-        .dropDuplicates(["_host", "_page"])
-        .select("_host", F.explode("subtrees").alias("_subtree"))
-        .groupBy("_host", "_subtree")
-        .count()
-        .where(F.col("count") >= MIN_PAGES)
-        .join(sizes, "_host")
-        .where((F.col("count") >= MIN_SHARE * F.col("_pages")) | (F.col("count") >= MANY_PAGES))
-        .select("_host", "_subtree")
+        narrow.select("_site", F.inline("_subtrees"))
+        .groupBy("_site", "subtree")
+        .agg(F.count_distinct("around").alias("_found"))
+        .where(F.col("_found") >= MIN_PAGES)
+        .join(sizes, "_site")
+        .where(F.col("_found") >= MIN_SHARE * F.col("_pages"))
+        .select("_site", "subtree")
     )
-    inside = F.array_distinct(F.flatten("blocks.inside"))
+    holds_text = F.exists("_subtrees", lambda s: s["start"] < s["end"])
     found = (
-        read.select("_row", "_host", F.explode(inside).alias("_subtree"))
-        .join(templates, ["_host", "_subtree"])
+        narrow.where(holds_text)
+        .select("_row", "_site", F.inline("_subtrees"))
+        .where("start < end")
+        .join(templates, ["_site", "subtree"])
         .groupBy("_row")
-        .agg(F.collect_list("_subtree").alias("_templates"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("_templates"))
     )
     # As a table, its size is known: if it is small, no text is shuffled to it.
-    found = materialise(found, "main_text")
-    boxed = F.size(F.flatten("blocks.inside")) > 0
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], F.col("_templates")), F.lit(False)))
-    return (
-        read.where(boxed)
-        .join(found, "_row", "left")
-        .withColumn("blocks", own)
-        .drop("_templates")
-        .unionByName(read.where(~boxed))
-        .withColumn("text", F.array_join("blocks.text", "\n"))
-        .drop("_row", "_host", "_page", "blocks", "subtrees")
+    found = materialise(found, "page_templates")
+    own = F.filter("_blocks", lambda _, i: ~F.exists(F.coalesce("_templates", F.array()), lambda t: (t["start"] <= i) & (i < t["end"])))
+    joined = read.where(holds_text).join(found, "_row", "left").withColumn("_blocks", own).drop("_templates")
+    return joined.unionByName(read.where(~holds_text)).select(
+        *[F.col(f"_input.`{c}`").alias(c) for c in others], F.array_join("_blocks", "\n").alias("text")
     )
 
 

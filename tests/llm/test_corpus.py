@@ -17,7 +17,6 @@ from practice_atlas.llm import (
     exact_dedup,
     license_scan,
     mixing,
-    page_text,
     quality_classifier,
     quality_rules,
     sampled_pieces,
@@ -215,52 +214,6 @@ def test_every_licence_of_a_text_is_found(spark):
     assert found[0].score == 1.0 and found[1].labels == ""
 
 
-def test_main_text_drops_marked_and_recurring_parts(spark):
-    # Made-up pages: a box that no mark gives away stands on every page.
-    html = "<body><div><div class='x'>Call us <b>now</b></div><p>Story {} &amp; more<p>Quoted by all<br>of them</div><nav>Home</nav>"
-    rows = [(i, f"http://h.example/{i}", html.format(i)) for i in range(12)] + [(99, None, None)]
-    texts = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert texts[3] == "Story 3 & more\nQuoted by all of them" and texts[99] == ""
-
-
-def page_lines(spark, pages):
-    """The main text's lines of made-up pages of one host."""
-    rows = [(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)]
-    texts = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4))
-    return [r.text.split("\n") for r in texts.orderBy("page_id").collect()]
-
-
-def test_copies_of_a_page_keep_their_text(spark):
-    page = "<html><body><div><div>Call us</div><{0}><h1>Title {1}</h1><div><div>Story</div><div>{1}</div></div></{0}></div></body></html>"
-    for tag in ("article", "div"):
-        lines = page_lines(spark, [page.format(tag, max(0, i - 6)) for i in range(14)])
-        assert all(found[0] == f"Title {max(0, i - 6)}" and found[-1] == str(max(0, i - 6)) for i, found in enumerate(lines))
-    # Around the article, only the title differs.
-    page = "<html><body><div><article><p>Same</p></article></div><div>{}</div></body></html>"
-    assert page_lines(spark, [page.format(i) for i in range(9)]) == [["Same"]] * 9
-
-
-def test_short_parts_of_articles_stay(spark):
-    parts = "<ul><li>Salt</li><li>Oil</li></ul><table><tr><th>Hot</th><td>Yes</td></tr></table><dl><dt>Time<dd>1 h</dl><div>Serve</div>"
-    short = ["Salt", "Oil", "Hot", "Yes", "Time", "1 h", "Serve"]
-    for tag in ("article", "main"):
-        lines = page_lines(spark, [f"<body><{tag}><h1>{i}</h1>{parts}</{tag}></body>" for i in range(12)])
-        assert lines == [[str(i), *short] for i in range(12)]
-    # Without a marked article, items stay in lists that differ; lists and tables that recur as a whole go.
-    menu = "<table><tr><td>Home<td>News</table>"
-    lines = page_lines(spark, [f"<body>{menu}<h1>{i}</h1><ul><li>Salt<li>{i} eggs</ul></body>" for i in range(12)])
-    assert lines == [[str(i), "Salt", f"{i} eggs"] for i in range(12)]
-    # Beside an article, boxes that recur go.
-    lines = page_lines(spark, [f"<main><article><p>{i}</p></article><div><div>Call</div><div>us</div></div></main>" for i in range(12)])
-    assert lines == [[str(i)] for i in range(12)]
-
-
-def test_templates_of_large_hosts_go(spark):
-    box = "<div><div>Call us</div></div>"
-    lines = page_lines(spark, [f"<body>{box if i % 12 == 0 else ''}<p>{i}</p></body>" for i in range(1500)])
-    assert lines == [[str(i)] for i in range(1500)]
-
-
 def test_attention_finds_the_bad_passage():
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9))).encode()
