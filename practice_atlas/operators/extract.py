@@ -13,9 +13,11 @@ Plan shape, chosen for very large page tables:
 3. All field rules (labels, numbers, dates, whitespace, last weekday row
    wins) are native Spark expressions over the located text.
 
-Re-fetched URLs are read once per successful fetch; the superseded ones are
-dropped by the join. That costs a few per cent of extra parsing and saves
-a shuffle of every page body.
+Jobs that need few of the stored pages pass the others by before the page
+reader, with a filter of bounded size (:mod:`practice_atlas.operators.page_filter`).
+Jobs over all pages read re-fetched URLs once per successful fetch and drop the
+superseded ones by the join, and jobs over all fetches read equal bodies once.
+Either way no page body is shuffled.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from practice_atlas.functions import text as tx
 from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE, page_kind
 from practice_atlas.operators import fetches
 from practice_atlas.operators import html as page_reader
+from practice_atlas.operators.page_filter import only_wanted
 from practice_atlas.schemas import WEEKDAYS
 
 # The page reader is shipped to Python workers with the task, so executors
@@ -172,6 +175,17 @@ def read_pages(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[
     return spread(pages.select(*inputs)).mapInArrow(fn, out)
 
 
+def read_bodies_once(pages: DataFrame, kind: str, with_text: bool = True, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """:func:`read_pages` for fetches that often found a page unchanged: of
+    fetches with the same body, only the one with the smallest ``page_id`` is
+    read, and the others take what it says."""
+    bodies = pages.select(*dict.fromkeys(["page_id", *keep]), F.coalesce(F.sha2("html", 256), F.lit("")).alias("_body"))
+    first = bodies.groupBy("_body").agg(F.min("page_id").alias("_first"))
+    read = read_pages(only_wanted(pages, first.select(F.col("_first").alias("page_id"))), kind, with_text)
+    once = first.join(read.withColumnRenamed("page_id", "_first"), "_first")
+    return bodies.join(once, "_body").select(*keep, "page", "error")
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """Pages where they are stored, unless the session setting
     ``practice_atlas.page_partitions`` gives a number of partitions to spread
@@ -209,15 +223,20 @@ def current_pages(web_pages: DataFrame, kind: str, base: str = SEARCH_BASE, with
 
 
 def current_pages_of_all_kinds(
-    web_pages: DataFrame, base: str = SEARCH_BASE, with_text: bool = True, kinds: tuple[str, ...] = KINDS
+    web_pages: DataFrame, base: str = SEARCH_BASE, with_text: bool = True, kinds: tuple[str, ...] = KINDS, urls: DataFrame | None = None
 ) -> DataFrame:
     """``url, page_id, kind, page, error`` for the fetch standing for every
     URL of ``kinds`` (other pages aren't read), from one scan of the page bodies and
     one pass of the page reader; ``page`` has one field per kind, of which
-    only the row's own is set."""
+    only the row's own is set. With ``urls``, only their pages are read."""
     kind = page_kind(F.col("url"), base)
     ok = web_pages.where(F.col("http_status") == fetches.OK).withColumn("kind", kind).where(F.col("kind").isin(*kinds))
-    chosen = fetches.chosen_pages(ok.select("url", "page_id", "fetched_at", "http_status"))
+    narrow = ok.select("url", "page_id", "fetched_at", "http_status")
+    if urls is not None:
+        chosen = fetches.chosen_pages(narrow.join(urls.select("url").distinct(), "url", "left_semi"))
+        ok = only_wanted(ok, chosen)
+    else:
+        chosen = fetches.chosen_pages(narrow)
     read = read_pages(ok, ANY, with_text, keep=("page_id", "kind"))
     return chosen.join(read, "page_id").select("url", "page_id", "kind", "page", "error")
 

@@ -10,6 +10,7 @@ instead of stopping the run. One run serves any number of postcodes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from practice_atlas.functions.urls import CONTACT_SUFFIX, SEARCH_BASE, contact_url, reviews_url, search_url
 from practice_atlas.operators import extract, fetches, requests, stored, summary
 from practice_atlas.operators.extract import DETAILS, KINDS, REVIEWS, SEARCH, STAGE
-from practice_atlas.session import staged
+from practice_atlas.operators.page_filter import only_wanted
+from practice_atlas.session import remove_staged, staged
 from practice_atlas.schemas import WEEKDAYS
 from practice_atlas.sources import tables
 
@@ -29,16 +31,22 @@ REVIEWS_COLUMNS = ["id", "nhs_url", "review_index", *extract.REVIEW_OUTPUT]
 
 @dataclass
 class Collection:
-    """The tables one collection run produces."""
+    """The tables one collection run produces. Details or reviews are None if
+    their pages weren't asked for."""
 
     listings: DataFrame
-    details: DataFrame
-    reviews: DataFrame
+    details: DataFrame | None
+    reviews: DataFrame | None
     errors: DataFrame
     wanted: DataFrame
-    pages: DataFrame
-    #: Where ``pages`` are stored; all tables above read them there.
-    pages_path: str
+    search_pages: DataFrame
+    #: Folders in which the pages read are kept; all tables above come from there.
+    kept: list[str]
+
+    def discard(self) -> None:
+        """Delete the kept pages, once nothing reads the tables any more."""
+        for path in self.kept:
+            remove_staged(self.wanted.sparkSession, path)
 
 
 def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
@@ -48,64 +56,43 @@ def _missing(urls: DataFrame, current: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def current_pages(
-    web_pages: DataFrame, base: str = SEARCH_BASE, review_text: bool = True, kinds: tuple[str, ...] = KINDS
-) -> tuple[DataFrame, str]:
-    """The page standing for every directory URL of ``kinds``, read once, and
-    the folder that holds these pages.
+def listings_for(wanted: DataFrame, web_pages: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+    """(listing rows, failures, the search pages read, their folder) for ``wanted`` postcodes.
 
-    One scan of the page bodies and one pass of the page reader serve every
-    later step (listings, child pages, summary, failures); the result is
-    written once as a table in the shared work folder, so later steps read
-    stored rows and a lost executor never sends them back to the bodies.
+    Only these postcodes' pages are read. What is read is written once, so later
+    steps take stored rows and a lost executor never sends them back to the
+    page bodies.
     """
-    return staged(extract.current_pages_of_all_kinds(web_pages, base, review_text, kinds), "current_pages")
-
-
-def listings_for(wanted: DataFrame, pages_now: DataFrame, base: str = SEARCH_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(listing rows, wanted search URLs, their current pages) for ``wanted`` postcodes."""
     urls = wanted.select(search_url(F.col("postcode"), base).alias("url")).distinct()
-    current = extract.of_kind(pages_now, SEARCH).join(urls, "url", "left_semi")
+    read, path = staged(extract.current_pages_of_all_kinds(web_pages, base, False, (SEARCH,), urls), "search_pages")
+    current = extract.of_kind(read, SEARCH)
     listings = extract.listings_from(current, base).select(*LISTING_COLUMNS)
-    return listings, urls, current
-
-
-def children_of(listings: DataFrame, pages_now: DataFrame):
-    """Details, reviews and failures of every distinct (id, nhs_url) listed."""
-    pairs = listings.select("id", "nhs_url").distinct()
-
-    contact_pairs = pairs.select("id", "nhs_url", contact_url(F.col("nhs_url")).alias("url"))
-    contact_urls = contact_pairs.select("url").distinct()
-    contact_pages = extract.of_kind(pages_now, DETAILS)
-    contact_current = contact_pages.join(contact_urls, "url", "left_semi")
-    details = contact_pairs.join(
-        extract.details_from(contact_pages.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
-    ).select(*DETAILS_COLUMNS)
-
-    review_pairs = pairs.select("id", "nhs_url", reviews_url(F.col("nhs_url")).alias("url"))
-    review_urls = review_pairs.select("url").distinct()
-    review_pages = extract.of_kind(pages_now, REVIEWS)
-    review_current = review_pages.join(review_urls, "url", "left_semi")
-    reviews = review_pairs.join(
-        extract.reviews_from(review_pages.where(F.col("error").isNull())).drop("nhs_url"), "url", "inner"
-    ).select(*REVIEWS_COLUMNS)
-
-    errors = (
-        _missing(contact_urls, contact_current, STAGE[DETAILS])
-        .unionByName(extract.contact_errors(contact_current))
-        .unionByName(_missing(review_urls, review_current, STAGE[REVIEWS]))
-        .unionByName(extract.reviews_errors(review_current))
-    )
-    return details, reviews, errors
-
-
-def _collection(wanted: DataFrame, listings: DataFrame, urls: DataFrame, search_current: DataFrame,
-                pages_now: DataFrame, pages_path: str, base: str) -> Collection:
-    search_errors = _missing(urls, search_current, STAGE[SEARCH]).unionByName(
-        extract.search_errors(search_current, base)
-    )
-    details, reviews, child_errors = children_of(listings, pages_now)
-    return Collection(listings, details, reviews, search_errors.unionByName(child_errors), wanted, pages_now, pages_path)
+    return listings, _missing(urls, current, STAGE[SEARCH]).unionByName(extract.search_errors(current, base)), current, path
+
+
+_CHILDREN = {
+    DETAILS: (contact_url, extract.details_from, DETAILS_COLUMNS),
+    REVIEWS: (reviews_url, extract.reviews_from, REVIEWS_COLUMNS),
+}
+
+
+def children_of(
+    listings: DataFrame, web_pages: DataFrame, kinds: tuple[str, ...], base: str = SEARCH_BASE, review_text: bool = True
+) -> tuple[dict[str, DataFrame], DataFrame, list[str]]:
+    """What the pages of ``kinds`` say about every distinct (id, nhs_url) listed,
+    their failures, and the folders that hold what was read. Both kinds of pages
+    are read in one scan."""
+    pairs, pairs_path = staged(listings.select("id", "nhs_url").distinct(), "listed_practices")
+    urls = {k: pairs.select("id", "nhs_url", _CHILDREN[k][0](F.col("nhs_url")).alias("url")) for k in kinds}
+    wanted = reduce(DataFrame.unionByName, [u.select("url") for u in urls.values()])
+    read, path = staged(extract.current_pages_of_all_kinds(web_pages, base, review_text, kinds, wanted), "practice_pages")
+    rows, errors = {}, []
+    for kind, own in urls.items():
+        current = extract.of_kind(read, kind)
+        _, values, columns = _CHILDREN[kind]
+        rows[kind] = own.join(values(current.where(F.col("error").isNull())).drop("nhs_url"), "url").select(*columns)
+        errors += [_missing(own.select("url").distinct(), current, STAGE[kind]), extract.problems_of(current, kind)]
+    return rows, reduce(DataFrame.unionByName, errors), [pairs_path, path]
 
 
 def collect(
@@ -114,14 +101,27 @@ def collect(
     """Collect listings, details, reviews and failures for every requested postcode.
 
     With ``review_text`` False reviews pages are read for ratings only (all
-    that review metrics need) and the review text columns are null. Only pages
-    of ``kinds`` are read; the others count as missing, so a caller leaves out
-    only kinds whose rows and failures it doesn't use.
+    that review metrics need) and the review text columns are null. Of the pages
+    that practices have, only those of ``kinds`` are read.
     """
-    pages_now, pages_path = current_pages(tables.web_pages(spark, base), search_base, review_text, kinds)
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
-    listings, urls, search_current = listings_for(wanted, pages_now, search_base)
-    return _collection(wanted, listings, urls, search_current, pages_now, pages_path, search_base)
+    return _collect(wanted, wanted, None, tables.web_pages(spark, base), search_base, review_text, kinds)
+
+
+def _collect(
+    wanted: DataFrame, todo: DataFrame, reused: DataFrame | None, web_pages: DataFrame, base: str, review_text: bool, kinds: tuple[str, ...]
+) -> Collection:
+    """The ``wanted`` postcodes collected; only those of ``todo`` from their
+    search pages, the others' listings are ``reused``."""
+    listings, errors, search_pages, path = listings_for(todo, web_pages, base)
+    if reused is not None:
+        listings = reused.unionByName(listings)
+    rows, kept = {}, [path]
+    children = tuple(k for k in kinds if k in _CHILDREN)
+    if children:
+        rows, child_errors, paths = children_of(listings, web_pages, children, base, review_text)
+        errors, kept = errors.unionByName(child_errors), kept + paths
+    return Collection(listings, rows.get(DETAILS), rows.get(REVIEWS), errors, wanted, search_pages, kept)
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -261,7 +261,7 @@ def distances(wanted: DataFrame, listings: DataFrame) -> DataFrame:
 def postcodes_without_results(spark: SparkSession, base: str, search_base: str = SEARCH_BASE) -> DataFrame:
     """Requested postcodes yielding no listings: missing page or no results."""
     c = collect(spark, base, search_base, review_text=False, kinds=(SEARCH,))
-    chosen = extract.of_kind(c.pages, SEARCH).select("url")
+    chosen = c.search_pages.select("url")
     empty = c.wanted.join(c.listings.select("postcode").distinct(), "postcode", "left_anti")
     with_url = empty.select("postcode", "requests", search_url(F.col("postcode"), search_base).alias("url"))
     return with_url.join(chosen.withColumn("found", F.lit(True)), "url", "left").select(
@@ -327,15 +327,9 @@ def resume_from(
 ) -> Collection:
     """:func:`resume` with the listings that an earlier run left behind."""
     wanted = requests.wanted_postcodes(tables.search_requests(spark, base))
-    done = stored_rows.select("postcode").distinct()
-    done_urls = done.select(search_url(F.col("postcode"), search_base).alias("url"))
-    unread = tables.web_pages(spark, base).join(done_urls, "url", "left_anti")
-    pages_now, pages_path = current_pages(unread, search_base, review_text, kinds)
     reused = stored_rows.join(wanted.select("postcode"), "postcode", "left_semi").where(F.col("id").isNotNull())
-    todo = wanted.join(done, "postcode", "left_anti")
-    fresh, urls, search_current = listings_for(todo, pages_now, search_base)
-    listings = reused.select(*LISTING_COLUMNS).unionByName(fresh)
-    return _collection(wanted, listings, urls, search_current, pages_now, pages_path, search_base)
+    todo = wanted.join(stored_rows.select("postcode").distinct(), "postcode", "left_anti")
+    return _collect(wanted, todo, reused.select(*LISTING_COLUMNS), tables.web_pages(spark, base), search_base, review_text, kinds)
 
 
 def resume_collection(spark: SparkSession, base: str) -> DataFrame:
@@ -363,6 +357,10 @@ def practice_review_metrics(spark: SparkSession, base: str, search_base: str = S
     )
 
 
+def _end_pages(ends: DataFrame) -> DataFrame:
+    return ends.select(F.explode(F.array("first_page_id", "last_page_id")).alias("page_id"))
+
+
 def _at_both_ends(ends: DataFrame, values: DataFrame) -> DataFrame:
     """``url, first_fetched_at, last_fetched_at, first, last``: the ``value`` of
     the page at either end of each URL's fetches, for URLs that have both.
@@ -383,7 +381,7 @@ def review_page_growth(spark: SparkSession, base: str, search_base: str = SEARCH
     web_pages = tables.web_pages(spark, base)
     narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, REVIEWS, search_base))
-    ok = extract.successful_fetches(web_pages, REVIEWS, search_base)
+    ok = only_wanted(extract.successful_fetches(web_pages, REVIEWS, search_base), _end_pages(ends))
     counts = extract.read_pages(ok, REVIEWS, with_text=False).select(
         "page_id", F.coalesce(F.size("page.reviews"), F.lit(0)).cast("bigint").alias("value")
     )
@@ -396,9 +394,8 @@ def practice_hours_changes(spark: SparkSession, base: str, search_base: str = SE
     page and changed day, with the hours at both ends (null for a day the
     table does not list).
 
-    Every successful contact fetch is read where it is stored and only its
-    seven hours strings travel to the join, so page bodies are never
-    shuffled. A page the reader cannot read at either end has no row here;
+    Pages are read where they are stored and only their seven hours strings
+    travel to the join, so page bodies are never shuffled. A page the reader cannot read at either end has no row here;
     ``page_errors`` reports it.
     """
     return hours_changes(tables.contact_fetches(spark, base), search_base)
@@ -408,7 +405,8 @@ def hours_changes(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataF
     """:func:`practice_hours_changes` over a table of fetched pages."""
     narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, DETAILS, search_base))
-    pages = extract.read_pages(extract.successful_fetches(web_pages, DETAILS, search_base), DETAILS)
+    ok = only_wanted(extract.successful_fetches(web_pages, DETAILS, search_base), _end_pages(ends))
+    pages = extract.read_pages(ok, DETAILS)
     entries = F.coalesce(extract.hour_entries(F.col("page.hour_rows")), F.array())
     hours = pages.where(F.col("error").isNull()).select("page_id", extract.opening_times(entries).alias("value"))
     days = F.array(
@@ -432,7 +430,8 @@ def search_result_changes(spark: SparkSession, base: str, search_base: str = SEA
     web_pages = tables.web_pages(spark, base)
     narrow = web_pages.select("url", "page_id", "fetched_at", "http_status")
     ends = fetches.first_and_last_ok(extract.successful_fetches(narrow, SEARCH, search_base))
-    pages = extract.read_pages(extract.successful_fetches(web_pages, SEARCH, search_base), SEARCH)
+    ok = only_wanted(extract.successful_fetches(web_pages, SEARCH, search_base), _end_pages(ends))
+    pages = extract.read_pages(ok, SEARCH)
     ids = pages.select("page_id", extract.kept_ids(F.col("page.items")).alias("value"))
     a = F.coalesce(F.col("first"), F.array().cast("array<string>"))
     b = F.coalesce(F.col("last"), F.array().cast("array<string>"))

@@ -18,7 +18,7 @@ from practice_atlas.functions.text import normalise_postcode
 from practice_atlas.functions.urls import DETAILS_FILE_SUFFIX, REVIEWS_FILE_SUFFIX, file_postcode
 from practice_atlas.operators import compare, quality
 from practice_atlas.plans import collect, stored_files
-from practice_atlas.session import materialise, new_run_dir, path_exists, remove_staged
+from practice_atlas.session import materialise, new_run_dir, path_exists
 from practice_atlas.sources import files, tables
 
 DETAILS_READ = schemas.with_postcode(schemas.DETAILS)
@@ -222,7 +222,7 @@ def run_collection(spark: SparkSession, base: str, out: str | None = None, resum
     files.write_json(c.errors, paths["errors"])
     paths.update(write_violations(c.listings, c.details, collect.ID_KEY, out))
     write_summary(collect.summary_from(c), paths["summary"])
-    remove_staged(spark, c.pages_path)
+    c.discard()
     return paths
 
 
@@ -242,7 +242,7 @@ def pages_to_summary(spark: SparkSession, base: str) -> DataFrame:
     c = collect.collect(spark, base, review_text=False)
     write_violations(c.listings, c.details, collect.ID_KEY, new_run_dir(spark, "page_summary"))
     summary = materialise(collect.summary_from(c), "page_summary")
-    remove_staged(spark, c.pages_path)
+    c.discard()
     return summary
 
 

@@ -133,10 +133,10 @@ def versions(web_pages: DataFrame, search_base: str = SEARCH_BASE) -> DataFrame:
 
     A version is a longest run of neighbouring fetches with equal values, so a
     page that returns to an earlier state starts a new one. Pages are read
-    where they are stored; only the values read are shuffled, once.
+    where they are stored, and one that was fetched again unchanged only once.
     """
     fetched = extract.successful_fetches(web_pages, DETAILS, search_base).where(F.col("html").isNotNull())
-    read = extract.read_pages(fetched, DETAILS, keep=("page_id", "url", "fetched_at")).where(F.col("error").isNull())
+    read = extract.read_bodies_once(fetched, DETAILS, keep=("page_id", "url", "fetched_at")).where(F.col("error").isNull())
     details = extract.details_from(read, keep=("page_id", "fetched_at"))
     values = F.struct("name", "address", "website", *summary.hours_columns())
     in_order = Window.partitionBy("nhs_url").orderBy("fetched_at", "page_id")
