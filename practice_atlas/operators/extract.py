@@ -464,11 +464,11 @@ def review_fields(r: Column) -> dict[str, Column]:
 REVIEW_OUTPUT = ["rating", "review_title", "review_date", "review_content", "review_response"]
 
 
-def reviews_from(current: DataFrame) -> DataFrame:
-    """One row per review list item; text fields are null when the pages
+def reviews_from(current: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame:
+    """One row per review list item, after the ``keep`` columns; text fields are null when the pages
     were read for ratings only."""
     exploded = current.select(
-        "url",
+        *keep,
         nhs_url_of(F.col("url"), REVIEWS_SUFFIX).alias("nhs_url"),
         F.posexplode("page.reviews").alias("review_index", "r"),
     )
@@ -480,7 +480,7 @@ def reviews_from(current: DataFrame) -> DataFrame:
         )
     fields = review_fields(F.col("r"))
     return exploded.select(
-        "url", "nhs_url", F.col("review_index").cast("bigint").alias("review_index"),
+        *keep, "nhs_url", F.col("review_index").cast("bigint").alias("review_index"),
         *[fields[c].alias(c) for c in REVIEW_OUTPUT],
     )
 

@@ -13,6 +13,7 @@ from practice_atlas.session import materialise, new_run_dir, path_exists
 from practice_atlas.sources import files, raw_files, tables
 
 KEYS = stored.FILE_KEYS
+SUMMARY_FILE_SUFFIX = "_surgery_summaries.csv"
 
 # ---------------------------------------------------------------- summary
 
@@ -137,3 +138,26 @@ def export_postcode_files(spark: SparkSession, base: str, out: str | None = None
     else:
         c = collect.collect(spark, base)
     return materialise(raw_files.write_files(postcode_files(c.listings, c.details, c.reviews), out), "postcode_files")
+
+
+def summary_files(summary: DataFrame) -> DataFrame:
+    """``source_file, content, records``: the comparison table of each postcode as
+    one CSV text with a header, its rows in a fixed order."""
+    columns = [c for c in schemas.SUMMARY_COLUMNS if c != "postcode"]
+    lines = summary.select("postcode", raw_files.csv_line(columns).alias("line")).groupBy("postcode").agg(
+        F.sort_array(F.collect_list("line")).alias("lines")
+    )
+    return lines.select(
+        F.concat("postcode", F.lit(SUMMARY_FILE_SUFFIX)).alias("source_file"),
+        F.concat(F.lit(",".join(columns) + "\n"), F.array_join("lines", "\n"), F.lit("\n")).alias("content"),
+        F.size("lines").cast("bigint").alias("records"),
+    )
+
+
+def export_summary_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the finished comparison of every requested postcode to ``folder`` as a
+    single named CSV file, replacing only files of these postcodes; return each
+    file's name and number of records."""
+    folder = folder or new_run_dir(spark, "summary_files") + "/processed"
+    written = raw_files.write_files(summary_files(collect.pages_to_summary(spark, base)), folder)
+    return materialise(written.select(F.concat(F.lit("processed/"), "source_file").alias("summary_file"), "records"), "summary_files")

@@ -21,10 +21,13 @@ from practice_atlas.functions.urls import (
     file_postcode_sql,
 )
 from practice_atlas.operators import quality, stored, summary
+from practice_atlas.schemas import WEEKDAYS
+from practice_atlas.session import materialise
 from practice_atlas.sources import tables
 
 KEYS = stored.FILE_KEYS
 DEFAULT_POSTCODE = "QA11AA"
+METRICS = ["num_reviews", "avg_rating", "min_rating", "max_rating"]
 
 _LP = file_postcode_sql("source_file", LISTINGS_FILE_SUFFIX)
 _DP = file_postcode_sql("source_file", DETAILS_FILE_SUFFIX)
@@ -281,6 +284,65 @@ LEFT JOIN m ON l.postcode = m.postcode AND l.id = m.id
 """
 
 
+def complete_listings(listings: DataFrame, details_rows: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """The comparison table for every listing with an id, also where its own
+    postcode has no details of the practice.
+
+    Such a listing borrows the copy of another postcode: the one that has details
+    of the practice and most reviews, ties going to the smaller postcode, which
+    ``borrowed_from`` names. If no postcode has details, the details are null.
+    The choice is made once for each practice; listings meet a single row or a
+    few of it.
+    """
+    hours = [f"opening_times_{day}" for day in WEEKDAYS]
+    details = details_rows.select(*KEYS, "website", *summary.hours_columns()).where(F.col("id").isNotNull())
+    metrics = summary.review_metrics(review_rows.select(*KEYS, "rating"), KEYS)
+    covered = details.select(*KEYS).distinct()
+    copies = covered.join(metrics, KEYS, "left").withColumn("_fewer", -F.coalesce(F.col("num_reviews"), F.lit(0)))
+    donors = copies.groupBy("id").agg(F.min(F.struct("_fewer", "postcode")).alias("_donor")).select(
+        "id", F.col("_donor.postcode").alias("postcode")
+    )
+    lent = details.join(donors, KEYS).distinct().join(metrics, KEYS, "left").withColumnRenamed("postcode", "borrowed_from")
+    lacking = listings.where(F.col("id").isNotNull()).join(covered, KEYS, "left_anti")
+    borrowed = lacking.join(lent, "id")
+    alone = lacking.join(donors.select("id"), "id", "left_anti").join(metrics, KEYS, "left")
+    own = summary.summarise(listings, details_rows, review_rows, KEYS)
+    columns = [*listings.columns, "website", *hours, *METRICS, "borrowed_from"]
+    found = borrowed.select(*columns).unionByName(alone, allowMissingColumns=True)
+    return own.unionByName(summary.zero_fill_metrics(found), allowMissingColumns=True).select(*columns)
+
+
+def complete_summary(spark: SparkSession, base: str) -> DataFrame:
+    """:func:`complete_listings` over the stored files, written as a table."""
+    listings, details = typed_listing_rows(spark, base), tables.details_rows(spark, base)
+    return materialise(complete_listings(listings, details, tables.review_rows(spark, base)), "complete_summary")
+
+
+COMPLETE_SUMMARY_SQL = f"""
+WITH {_TYPED_LISTINGS_CTE}, {_DETAILS_CTE}, {_METRICS_CTE},
+covered AS (SELECT DISTINCT postcode, id FROM det),
+donors AS (
+  SELECT id, postcode FROM (
+    SELECT c.id, c.postcode,
+           row_number() OVER (PARTITION BY c.id ORDER BY coalesce(m.num_reviews, 0) DESC, c.postcode) AS place
+    FROM covered c LEFT JOIN m ON c.postcode = m.postcode AND c.id = m.id)
+  WHERE place = 1),
+lent AS (
+  SELECT DISTINCT d.postcode, d.id, d.website, {_HOURS_SELECT}
+  FROM det d JOIN donors USING (postcode, id)),
+lacking AS (
+  SELECT * FROM typed l WHERE id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM covered c WHERE c.postcode = l.postcode AND c.id = l.id))
+SELECT l.*, d.website, {_HOURS_SELECT}, {_ZERO_FILLED}, NULL AS borrowed_from
+FROM typed l JOIN det d ON l.postcode = d.postcode AND l.id = d.id
+LEFT JOIN m ON l.postcode = m.postcode AND l.id = m.id
+UNION ALL
+SELECT l.*, t.* EXCLUDE (postcode, id), {_ZERO_FILLED}, t.postcode AS borrowed_from
+FROM lacking l LEFT JOIN lent t ON l.id = t.id
+LEFT JOIN m ON coalesce(t.postcode, l.postcode) = m.postcode AND l.id = m.id
+"""
+
+
 def unrated_practices(spark: SparkSession, base: str) -> DataFrame:
     """Summary practices with no rating, telling apart those with no reviews."""
     listings = tables.listing_rows(spark, base)

@@ -36,7 +36,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content"))
 
 
-def _csv_records(content: Column) -> Column:
+def csv_records(content: Column | str) -> Column:
     """Every record of a CSV text, its header first. A bare empty field is
     null and a quoted one ``''``, which Spark's own reader of single lines
     can't tell for records with line breaks."""
@@ -55,7 +55,7 @@ def _csv_records(content: Column) -> Column:
     return F.pandas_udf(parse, "array<array<string>>")(content)
 
 
-def _objects(content: Column, schema: T.StructType) -> Column:
+def json_objects(content: Column, schema: T.StructType) -> Column:
     """The objects of a JSON text, null unless it is one valid array. The text
     is read inside an object, so that anything after the array is an error."""
     rows = T.StructType([T.StructField("rows", T.ArrayType(schema))])
@@ -76,9 +76,9 @@ def parse(files: DataFrame) -> DataFrame:
     return named.select(
         "postcode",
         "kind",
-        _csv_records(text_of(LISTINGS)).alias(LISTINGS),
-        _objects(text_of(DETAILS), schemas.DETAILS).alias(DETAILS),
-        _objects(text_of(REVIEWS), schemas.REVIEWS).alias(REVIEWS),
+        csv_records(text_of(LISTINGS)).alias(LISTINGS),
+        json_objects(text_of(DETAILS), schemas.DETAILS).alias(DETAILS),
+        json_objects(text_of(REVIEWS), schemas.REVIEWS).alias(REVIEWS),
     )
 
 
@@ -120,7 +120,8 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     ``folder`` and pass its other columns on; this happens when the result is
     computed.
 
-    ``folder`` is a path or address that all executors reach. A file gets its
+    ``folder`` is a path or address that all executors reach, in a store that
+    Arrow can write to (local and HDFS paths, S3, Google Cloud Storage). A file gets its
     name once it is complete, so a stopped or repeated task leaves no part of
     one behind under that name.
     """
@@ -128,11 +129,12 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
     def write(batches):
         import posixpath
+        import re
         import uuid
 
         from pyarrow import fs
 
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
         for batch in batches:
             for name, content in zip(batch.column("source_file").to_pylist(), batch.column("content")):
                 path = posixpath.join(root, name)
