@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_atlas.schemas import LISTING_COLUMNS, WEEKDAYS
+from practice_atlas.operators.spread_join import spread_join
+from practice_atlas.schemas import WEEKDAYS
 
 
 def hours_columns(struct_col: str = "opening_times") -> list:
@@ -72,9 +73,11 @@ def summarise(listings: DataFrame, details: DataFrame, reviews: DataFrame, keys:
     """One row per listing and matching details row, with review metrics.
 
     Metrics are joined to details first, few rows for each key, and listings
-    once: a practice listed under very many postcodes then meets a single
-    join, which Spark can split.
+    once. A practice listed under very many postcodes is dealt over several
+    tasks in that join.
     """
     metrics = review_metrics(reviews.select(*keys, "rating"), keys)
     right = details.select(*keys, "website", *hours_columns()).join(metrics, keys, "left")
-    return zero_fill_metrics(listings.join(right, keys, "inner").select(*listings.columns, *right.drop(*keys).columns))
+    # A practice has few rows in one postcode's files, but may be in all postcodes' listings.
+    joined = listings.join(right, keys) if "postcode" in keys else spread_join(listings, right, keys)
+    return zero_fill_metrics(joined.select(*listings.columns, *right.drop(*keys).columns))
