@@ -69,10 +69,10 @@ def _run_starts(batches: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatc
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each input row with its run's smallest id and size within the
     partition. Only the ids and hash of the open run are held back. The
-    partition's first and last run carry their text in ``edge_text``, once."""
+    partition's first and last run carry their text's length in ``edge_size``, once."""
     part = TaskContext.get().partitionId()
     ids: list[pa.Array] = []
-    sha = text = None
+    sha = size = None
     first = True
 
     def close(edge: int) -> pa.RecordBatch:
@@ -82,8 +82,8 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [held, same(sha, pa.string()), same(held[0].as_py(), held.type), same(n, pa.int64()),
              same(part, pa.int32()), same(edge, pa.int32()),
-             pa.concat_arrays([pa.array([text if edge else None], pa.string()), pa.nulls(n - 1, pa.string())])],
-            ["row_id", "text_sha256", "keep_id", "group_size", "part", "edge", "edge_text"],
+             pa.concat_arrays([pa.array([size if edge else None], pa.int64()), pa.nulls(n - 1, pa.int64())])],
+            ["row_id", "text_sha256", "keep_id", "group_size", "part", "edge", "edge_size"],
         )
 
     for batch, starts in _run_starts(batches, lambda batch: batch.column("_text")):
@@ -99,7 +99,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Runs that begin and end inside this batch go out together.
         begin, end = (bounds[:-2], bounds[1:-1])
         if len(begin) and first:
-            ids, sha, text = [row_ids[begin[0] : end[0]]], shas[int(begin[0])].as_py(), texts[int(begin[0])].as_py()
+            ids, sha, size = [row_ids[begin[0] : end[0]]], shas[int(begin[0])].as_py(), texts[int(begin[0])].as_buffer().size
             yield close(_FIRST)
             first, begin, end = False, begin[1:], end[1:]
         if len(begin):
@@ -109,21 +109,23 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [row_ids[rows], shas[rows], row_ids.take(pa.array(np.repeat(begin, sizes))),
                  pa.array(np.repeat(sizes, sizes), pa.int64()), pa.repeat(pa.scalar(part, pa.int32()), n),
-                 pa.repeat(pa.scalar(0, pa.int32()), n), pa.nulls(n, pa.string())],
-                ["row_id", "text_sha256", "keep_id", "group_size", "part", "edge", "edge_text"],
+                 pa.repeat(pa.scalar(0, pa.int32()), n), pa.nulls(n, pa.int64())],
+                ["row_id", "text_sha256", "keep_id", "group_size", "part", "edge", "edge_size"],
             )
         at = int(bounds[-2])
-        ids, sha, text = [row_ids[at:]], shas[at].as_py(), texts[at].as_py()
+        ids, sha, size = [row_ids[at:]], shas[at].as_py(), texts[at].as_buffer().size
     if ids:
         yield close(_LAST | (_FIRST if first else 0))
 
 
 def _chains(edges: DataFrame) -> DataFrame:
-    """``edges`` (part, edge, edge_text) with ``chain``: equal for neighbouring
-    runs with the same text. Two rows for each partition, so one task suffices."""
+    """``edges`` (part, edge, text_sha256, edge_size) with ``chain``: equal for
+    neighbouring runs with the same text, by its hash and length. These are two
+    short rows for each partition, so one task suffices."""
     order = Window.orderBy("part", "edge")
-    changed = F.when(F.col("edge_text").eqNullSafe(F.lag("edge_text").over(order)), 0).otherwise(1)
-    marked = edges.withColumn("_new", changed).drop("edge_text")
+    said = F.struct("text_sha256", "edge_size")
+    changed = F.when(said.eqNullSafe(F.lag(said).over(order)), 0).otherwise(1)
+    marked = edges.withColumn("_new", changed).drop("text_sha256", "edge_size")
     return marked.withColumn("chain", F.sum("_new").over(order)).drop("_new")
 
 
@@ -138,13 +140,13 @@ def find_copies(rows: DataFrame, text: str = "text", row_id: str = "doc_id") ->
     schema = T.StructType(
         [T.StructField("row_id", kind), T.StructField("text_sha256", T.StringType()), T.StructField("keep_id", kind),
          T.StructField("group_size", T.LongType()), T.StructField("part", T.IntegerType()),
-         T.StructField("edge", T.IntegerType()), T.StructField("edge_text", T.StringType())]
+         T.StructField("edge", T.IntegerType()), T.StructField("edge_size", T.LongType())]
     )
     narrow = _sorted_by_content(rows.select(F.col(row_id).alias("_id"), F.col(text).alias("_content")), "_content", "_id")
     runs = materialise(map_batches(narrow.select("_id", "_sha", "_text"), _count_runs, schema), "find_copies")
     inner = runs.where("edge = 0").select("row_id", "keep_id", "group_size", "text_sha256")
     edges = _chains(
-        runs.where("edge > 0 and edge_text is not null").select("part", "edge", "edge_text", "keep_id", "group_size")
+        runs.where("edge > 0 and edge_size is not null").select("part", "edge", "text_sha256", "edge_size", "keep_id", "group_size")
     )
     # Parts come in the order of ids within a text, so a chain's first run has the smallest.
     whole = edges.groupBy("chain").agg(F.min_by("keep_id", "part").alias("keep_id"), F.sum("group_size").alias("group_size"))
@@ -192,8 +194,11 @@ def drop_copies(rows: DataFrame, text: str = "text", row_id: str = "doc_id") ->
     schema = T.StructType([ordered.schema["_row"], T.StructField("_part", T.IntegerType()), T.StructField("_edge", T.IntegerType())])
     firsts = materialise(map_batches(ordered, _first_of_runs(text), schema), "drop_copies")
     ends = firsts.where("_edge > 0")
+    said = normalised(F.col(f"_row.`{text}`"))
     edges = _chains(
-        ends.select(F.col("_part").alias("part"), F.col("_edge").alias("edge"), normalised(F.col(f"_row.`{text}`")).alias("edge_text"))
+        ends.select(
+            F.col("_part").alias("part"), F.col("_edge").alias("edge"), F.sha2(said, 256).alias("text_sha256"), F.octet_length(said).alias("edge_size")
+        )
     )
     again = edges.withColumn("_at", F.row_number().over(Window.partitionBy("chain").orderBy("part"))).where("_at > 1")
     columns = [F.col(f"_row.`{c}`").alias(c) for c in rows.columns]

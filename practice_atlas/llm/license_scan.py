@@ -24,7 +24,14 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever they stand, and its label.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Usual notices: label, wording, and the phrase that must be there.
+#: Labels of SPDX identifiers, which are given as words.
+SPDX = (
+    ("mit", "mit"), ("apache", "apache 2 0"), ("gpl", "gpl 2 0"), ("gpl", "gpl 3 0"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"),
+    ("agpl", "agpl 3 0"), ("mpl", "mpl 2 0"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"), ("isc", "isc"),
+    ("unlicense", "unlicense"), ("cc-by", "cc by 4 0"), ("cc-by-sa", "cc by sa 4 0"), ("cc0", "cc0 1 0"),
+)
+
+#: Usual notices, most of them sentences of the licence's own text: label, wording, and the phrase that must be there.
 NOTICES = (
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge"),
@@ -35,6 +42,7 @@ NOTICES = (
     ("agpl", "licensed under the gnu affero general public license", "affero general public license"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this software", "endorse or promote products"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "with or without fee"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
@@ -42,6 +50,7 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("cc0", "released under cc0 1 0 universal public domain dedication", "cc0 1 0"),
+    *((label, f"spdx license identifier {name}", f"identifier {name}") for label, name in SPDX),
 )
 #: Rarest words of each key phrase that are looked up. All must agree on the
 #: notice's place.
@@ -95,20 +104,24 @@ def _notices() -> Column:
     return F.array(*out)
 
 
-def _verify(places: DataFrame) -> DataFrame:
-    """``places`` (``_words``, ``_notice``, ``_start``) where the notice's key
-    phrase really stands, with ``label`` and ``score``, its words' share found."""
-    notice, start = F.col("_text"), F.col("_start")
-    key_at = start + notice["key_at"]
-    same = F.filter(
-        F.sequence(F.lit(0), F.size(notice["terms"]) - 1),
-        lambda i: (start + i >= 0) & (F.get("_words", F.greatest(start + i, F.lit(0))) == F.get(notice["terms"], i)),
-    )
-    return (
-        places.withColumn("_text", F.get(_notices(), F.col("_notice")))
-        .where((key_at >= 0) & (F.slice("_words", F.greatest(key_at, F.lit(0)) + 1, F.size(notice["key"])) == notice["key"]))
-        .select("_row", notice["label"].alias("label"), (F.size(same) / F.size(notice["terms"])).alias("score"))
-    )
+def _verified(places: Column) -> Column:
+    """Of ``places`` (notice, start) in ``_words``, those where the notice's key phrase
+    really stands, as ``label`` and ``score``, the share of the notice's words found."""
+    notice = lambda place: F.get(_notices(), place["notice"])
+
+    def stands(place: Column) -> Column:
+        at = place["start"] + notice(place)["key_at"]
+        return (at >= 0) & (F.slice("_words", F.greatest(at, F.lit(0)) + 1, F.size(notice(place)["key"])) == notice(place)["key"])
+
+    def found(place: Column) -> Column:
+        terms, start = notice(place)["terms"], place["start"]
+        same = F.filter(
+            F.sequence(F.lit(0), F.size(terms) - 1),
+            lambda i: (start + i >= 0) & (F.get("_words", F.greatest(start + i, F.lit(0))) == F.get(terms, i)),
+        )
+        return F.struct(notice(place)["label"].alias("label"), (F.size(same) / F.size(terms)).alias("score"))
+
+    return F.transform(F.filter(places, stands), found)
 
 
 def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
@@ -116,7 +129,8 @@ def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
     ``PHRASES``), ``first_word`` and ``last_word`` (smallest and largest of these
     places), ``base_labels``, ``labels`` and ``score``, the largest share of a
     notice's words found. A null text has no words; without a licence, labels
-    are empty strings and the score is 0."""
+    are empty strings and the score is 0. The two BSD licences differ in a clause
+    of the longer one; without it, a text with their common part has the shorter."""
     licence_words = sorted({w for n in NOTICES for w in n[1].split()} | {w for p in PHRASES for w in p[0].split()})
     read = (
         rows.withColumn("_words", F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(_WORD), F.lit(0)))
@@ -141,11 +155,15 @@ def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
         .agg(F.count_distinct("_word").alias("_agree"))
         .where(F.col("_agree") == LOOKED_UP)
     )
+    # A text meets all its places at once, in its own row.
+    in_text = places.groupBy("_row").agg(F.collect_list(F.struct(F.col("_notice").alias("notice"), F.col("_start").alias("start"))).alias("_places"))
     hits = (
-        _verify(places.join(candidates, "_row"))
-        .groupBy("_row")
-        .agg(F.collect_set("label").alias("_labels"), F.max("score").alias("_score"))
+        in_text.join(candidates, "_row")
+        .select("_row", _verified(F.col("_places")).alias("_found"))
+        .select("_row", F.array_distinct("_found.label").alias("_labels"), F.array_max("_found.score").alias("_score"))
     )
+    bsd = lambda label: F.array_contains("_labels", label)
+    hits = hits.withColumn("_labels", F.when(bsd("bsd") & ~bsd("bsd-3-clause"), F.array_append("_labels", "bsd-2-clause")).otherwise(F.col("_labels")))
     phrases = [(p.split(), label) for p, label in PHRASES]
     starts = lambda phrase: F.filter(
         F.sequence(F.lit(0), F.size("_words")), lambda i: (F.get("_words", i) == phrase[0]) & _words_at(F.col("_words"), i, phrase)

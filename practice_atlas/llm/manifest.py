@@ -61,10 +61,12 @@ def _number(leaves: DataFrame) -> DataFrame:
     """``leaves`` with ``_at``, the place in its ``_group`` by ``_order`` and ``_leaf``,
     from 0, and ``_size``, the group's number of leaves.
 
-    Rows are range-sorted once. What stands before each partition follows from
-    one row for each partition and group.
+    Leaves are stored before they are range-sorted, as splitters are sampled from
+    them in a pass of its own. What stands before each partition follows from one
+    row for each partition and group.
     """
     order = ["_group", "_order", "_leaf"]
+    leaves = materialise(leaves, "manifest_hashes")
     rows = leaves.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
     rows = materialise(rows.withColumn("_part", F.shiftright("_row", 33)), "manifest_leaves")
     parts = rows.groupBy("_group", "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))

@@ -214,6 +214,19 @@ def test_every_licence_of_a_text_is_found(spark):
     assert found[0].score == 1.0 and found[1].labels == ""
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice."""
+
+
+def test_bsd_licences_and_identifiers_are_told_apart(spark):
+    endorse = "\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products."
+    texts = {BSD: "bsd,bsd-2-clause", BSD + endorse: "bsd,bsd-3-clause", "x\n# SPDX-License-Identifier: BSD-2-Clause\n": "bsd-2-clause",
+             "// SPDX-License-Identifier: Apache-2.0": "apache", "/* SPDX-License-Identifier: GPL-3.0-only */": "gpl", "identifier mitten": ""}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_attention_finds_the_bad_passage():
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9))).encode()
