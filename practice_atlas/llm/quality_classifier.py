@@ -13,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from practice_atlas.llm.common import documents, map_batches, text_slices
+from practice_atlas.llm.common import count_words, documents, map_batches, text_slices
 from practice_atlas.sources.tables import read_table
 
 PASSAGE_WORDS = 64
 #: Labelled texts of each class that the model is fitted on at most, each with
 #: all its passages.
 TRAINING_TEXTS = 1500
+#: Of these, those are taken that hold about this many passages in each class, so
+#: that what fitting keeps in memory has a limit however long texts are.
+TRAINING_PASSAGES = 100_000
 #: Passages that a step of fitting holds at once at most (a single longer text
 #: still goes whole).
 PASSAGES_AT_ONCE = 8192
@@ -140,8 +143,9 @@ def fit(texts: list[np.ndarray], labels: list[int]) -> Model:
 
 def training_sample(texts: DataFrame, labels: DataFrame, label: str) -> tuple[list[np.ndarray], list[int]]:
     """All passages and the labels of at most ``TRAINING_TEXTS`` texts of each class,
-    chosen by a hash of their ids. ``texts`` has doc_id and text, ``labels``
-    doc_id and ``label``."""
+    chosen by a hash of their ids, and of those as many as have ``TRAINING_PASSAGES``
+    passages; only the last one may go beyond that. ``texts`` has doc_id and text,
+    ``labels`` doc_id and ``label``."""
     chosen = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     picks = [
         chosen.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS) for k in (0, 1)
@@ -156,7 +160,11 @@ def training_sample(texts: DataFrame, labels: DataFrame, label: str) -> tuple[li
                 )
 
     # The picks have a fixed number of rows at most.
-    sample = texts.join(F.broadcast(picks[0].union(picks[1])), "doc_id").select("doc_id", "text", "label")
+    picked = F.broadcast(picks[0].union(picks[1]))
+    sizes = texts.join(picked, "doc_id").select("doc_id", "label", F.ceil(count_words(F.col("text")) / PASSAGE_WORDS).alias("passages"))
+    in_order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    fitting = sizes.withColumn("_before", F.coalesce(F.sum("passages").over(in_order), F.lit(0))).where(F.col("_before") < TRAINING_PASSAGES)
+    sample = texts.join(F.broadcast(fitting.select("doc_id", "label").distinct()), "doc_id")
     labelled = sample.select("text", F.col("label").cast("int").alias("label"))
     rows = map_batches(labelled, run, "label int, passages binary").collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["passages"])))  # the same fit, whatever order tasks end in

@@ -245,6 +245,16 @@ def test_attention_finds_the_bad_passage():
     assert quality_classifier.fit([], [])["bias"] == 0
 
 
+def test_passages_to_learn_from_are_limited(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "TRAINING_PASSAGES", 5)
+    docs = spark.createDataFrame([(i, f"w{i} " * 64 * (i % 3 + 1)) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    texts, learned = quality_classifier.training_sample(docs, labels, "quality")
+    for label in (0, 1):
+        sizes = [len(t) for t, k in zip(texts, learned) if k == label]
+        assert 5 <= sum(sizes) <= 7
+
+
 def test_all_passages_of_labelled_texts_are_learned_from(spark, monkeypatch):
     rng = np.random.default_rng(6)
     # Made-up texts: one passage of a long bad text is noise.
