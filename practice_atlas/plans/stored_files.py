@@ -22,11 +22,13 @@ from practice_atlas.functions.urls import (
 )
 from practice_atlas.operators import quality, stored, summary
 from practice_atlas.schemas import WEEKDAYS
-from practice_atlas.session import materialise
+from practice_atlas.session import materialise, new_run_dir
 from practice_atlas.sources import tables
 
 KEYS = stored.FILE_KEYS
 DEFAULT_POSTCODE = "QA11AA"
+#: Size of the parts of a file that can be passed by when a postcode is looked up.
+GROUP_BYTES = 8 << 20
 METRICS = ["num_reviews", "avg_rating", "min_rating", "max_rating"]
 
 _LP = file_postcode_sql("source_file", LISTINGS_FILE_SUFFIX)
@@ -63,6 +65,29 @@ def select_postcode(spark: SparkSession, base: str, postcode: str = DEFAULT_POST
     return stored.select_postcode(tables.listing_rows(spark, base), postcode)
 
 
+def store_by_postcode(spark: SparkSession, base: str, out: str) -> None:
+    """Write the stored listings in the order of their postcodes.
+
+    File names say which postcode a row belongs to, so looking one up in the
+    collected files reads all of them. Here each part of a file covers few
+    postcodes, and its statistics let Spark pass by the others."""
+    rows = typed_listing_rows(spark, base)
+    ordered = rows.repartitionByRange("postcode", "id").sortWithinPartitions("postcode", "id")
+    ordered.write.option("parquet.block.size", GROUP_BYTES).parquet(out)
+
+
+def find_postcode(spark: SparkSession, stored_in: str, postcode: str) -> DataFrame:
+    """The listings of one postcode from what :func:`store_by_postcode` wrote."""
+    return stored.select_postcode(spark.read.parquet(stored_in), postcode)
+
+
+def listings_by_postcode(spark: SparkSession, base: str) -> DataFrame:
+    """All stored listings from a table laid out by postcode."""
+    out = new_run_dir(spark, "listings_by_postcode")
+    store_by_postcode(spark, base, out)
+    return spark.read.parquet(out)
+
+
 SELECT_POSTCODE_SQL = f"""
 SELECT * FROM (SELECT {_LP} AS postcode, * FROM gp_listings) WHERE postcode = 'QA11AA'
 """
