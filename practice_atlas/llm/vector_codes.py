@@ -31,7 +31,7 @@ SCALE = 4096
 #: Components are held to this range, so that squared distances fit 64 bits.
 LARGEST = (1 << 27) - 1
 #: Width of a grid cell in integer steps.
-CELL = 512
+CELL = 256
 #: Cells that a task remembers for each part position before it starts anew.
 MOST_CELLS = 1 << 17
 
@@ -41,41 +41,58 @@ class Codebook:
 
     def __init__(self, entries: np.ndarray, cell: int = CELL):
         self.entries, self.cell = entries, cell
-        self.known: dict[bytes, int] = {}
-        self.candidates = np.zeros((0, len(entries)), bool)
+        # A cell is found by a hash of its coordinates, which are kept to tell cells of one hash apart.
+        self.mix = np.random.default_rng(entries.shape[1]).integers(-(2**62), 2**62, entries.shape[1]) | 1
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.cells = np.zeros((0, self.entries.shape[1]), np.int64)
+        self.candidates = np.zeros((0, len(self.entries)), bool)
 
     def _not_dominated(self, cells: np.ndarray) -> np.ndarray:
         """For each cell (a row of grid coordinates), which entries may be nearest to some point of it."""
-        low = (cells * self.cell)[:, None, :]
-        high = low + self.cell - 1
-        below, above = low - self.entries, self.entries - high
-        least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=2)
-        most = (np.maximum(np.abs(below), np.abs(above)) ** 2).sum(axis=2)
+        least = np.zeros((len(cells), len(self.entries)), np.int64)
+        most = np.zeros_like(least)
+        # Squared distances add up over dimensions, each of which has few different coordinates.
+        for own, centres in zip(cells.T, self.entries.T):
+            places, at = np.unique(own, return_inverse=True)
+            low = (places * self.cell)[:, None]
+            below, above = low - centres, centres - (low + self.cell - 1)
+            least += (np.maximum(np.maximum(below, above), 0) ** 2)[at]
+            most += (np.maximum(np.abs(below), np.abs(above)) ** 2)[at]
         # An equal distance keeps both, as ties go to the lower entry.
         return least <= most.min(axis=1, keepdims=True)
 
+    def _candidates_of(self, parts: np.ndarray) -> np.ndarray:
+        """For each part, which entries its cell leaves over; new cells are remembered."""
+        cells = parts // self.cell
+        names = (cells @ self.mix).tolist()
+        new = {name: i for i, name in enumerate(names) if name not in self.known}
+        if len(self.known) + len(new) > MOST_CELLS:
+            self._forget()
+            new = {name: i for i, name in enumerate(names)}
+        if new:
+            self.known.update(zip(new, range(len(self.cells), len(self.cells) + len(new))))
+            found = cells[list(new.values())]
+            self.cells = np.concatenate([self.cells, found])
+            self.candidates = np.concatenate([self.candidates, self._not_dominated(found)])
+        slots = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        other = (self.cells[slots] != cells).any(axis=1)
+        return self.candidates[slots] | other[:, None]
+
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entry of each row and its squared distance; ties go to the lower entry."""
+        codes = np.zeros(len(parts), np.int64)
         if not parts.size:
-            return np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
-        cells = np.ascontiguousarray(parts // self.cell)
-        names = cells.view(np.dtype((np.void, cells.itemsize * cells.shape[1]))).ravel()
-        names, first, own = np.unique(names, return_index=True, return_inverse=True)
-        if len(self.known) + len(names) > MOST_CELLS:
-            self.known, self.candidates = {}, self.candidates[:0]
-        keys = [name.tobytes() for name in names]
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            self.known.update((keys[i], len(self.candidates) + at) for at, i in enumerate(new))
-            self.candidates = np.concatenate([self.candidates, self._not_dominated(cells[first[new]])])
-        slots = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))
-        rows, entries = np.nonzero(self.candidates[slots[own]])
-        distances = ((parts[rows] - self.entries[entries]) ** 2).sum(axis=1)
-        starts = np.searchsorted(rows, np.arange(len(parts)))
-        least = np.minimum.reduceat(distances, starts)
-        hits = np.flatnonzero(distances == least[rows])
-        codes = np.full(len(parts), len(self.entries))
-        np.minimum.at(codes, rows[hits], entries[hits])
+            return codes, codes.copy()
+        least = np.full(len(parts), np.iinfo(np.int64).max)
+        squares = (parts * parts).sum(axis=1)
+        for code, (entry, left) in enumerate(zip(self.entries, self._candidates_of(parts).T)):
+            rows = np.flatnonzero(left)
+            distances = squares[rows] - 2 * (parts[rows] @ entry) + entry @ entry
+            closer = distances < least[rows]
+            least[rows[closer]], codes[rows[closer]] = distances[closer], code
         return codes, least
 
 
