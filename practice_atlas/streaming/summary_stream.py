@@ -1,210 +1,176 @@
 """The comparison table kept current while requests and fetched pages arrive.
 
-Requests and fetches are read as one stream. Each micro-batch:
-
-1. records newly requested postcodes;
-2. reads the batch's successful fetches and keeps, per URL, the newest page
-   seen so far (by ``fetched_at``, then ``page_id``), so late older fetches
-   change nothing;
-3. recomputes the listings of postcodes that were requested or whose search
-   page changed;
-4. finds every postcode whose rows may have changed: those of step 3 and
-   those listing a practice whose listings, contact page or reviews page
-   changed (a practice's metrics combine all its listed pages);
-5. rebuilds the summary rows of just those postcodes from the kept pages
-   and replaces them in the summary table, leaving other postcodes as they
-   are; and records the current problems of the batch's URLs, and of the
-   search and practice pages that its postcodes need.
-
-All state lives in :class:`~practice_atlas.streaming.tables.KeyedTable`
-tables. What a batch changes is worked out against the tables as they were
-before it, so one that was stopped after writing some of them finds the same
-changes when it is replayed.
+Requests and successful fetches flow through three steps that keep their facts
+in Spark's state store (see :mod:`practice_atlas.streaming.keyed_state`): by
+postcode, by practice URL and by practice id. A micro-batch looks up the keys
+it brings and those that they change, however many pages are already known.
+What comes out are the changed practices of each postcode, which replace
+their rows in the summary table, and the current problems of the search and
+practice pages that requested postcodes need. Everything else stays as it is.
+
+The result tables are :class:`~practice_atlas.streaming.tables.KeyedTable`
+tables. A batch that was stopped partway is replayed from the state before it,
+gives the same rows and replaces the same keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from practice_atlas import schemas
 from practice_atlas.functions.text import normalise_postcode
-from practice_atlas.functions.urls import SEARCH_BASE, contact_url, reviews_url, search_url
-from practice_atlas.operators import extract, summary
+from practice_atlas.functions.urls import CONTACT_SUFFIX, REVIEWS_SUFFIX, SEARCH_BASE, page_kind
+from practice_atlas.operators import extract, fetches
 from practice_atlas.operators.extract import DETAILS, REVIEWS, SEARCH, STAGE
-from practice_atlas.plans.collect import DETAILS_COLUMNS, LISTING_COLUMNS, REVIEWS_COLUMNS
-from practice_atlas.session import new_run_dir, remove_staged, staged
+from practice_atlas.operators.summary import hours_columns
+from practice_atlas.session import new_run_dir
 from practice_atlas.sources import tables
-from practice_atlas.streaming.jobs import run_until_caught_up
+from practice_atlas.streaming import keyed_state
+from practice_atlas.streaming.jobs import STREAM_ERRORS, run_until_caught_up
+from practice_atlas.streaming.keyed_state import FACT, PROBLEMS, REQUEST, SUMMARY
 from practice_atlas.streaming.tables import KeyedTable
 
-_EVENT = T.StructType(
+# Sent to Python workers with the task, like the page reader.
+cloudpickle.register_pickle_by_value(keyed_state)
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_OF_PRACTICE = T.StructType(
     [
-        T.StructField("postcode_text", T.StringType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("html", T.StringType()),
+        T.StructField("listings", T.ArrayType(schemas.LISTINGS)),
+        T.StructField("details", T.ArrayType(T.StructType([schemas.DETAILS["website"], schemas.DETAILS["opening_times"]]))),
+        *[schemas.SUMMARY[name] for name in schemas.METRIC_COLUMNS],
     ]
 )
 
 
-def _page_table_schema(kind: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("url", T.StringType()),
-            T.StructField("fetched_at", T.TimestampType()),
-            T.StructField("page_id", T.LongType()),
-            T.StructField("page", extract._page_schema(kind, True)),
-            T.StructField("error", T.StringType()),
-        ]
+def _facts(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with the columns of ``FACT``; those not given are null."""
+    return rows.select(
+        *[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(FACT)]
     )
 
 
-_WANTED = T.StructType([T.StructField("postcode", T.StringType())])
-_LISTINGS = T.StructType(
-    [T.StructField("postcode", T.StringType())] + [f for f in schemas.LISTINGS.fields]
-)
-_ERRORS = T.StructType(
-    [T.StructField("url", T.StringType()), T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType())]
-)
+def _read(web_pages: DataFrame, kinds: tuple[str, ...], base: str) -> DataFrame:
+    ok = web_pages.where(F.col("http_status") == fetches.OK).withColumn("kind", page_kind(F.col("url"), base))
+    return extract.read_pages(ok.where(F.col("kind").isin(*kinds)), extract.ANY, False, ("kind", "url", "fetched_at", "page_id"))
+
+
+def _version() -> dict[str, Column]:
+    """When a page was fetched, and its number; null comes before everything else."""
+    least = F.lit(-(2**63))
+    return {"fetched": F.coalesce(F.unix_micros("fetched_at"), least), "page": F.coalesce("page_id", least)}
+
+
+def _requests(search_requests: DataFrame) -> DataFrame:
+    postcode = normalise_postcode(F.col("postcode_text"))
+    return _facts(search_requests.where(postcode.isNotNull()), kind=F.lit(REQUEST), postcode=postcode)
+
+
+def _search_pages(web_pages: DataFrame, base: str) -> DataFrame:
+    page = F.col("read")[SEARCH]
+
+    def kept(item: Column) -> Column:
+        fields = extract.listing_item_fields(item)
+        return fields["valid"] & fields["has_id"]
+
+    def listing(item: Column) -> Column:
+        fields = extract.listing_item_fields(item)
+        return F.struct(*[fields[name].alias(name) for name in extract.LISTING_OUTPUT])
+
+    body = F.struct(
+        extract.search_problems(page).alias("problems"), F.transform(F.filter(page["items"], kept), listing).alias("listings")
+    )
+    return _facts(
+        _read(web_pages, (SEARCH,), base).withColumnRenamed("page", "read"),
+        kind=F.lit(SEARCH), postcode=F.substr(F.col("url"), F.lit(len(base) + 1)), body=F.to_json(body), **_version(),
+    )
+
+
+def _practice_pages(web_pages: DataFrame, base: str) -> DataFrame:
+    """Contact and reviews pages, by the URL of their practice."""
+    kept = ("kind", "url", "fetched_at", "page_id", "read", "error")
+    read = _read(web_pages, (DETAILS, REVIEWS), base).withColumnRenamed("page", "read")
+    details = extract.details_from(read.withColumn("page", F.col("read")[DETAILS]), kept)
+    details = details.select(*kept, F.struct("website", "opening_times").alias("details"))
+    both = extract.page_metrics(details.withColumn("page", F.col("read")[REVIEWS]), (*kept, "details"))
+    metrics = F.struct("rows", "rated", "rating_sum", "min_rating", "max_rating")
+
+    def body(problems: Column, says: Column) -> Column:
+        return F.to_json(F.struct(problems.alias("problems"), F.when(F.col("error").isNull(), says).alias("facts")))
+
+    is_details = F.col("kind") == DETAILS
+    return _facts(
+        both,
+        kind=F.col("kind"),
+        url=F.when(is_details, extract.nhs_url_of(F.col("url"), CONTACT_SUFFIX)).otherwise(
+            extract.nhs_url_of(F.col("url"), REVIEWS_SUFFIX)
+        ),
+        body=F.when(is_details, body(extract.contact_problems(F.col("read")[DETAILS]), F.col("details"))).otherwise(
+            body(extract.reviews_problems(F.col("read")[REVIEWS]), metrics)
+        ),
+        **_version(),
+    )
+
+
+def summary_changes(search_requests: DataFrame, web_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
+    """The stream of changed practices of each postcode and of problems, as rows of ``FACT``."""
+    by_postcode = _requests(search_requests).unionByName(_search_pages(web_pages, base))
+    listings = by_postcode.groupBy("postcode").transformWithState(
+        keyed_state.PostcodeState(base, STAGE[SEARCH]), FACT, "append", "none"
+    )
+    kinds = {DETAILS: (CONTACT_SUFFIX, STAGE[DETAILS]), REVIEWS: (REVIEWS_SUFFIX, STAGE[REVIEWS])}
+    practices = listings.unionByName(_practice_pages(web_pages, base)).groupBy("url").transformWithState(
+        keyed_state.PracticePages(kinds), FACT, "append", "none"
+    )
+    return practices.groupBy("id").transformWithState(keyed_state.PracticeSummary(DETAILS, REVIEWS), FACT, "append", "none")
 
 
 class SummaryUpsert:
-    """State and result tables of one summary stream."""
-
-    def __init__(self, spark: SparkSession, out: str, search_base: str = SEARCH_BASE):
-        self.spark = spark
-        self.out = out
-        self.base = search_base
-        self.wanted = KeyedTable(spark, f"{out}/wanted", ["postcode"], _WANTED)
-        self.pages = {k: KeyedTable(spark, f"{out}/pages_{k}", ["url"], _page_table_schema(k))
-                      for k in (SEARCH, DETAILS, REVIEWS)}
-        self.listings = KeyedTable(spark, f"{out}/listings", ["postcode"], _LISTINGS)
-        self.summary = KeyedTable(spark, f"{out}/summary", ["postcode"], schemas.SUMMARY)
-        self.errors = KeyedTable(spark, f"{out}/errors", ["url"], _ERRORS)
+    """Result tables of one summary stream."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.summary = KeyedTable(spark, f"{out}/summary", ["postcode", "id"], schemas.SUMMARY)
+        self.errors = KeyedTable(spark, f"{out}/errors", ["url"], STREAM_ERRORS)
 
     def read_summary(self) -> DataFrame:
         return self.summary.read().select(*schemas.SUMMARY_COLUMNS)
 
-    def current(self, kind: str) -> DataFrame:
-        return self.pages[kind].read().select("url", "page_id", "page", "error")
-
-    # -------------------------------------------------------------- one batch
-
-    def _newest_pages(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        """URLs of ``kind`` whose newest page changed in this batch; the
-        page table is updated with them."""
-        ok = extract.successful_fetches(batch, kind, self.base)
-        read = extract.read_pages(ok, kind, True, keep=("page_id", "url", "fetched_at"))
-        version = F.struct("fetched_at", "page_id", "page", "error")
-        candidates = read.groupBy("url").agg(F.max(version).alias("v"))
-        stored = self.pages[kind].read(before=batch_id).join(candidates.select("url"), "url", "left_semi")
-        both = candidates.select("url", "v").unionByName(stored.select("url", version.alias("v")))
-        newest = both.groupBy("url").agg(F.max("v").alias("v")).select("url", "v.*")
-        newer, path = staged(newest.join(stored.select("url", "page_id"), ["url", "page_id"], "left_anti"), "newer_pages")
-        self._staging.append(path)
-        self.pages[kind].upsert(newer, batch_id)
-        return newer.select("url")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._staging: list[str] = []
+        """Replace the changed practices of each postcode, and the problems of changed pages."""
         batch = batch.persist()
-        requested = (
-            batch.where(F.col("postcode_text").isNotNull())
-            .select(normalise_postcode(F.col("postcode_text")).alias("postcode"))
-            .where(F.col("postcode").isNotNull())
-            .distinct()
-        )
-        self.wanted.upsert(requested, batch_id)
-        pages = batch.where(F.col("url").isNotNull())
-        changed = {k: self._newest_pages(pages, k, batch_id) for k in (SEARCH, DETAILS, REVIEWS)}
-
-        # Listings of postcodes requested now or whose search page changed.
-        from_search = changed[SEARCH].where(F.col("url").startswith(self.base)).select(
-            F.substr(F.col("url"), F.lit(len(self.base) + 1)).alias("postcode")
-        )
-        relisted = (
-            requested.unionByName(from_search).distinct().join(self.wanted.read(), "postcode", "left_semi")
-        )
-        urls = relisted.select("postcode", search_url(F.col("postcode"), self.base).alias("url"))
-        current_search = self.current(SEARCH).join(urls.select("url"), "url", "left_semi")
-        new_listings = extract.listings_from(current_search, self.base).select(*LISTING_COLUMNS)
-        old_ids = self.listings.read(before=batch_id).join(relisted, "postcode", "left_semi").select("id")
-        self.listings.upsert(new_listings, batch_id, keys_to_replace=relisted)
-
-        # Postcodes whose summary rows may have changed.
-        listed = self.listings.read()
-        child_changed = changed[DETAILS].unionByName(changed[REVIEWS])
-        children = listed.select(
-            "postcode", "id", F.explode(F.array(contact_url(F.col("nhs_url")), reviews_url(F.col("nhs_url")))).alias("url")
+        changed = batch.where(F.col("kind") == SUMMARY)
+        found = changed.select("postcode", F.from_json("body", _OF_PRACTICE).alias("p")).select("postcode", "p.*")
+        rows = found.withColumn("listing", F.explode("listings")).withColumn("d", F.explode("details"))
+        rows = rows.select("postcode", "listing.*", "d.*", *schemas.METRIC_COLUMNS).select("*", *hours_columns())
+        self.summary.upsert(rows, batch_id, keys_to_replace=changed)
+        problems = batch.where(F.col("kind") == PROBLEMS)
+        reasons = problems.select("url", F.from_json("body", "stage string, reasons array<string>").alias("p"))
+        self.errors.upsert(
+            reasons.select("url", "p.stage", F.explode("p.reasons").alias("reason")), batch_id, keys_to_replace=problems
         )
-        ids_from_pages = children.join(child_changed, "url", "left_semi").select("id")
-        affected_ids = old_ids.unionByName(new_listings.select("id")).unionByName(ids_from_pages).distinct()
-        affected = (
-            listed.join(affected_ids, "id", "left_semi").select("postcode").unionByName(relisted).distinct()
-        )
-        self.summary.upsert(self._summary_of(affected, listed), batch_id, keys_to_replace=affected)
-        needed = urls.select("url").unionByName(children.join(relisted, "postcode", "left_semi").select("url"))
-        self._record_problems(pages.select("url").unionByName(needed), batch_id)
         batch.unpersist()
-        for path in self._staging:
-            remove_staged(self.spark, path)
-
-    def _summary_of(self, postcodes: DataFrame, listed: DataFrame) -> DataFrame:
-        rows = listed.join(postcodes, "postcode", "left_semi")
-        pairs = listed.join(rows.select("id").distinct(), "id", "left_semi").select("id", "nhs_url").distinct()
-        contact_pairs = pairs.select("id", "nhs_url", contact_url(F.col("nhs_url")).alias("url"))
-        details = contact_pairs.join(
-            extract.details_from(self.current(DETAILS).where(F.col("error").isNull())).drop("nhs_url"), "url"
-        ).select(*DETAILS_COLUMNS)
-        review_pairs = pairs.select("id", "nhs_url", reviews_url(F.col("nhs_url")).alias("url"))
-        reviews = review_pairs.join(
-            extract.reviews_from(self.current(REVIEWS).where(F.col("error").isNull())).drop("nhs_url"), "url"
-        ).select(*REVIEWS_COLUMNS)
-        return summary.summarise(rows, details, reviews, ["id"]).select(*schemas.SUMMARY_COLUMNS)
-
-    def _record_problems(self, urls: DataFrame, batch_id: int) -> None:
-        urls = urls.where(F.col("url").isNotNull()).distinct()
-        found = []
-        for kind in (SEARCH, DETAILS, REVIEWS):
-            current = self.current(kind).join(urls, "url", "left_semi")
-            found.append(extract.problems_of(current, kind).select("url", "stage", "reason"))
-        kind_of = extract.kind_filter
-        stage = (
-            F.when(kind_of(SEARCH, self.base), STAGE[SEARCH])
-            .when(kind_of(DETAILS, self.base), STAGE[DETAILS])
-            .when(kind_of(REVIEWS, self.base), STAGE[REVIEWS])
-        )
-        with_page = [self.pages[k].read().select("url") for k in (SEARCH, DETAILS, REVIEWS)]
-        missing = (
-            urls.join(with_page[0].unionByName(with_page[1]).unionByName(with_page[2]), "url", "left_anti")
-            .select("url", stage.alias("stage"), F.lit("missing_page").alias("reason"))
-            .where(F.col("stage").isNotNull())
-        )
-        self.errors.upsert(found[0].unionByName(found[1]).unionByName(found[2]).unionByName(missing),
-                           batch_id, keys_to_replace=urls)
-
-
-def events(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """Requests and fetches as one stream of events."""
-    reqs = tables.stream_table(spark, base, tables.SEARCH_REQUESTS, max_files).select(
-        "postcode_text",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in _EVENT.fields if f.name != "postcode_text"],
-    )
-    pages = tables.stream_table(spark, base, tables.WEB_PAGES, max_files).select(
-        F.lit(None).cast("string").alias("postcode_text"), "page_id", "url", "fetched_at", "http_status", "html"
-    )
-    return reqs.unionByName(pages)
 
 
 def summary_upsert(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
                    search_base: str = SEARCH_BASE) -> SummaryUpsert:
     """Run the summary stream until it has caught up with the stored files."""
     out = out or new_run_dir(spark, "stream_summary_upsert")
-    state = SummaryUpsert(spark, out, search_base)
-    run_until_caught_up(events(spark, base, max_files), state.process, f"{out}/checkpoint", mode="append")
+    state = SummaryUpsert(spark, out)
+    changes = summary_changes(
+        tables.stream_table(spark, base, tables.SEARCH_REQUESTS, max_files),
+        tables.stream_table(spark, base, tables.WEB_PAGES, max_files),
+        search_base,
+    )
+    # Keyed state of this kind needs the RocksDB store. Other streams of the session keep theirs.
+    usual = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        run_until_caught_up(changes, state.process, f"{out}/checkpoint", mode="append")
+    finally:
+        spark.conf.set(_STATE_STORE, usual)
     return state
-

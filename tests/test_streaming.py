@@ -113,7 +113,7 @@ def test_summary_stream_equals_batch(spark, small, split):
         (jobs.page_extraction, lambda t: t.read(), "table"),
         (jobs.page_problems, lambda t: t.read(), "table"),
         (jobs.practice_metrics, lambda t: t.read(), "table"),
-        (summary_stream.summary_upsert, lambda s: s.read_summary(), "listings"),
+        (summary_stream.summary_upsert, lambda s: s.read_summary(), "summary"),
     ],
     ids=["request_intake", "latest_pages", "page_extraction", "page_errors", "review_metrics", "summary"],
 )
@@ -177,4 +177,25 @@ def test_summary_stream_reports_pages_never_fetched(spark, small):
     wanted = {tuple(r) for r in collect.collect_errors(spark, base).select("stage", "url", "reason").collect()}
     got = {tuple(r) for r in errors.collect()}
     assert any(url.endswith("ZZ99ZZ") and reason == "missing_page" for _, url, reason in got)
-    assert wanted <= got
+    assert got == wanted
+
+
+def test_one_new_page_changes_only_postcodes_that_list_its_practice(spark, small):
+    base, out = split_tables(small, 1), tempfile.mkdtemp(prefix="summary-")
+    before = summary_stream.summary_upsert(spark, base, out=out).read_summary().collect()
+    practice = next(r for r in before if r.num_reviews > 0 and sum(x.id == r.id for x in before) == 2)
+    # A newer reviews page, made up for the test: the practice has lost its reviews.
+    page = {"page_id": [10**9], "url": [practice.nhs_url + "/ratings-and-reviews"], "http_status": [200],
+            "fetched_at": pa.array([dt.datetime(2030, 1, 1)], pa.timestamp("us", tz="UTC")),
+            "html": ["<ol id='no_reviews'></ol>"]}
+    schema = pq.read_schema(os.path.join(base, "web_pages.parquet", "part-000.parquet"))
+    page = {f.name: page.get(f.name, pa.nulls(1, f.type)) for f in schema}
+    pq.write_table(pa.table(page).cast(schema), os.path.join(base, "web_pages.parquet", "part-001.parquet"))
+
+    state = summary_stream.summary_upsert(spark, base, out=out)
+    written = spark.read.parquet(os.path.join(out, "summary", "changes-1-1"))
+    listed = {r.postcode for r in before if r.id == practice.id}
+    assert {(r.postcode, r.id) for r in written.collect()} == {(postcode, practice.id) for postcode in listed}
+    after = state.read_summary().collect()
+    assert {r.num_reviews for r in after if r.id == practice.id} == {0}
+    assert normalise(after) == normalise(collect.pages_to_summary(spark, base).collect())
