@@ -9,14 +9,14 @@ would use, so what these jobs return is what is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from practice_atlas import schemas
 from practice_atlas.functions.text import normalise_postcode
 from practice_atlas.functions.urls import DETAILS_FILE_SUFFIX, REVIEWS_FILE_SUFFIX, file_postcode
-from practice_atlas.operators import compare, quality
+from practice_atlas.operators import compare, observed_checks, quality, stored
 from practice_atlas.plans import collect, stored_files
 from practice_atlas.session import materialise, new_run_dir, path_exists
 from practice_atlas.sources import files, tables
@@ -254,7 +254,8 @@ def summarise_postcode_files(spark: SparkSession, base: str) -> DataFrame:
 
 def run_file_summary(spark: SparkSession, base: str, out: str | None = None, strict: bool = False) -> dict[str, str]:
     """Summarise the stored files of every postcode and write the summary
-    (CSV per postcode) with both data-quality checks under ``out``.
+    (CSV per postcode) with the violations of both data-quality checks and
+    their totals (JSON) under ``out``.
 
     With ``strict`` the checks are evaluated first and any violation raises
     :class:`DataQualityError` before anything is written; otherwise they are
@@ -265,6 +266,14 @@ def run_file_summary(spark: SparkSession, base: str, out: str | None = None, str
         quality.require_clean(quality.violation_totals(listings, details, stored_files.KEYS))
     out = out or new_run_dir(spark, "file_summary")
     paths = write_violations(listings, details, stored_files.KEYS, out)
-    paths["summary"] = f"{out}/summary"
-    write_summary(stored_files.summarise_files(listings, details, tables.review_rows(spark, base)), paths["summary"])
+    paths |= {"summary": f"{out}/summary", "violation_totals": f"{out}/violation_totals"}
+    rows = observed_checks.summary_to_check(
+        stored.typed_listings(listings), details, tables.review_rows(spark, base), stored_files.KEYS
+    )
+    totals = Observation()
+    files.write_csv(
+        rows, paths["summary"], ["postcode"], replace_partitions_only=True,
+        last_step=lambda clustered: observed_checks.count_and_select(clustered, totals, schemas.SUMMARY_COLUMNS),
+    )
+    files.write_json(observed_checks.violation_totals(spark, totals), paths["violation_totals"])
     return paths

@@ -3,9 +3,11 @@ import tempfile
 
 import pytest
 from compare import normalise
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from practice_atlas import schemas
+from practice_atlas.operators import observed_checks, quality, summary
 from practice_atlas.operators.quality import DataQualityError
 from practice_atlas.plans import collect, outputs, stored_files
 from practice_atlas.session import require_shared
@@ -180,11 +182,34 @@ def test_run_file_summary_reports_violations(spark, base):
     same_rows(outputs.read_summary(spark, paths["summary"]), stored_files.summarise_postcode_files(spark, base))
     assert spark.read.json(paths["cardinality_violations"]).count() == \
         stored_files.cardinality_violations(spark, base).count()
+    same_rows(spark.read.json(paths["violation_totals"]), stored_files.violation_totals(spark, base))
     with pytest.raises(DataQualityError):
         outputs.run_file_summary(spark, base, out + "-strict", strict=True)
     assert not os.path.exists(out + "-strict")
 
 
+def test_totals_are_counted_for_every_kind_of_violation(spark):
+    # made-up rows: sound, repeated on either side, without details, without an id, and no rows at all
+    keys = ["postcode", "id"]
+    ids = ["a", "a", "b", "c", None]
+    listings = spark.createDataFrame([("Z", i, "n", None) for i in ids], "postcode string, id string, name string, address string")
+    listings = listings.selectExpr("*", "'u' nhs_url", "'0' phone_number", "1D distance_miles", "true is_in_catchment")
+    hours = f"CAST(NULL AS {schemas.OPENING_TIMES.simpleString()}) opening_times"
+    details = spark.createDataFrame(
+        [("Z", "a", "n", "x"), ("Z", "b", "N", "x"), ("Z", "b", "n", "x"), ("Z", None, "n", "x")],
+        "postcode string, id string, name string, address string",
+    ).selectExpr("*", "'w' website", hours)
+    reviews = spark.createDataFrame([("Z", "a", 4)], "postcode string, id string, rating long")
+    for part in (listings, listings.limit(0)):
+        totals, out = Observation(), tempfile.mkdtemp(prefix="totals-") + "/t"
+        files.write_csv(
+            observed_checks.summary_to_check(part, details, reviews, keys), out, ["postcode"],
+            last_step=lambda rows: observed_checks.count_and_select(rows, totals, schemas.SUMMARY_COLUMNS),
+        )
+        same_rows(observed_checks.violation_totals(spark, totals), quality.violation_totals(part, details, keys))
+        same_rows(outputs.read_summary(spark, out), summary.summarise(part, details, reviews, keys).select(*schemas.SUMMARY_COLUMNS))
+
+
 def test_details_without_a_weekday_key_give_a_null_column(spark):
     # a details file whose practices list no Saturday (made up for the test)
     folder = tempfile.mkdtemp(prefix="details-")
