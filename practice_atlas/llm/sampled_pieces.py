@@ -19,10 +19,17 @@ of a set of segmentations has a Gumbel distribution of its own, so a best-first
 Words are cut apart before their spaces, where no piece goes on, so a word's
 lattice is built once for all its places in a batch of texts, and the walks
 through the lattices of all words are done together, as array operations.
+
+A long text is walked part by part. Of each part, only the pieces taken and the
+open branches with the largest values are kept, and a part's lattices are built
+again if a later segmentation leaves the first one there. A single word without
+spaces is never cut, so its lattice is held whole.
 """
 
 from __future__ import annotations
 
+import heapq
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,6 +44,12 @@ from practice_atlas.llm.vocabulary import SPACE, Vocabulary, default_path, read_
 SAMPLES = 2
 #: Text whose lattices are held at once; its arrays take a hundred times that.
 _HELD_BYTES = 2 << 20
+#: Characters of a long text whose lattices are held at once.
+_PART_CHARS = 1 << 19
+#: A space that a text can be cut at: the first of its run, and not the last character.
+_CUT = re.compile(r"(?<! ) (?=[\s\S])")
+#: Pieces decoded at once.
+_DECODED = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,9 +201,10 @@ class _Path(NamedTuple):
     open: np.ndarray
 
 
-def _extend(lattices: Lattices, nodes: list[np.ndarray], words: list[np.ndarray], seeds: np.ndarray, base: np.ndarray, bound: np.ndarray) -> list[_Path]:
+def _extend(lattices: Lattices, nodes: list[np.ndarray], words: list[np.ndarray], seeds: np.ndarray, base: np.ndarray, bound: np.ndarray, done: int = 0) -> list[_Path]:
     """Walk on through each text's ``nodes`` (one for each of ``words``), from
-    log-probability ``base``, with all open branches below ``bound``."""
+    log-probability ``base``, with all open branches below ``bound``. ``done``
+    pieces of the same walk come before these."""
     sizes = np.array([len(n) for n in nodes])
     flat = np.concatenate(words)
     start = np.repeat(seeds, sizes) + flat.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
@@ -204,7 +218,7 @@ def _extend(lattices: Lattices, nodes: list[np.ndarray], words: list[np.ndarray]
     np.subtract(gained, before, out=before)
     origin = np.concatenate([[0.0], gained])[ends - lengths]
     before += np.repeat(base - origin, lengths)
-    noise = np.repeat(seeds ^ np.uint64(0xA5A5A5A5A5A5A5A5), lengths) + np.arange(len(edges), dtype=np.uint64) * _GOLDEN
+    noise = np.repeat(seeds ^ np.uint64(0xA5A5A5A5A5A5A5A5), lengths) + np.arange(done, done + len(edges), dtype=np.uint64) * _GOLDEN
     noise -= np.repeat((ends - lengths).astype(np.uint64) * _GOLDEN, lengths)
     open_ = below(before + np.log1p(-chance), np.repeat(bound, lengths), uniform(noise))
     word = np.repeat(flat, counts)
@@ -231,12 +245,31 @@ class Sample(NamedTuple):
     log_inclusion: float
 
 
+def _word_lattices(texts: list[str], vocabulary: Vocabulary, trie: Trie) -> tuple[list[np.ndarray], Lattices]:
+    """The lattices of all distinct words, and the numbers of each text's words in them."""
+    index: dict[str, int] = {}
+    ids = [np.array([index.setdefault(w, len(index)) for w in split_words(t)], dtype=np.int64) for t in texts]
+    return ids, Lattices([w.encode("utf-8", "replace") for w in index], vocabulary, trie)
+
+
+def _draw_rest(chances: np.ndarray, gone: set[int], seed: np.ndarray, turn: int, before: float, bound: float) -> tuple[int, float]:
+    """The edge by which an open branch goes on, which joins ``gone``, and the value
+    of what stays open there."""
+    noise = uniform(seed + np.uint64(turn) * np.arange(1, 3, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    new = _choose(chances, gone, noise[0])
+    gone.add(new)
+    rest = sum(chances[j] for j in range(len(chances)) if j not in gone)
+    return new, below(before + np.log(rest), bound, noise[1]) if rest > 0 else -np.inf
+
+
+def _later_seeds(seeds: np.ndarray, turn: int) -> np.ndarray:
+    return seeds + np.uint64(turn) * np.uint64(0x165667B19E3779F9)
+
+
 def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabulary, trie: Trie) -> list[list[Sample]]:
     """At most ``k`` distinct segmentations for each text, the one with the
     largest perturbed value first. A text has fewer if there are no more."""
-    index: dict[str, int] = {}
-    ids = [np.array([index.setdefault(w, len(index)) for w in split_words(t)], dtype=np.int64) for t in texts]
-    lattices = Lattices([w.encode("utf-8", "replace") for w in index], vocabulary, trie)
+    ids, lattices = _word_lattices(texts, vocabulary, trie)
     root = -np.log(-np.log(uniform(seeds)))
     with np.errstate(divide="ignore", over="ignore"):
         firsts = _extend(lattices, [lattices.begin[i] for i in ids], [np.arange(len(i), dtype=np.int32) for i in ids], seeds, np.zeros(len(ids)), root)
@@ -255,11 +288,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
                 node_first, degree = lattices.siblings(old)
                 chances = lattices.chance[node_first : node_first + degree]
                 gone = tried[t].setdefault((best, at), {old - node_first})
-                noise = uniform(seeds[t : t + 1] + np.uint64(turn) * np.arange(1, 3, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-                new = _choose(chances, gone, noise[0])
-                gone.add(new)
-                rest = sum(chances[j] for j in range(degree) if j not in gone)
-                path.open[at] = below(path.before[at] + np.log(rest), bound, noise[1]) if rest > 0 else -np.inf
+                new, path.open[at] = _draw_rest(chances, gone, seeds[t : t + 1], turn, path.before[at], bound)
                 todo.append((t, path, at, node_first + new, bound))
             if not todo:
                 break
@@ -270,8 +299,7 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
                 words.append(np.arange(word, len(ids[t]), dtype=np.int32))
             which = np.array([x[0] for x in todo])
             base = np.array([p.before[a] + np.log(lattices.chance[e]) for _, p, a, e, _ in todo])
-            later = seeds[which] + np.uint64(turn) * np.uint64(0x165667B19E3779F9)
-            tails = _extend(lattices, nodes, words, later, base, np.array([x[4] for x in todo]))
+            tails = _extend(lattices, nodes, words, _later_seeds(seeds[which], turn), base, np.array([x[4] for x in todo]))
             for (t, path, at, edge, _), tail in zip(todo, tails):
                 shut = np.full(at + 1, -np.inf)
                 found[t].append(
@@ -287,6 +315,86 @@ def sample_texts(texts: list[str], seeds: np.ndarray, k: int, vocabulary: Vocabu
     return out
 
 
+class _Place(NamedTuple):
+    """Where a long text can be taken up again: the first character of a part and
+    the number of its first word."""
+
+    char: int
+    word: int
+
+
+class _Branch(NamedTuple):
+    """An open branch of a long text: its value, the pieces and log-probability
+    before it, its part and word, and the edges that leave its node."""
+
+    value: float
+    at: int
+    before: float
+    place: _Place
+    word: int
+    first: int
+    taken: int
+    chances: np.ndarray
+
+
+def _parts(text: str, begin: int, size: int) -> Iterator[tuple[int, str]]:
+    """``text`` from ``begin`` on, cut at a space after ``size`` characters each
+    time, so that the parts' words are the text's words."""
+    while begin < len(text):
+        cut = _CUT.search(text, begin + size)
+        end = cut.start() if cut else len(text)
+        yield begin, text[begin:end]
+        begin = end + 1
+
+
+def sample_long_text(text: str, seed: np.ndarray, k: int, vocabulary: Vocabulary, trie: Trie, size: int = _PART_CHARS) -> list[Sample]:
+    """:func:`sample_texts` for one text, of which ``size`` characters are worked on at once."""
+
+    def follow(place: _Place, seed: np.ndarray, base: float, bound: float, at: int = 0, word: int = 0, edge: int = -1) -> tuple[np.ndarray, float, list[_Branch]]:
+        """Walk from ``edge`` of a word, or else from the part's beginning, to the text's end."""
+        taken, branches, done = [np.zeros(0, np.int32)], [], 0
+        number = place.word
+        for char, part in _parts(text, place.char, size):
+            (ids,), lattices = _word_lattices([part], vocabulary, trie)
+            nodes, words = lattices.begin[ids], np.arange(number, number + len(ids), dtype=np.int32)
+            if edge >= 0:
+                nodes = np.concatenate([[lattices.target[edge]], nodes[word - number + 1 :]])
+                words = words[word - number :]
+                taken.append(lattices.piece[edge : edge + 1])
+                base, at, edge = base + np.log(lattices.chance[edge]), at + 1, -1
+            (path,) = _extend(lattices, [nodes], [words], seed, np.array([base]), np.array([bound]), done)
+            largest = np.argsort(-path.open, kind="stable")[:k]
+            for i in largest[path.open[largest] > -np.inf].tolist():
+                first, degree = lattices.siblings(int(path.edges[i]))
+                chances = lattices.chance[first : first + degree].copy()
+                branches.append(
+                    _Branch(float(path.open[i]), at + done + i, float(path.before[i]), _Place(char, number), int(path.words[i]), first, int(path.edges[i]) - first, chances)
+                )
+            branches = heapq.nlargest(k, branches, key=lambda b: b.value)
+            taken.append(lattices.piece[path.edges])
+            base, done, number = path.total, done + len(path.edges), number + len(ids)
+        return np.concatenate(taken), float(base), branches
+
+    root = -np.log(-np.log(uniform(seed)))
+    with np.errstate(divide="ignore", over="ignore"):
+        found = [follow(_Place(0, 0), seed, 0.0, float(root[0]))]
+        tried: dict[tuple[int, int], set[int]] = {}
+        for turn in range(1, k):
+            options = [(branch.value, -p, -b) for p, (_, _, branches) in enumerate(found) for b, branch in enumerate(branches)]
+            value, p, b = max(options, default=(-np.inf, 0, 0))
+            if value == -np.inf:
+                break
+            pieces, _, branches = found[-p]
+            branch = branches[-b]
+            gone = tried.setdefault((-p, branch.at), {branch.taken})
+            new, left = _draw_rest(branch.chances, gone, seed, turn, branch.before, value)
+            branches[-b] = branch._replace(value=float(left))
+            tail, total, later = follow(branch.place, _later_seeds(seed, turn), branch.before, value, branch.at, branch.word, branch.first + new)
+            found.append((np.concatenate([pieces[: branch.at], tail]), total, later))
+    bound = max((branch.value for _, _, branches in found for branch in branches), default=-np.inf)
+    return [Sample(pieces, total, _log_inclusion(total - bound)) for pieces, total, _ in found]
+
+
 def _log_inclusion(above: float) -> float:
     """Logarithm of the chance that a Gumbel value is over the threshold, which
     lies ``above`` below its place."""
@@ -310,6 +418,17 @@ def decode(pieces: np.ndarray, table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, pieces.tolist()))[1:].decode("utf-8", "replace")
 
 
+def restores(pieces: np.ndarray, table: list[bytes], text: str) -> bool:
+    """Whether decoding ``pieces`` gives ``text``, compared block by block."""
+    want, at = (" " + text).encode() if text else b"", 0
+    for start in range(0, len(pieces), _DECODED):
+        part = b"".join(map(table.__getitem__, pieces[start : start + _DECODED].tolist()))
+        if want[at : at + len(part)] != part:
+            return False
+        at += len(part)
+    return at == len(want)
+
+
 def sample_pieces(rows: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``k`` rows for each of ``rows``, fewer if a text has fewer segmentations:
     ``key``, ``sample`` from 1, ``pieces``, ``n_pieces``, ``log_probability``,
@@ -329,7 +448,10 @@ def sample_pieces(rows: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, tex
         for batch in text_slices(batches, "_text", _HELD_BYTES):
             texts = [t or "" for t in batch.column("_text").to_pylist()]
             seeds = batch.column("_seed").to_numpy().astype(np.uint64)
-            samples = sample_texts(texts, seeds, k, own, trie)
+            if len(texts) == 1 and len(texts[0]) > _PART_CHARS:
+                samples = [sample_long_text(texts[0], seeds, k, own, trie)]
+            else:
+                samples = sample_texts(texts, seeds, k, own, trie)
             flat = [s for found in samples for s in found]
             lengths = np.array([len(s.pieces) for s in flat], dtype=np.int64)
             source = np.repeat(np.arange(len(texts)), [len(found) for found in samples])
@@ -344,7 +466,7 @@ def sample_pieces(rows: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, tex
                     pa.array(lengths),
                     pa.array([s.log_probability for s in flat]),
                     pa.array([s.log_inclusion for s in flat]),
-                    pa.array([decode(s.pieces, table) == texts[t] for s, t in zip(flat, source)]),
+                    pa.array([restores(s.pieces, table, texts[t]) for s, t in zip(flat, source)]),
                 ],
                 names,
             )

@@ -314,6 +314,21 @@ def test_samples_are_drawn_without_replacement():
     assert np.mean(weights) == pytest.approx(1, abs=0.05)
 
 
+def test_long_texts_are_sampled_part_by_part():
+    vocabulary = read_vocabulary(default_path())
+    trie = sampled_pieces.build_trie(vocabulary)
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("ab th e  é漢\n"), n)) for n in (1, 2, 9, 40, 200, 900)] + [" ", "a ", "a   ", "  a  b ", "one two" * 40]
+    for n, text in enumerate(texts):
+        seed = np.array([n * 7919 + 1], dtype=np.uint64)
+        for size in (1, 6, 50):
+            (want,) = sampled_pieces.sample_texts([text], seed, 6, vocabulary, trie)
+            got = sampled_pieces.sample_long_text(text, seed, 6, vocabulary, trie, size)
+            assert [s.pieces.tolist() for s in got] == [s.pieces.tolist() for s in want]
+            assert [s[1:] for s in got] == [pytest.approx(s[1:]) for s in want]
+            assert all(sampled_pieces.restores(s.pieces, sampled_pieces.decoder(vocabulary), text) for s in got)
+
+
 def test_samples_decode_to_the_text(docs, none):
     vocabulary = read_vocabulary(default_path())
     rows = sampled_pieces.sample_pieces(docs, vocabulary).collect()
