@@ -4,7 +4,10 @@ about, and every review ever collected."""
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +94,9 @@ def rating_turning_points(spark: SparkSession, base: str) -> DataFrame:
     return turning_points(collect.collect(spark, base, kinds=(SEARCH, REVIEWS)).reviews)
 
 
+# Workers get this module's functions with their tasks and needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TURN = "id string, turned_on date, reviews_before bigint, avg_before double, reviews_after bigint, avg_after double"
 
 

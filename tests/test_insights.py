@@ -8,6 +8,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -15,6 +17,7 @@ from fractions import Fraction
 import duckdb
 import pytest
 from compare import assert_same, normalise
+from pyspark import cloudpickle
 
 from practice_atlas import schemas
 from practice_atlas.functions.urls import REVIEWS_SUFFIX
@@ -106,6 +109,13 @@ def test_turning_points(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 5
 
 
+def test_workers_need_no_installed_package(tmp_path):
+    code = cloudpickle.dumps(insights._greatest_gain)
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'practice_atlas' not in sys.modules"
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", load], input=code, cwd=tmp_path, env=environment, check=True)
+
+
 def plain_words(text):
     """Runs of letters and marks, character by character."""
     runs = itertools.groupby(text, key=lambda c: unicodedata.category(c)[0] in "LM")
