@@ -132,7 +132,7 @@ def export_postcode_files(spark: SparkSession, base: str, out: str | None = None
     """
     out = out or new_run_dir(spark, "postcode_files")
     if path_exists(spark, f"{out}/raw"):
-        written = raw_files.listing_rows(raw_files.parse(raw_files.read_folder(spark, f"{out}/raw")))
+        written = raw_files.folder_listings(spark, f"{out}/raw")
         listings = materialise(stored.typed_listings(written), "written_listings")
         c = collect.resume_from(spark, base, listings)
     else:

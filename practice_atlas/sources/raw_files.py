@@ -21,6 +21,7 @@ from practice_atlas.functions.urls import (
     REVIEWS_FILE_SUFFIX,
     file_postcode,
 )
+from practice_atlas.sources.files import read_csv_by_header
 
 LISTINGS, DETAILS, REVIEWS = "listings", "details", "reviews"
 SUFFIXES = {LISTINGS: LISTINGS_FILE_SUFFIX, DETAILS: DETAILS_FILE_SUFFIX, REVIEWS: REVIEWS_FILE_SUFFIX}
@@ -36,6 +37,15 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content"))
 
 
+def folder_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows of the collector's files in ``folder``, as :func:`listing_rows`
+    gives them. Only listings files are read, each by its own header."""
+    flag = "is_in_catchment"
+    columns = T.StructType([T.StructField(c, T.BooleanType() if c == flag else T.StringType()) for c in schemas.LISTING_COLUMNS])
+    rows = read_csv_by_header(spark, folder, columns, f"*{LISTINGS_FILE_SUFFIX}")
+    return rows.select(file_postcode(F.col("source_file"), LISTINGS_FILE_SUFFIX).alias("postcode"), *schemas.LISTING_COLUMNS)
+
+
 def csv_records(content: Column | str) -> Column:
     """Every record of a CSV text, its header first. A bare empty field is
     null and a quoted one ``''``, which Spark's own reader of single lines

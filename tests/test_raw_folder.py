@@ -71,6 +71,28 @@ def test_folder_summary_rejects_only_unsound_postcodes(spark):
     }
 
 
+def test_listings_files_are_read_by_their_own_headers(spark, tmp_path):
+    odd = {
+        "QC1_gp_surgeries.csv": '\ufeffname,"id","say ""so""",is_in_catchment\r\n"A ""b"", c",007,x,TRUE\r\n"two\nlines","",,no\r\n',
+        "QC2_gp_surgeries.csv": HEADER,
+        "QC3_gp_surgeries.csv": "",
+        "QC4_gp_surgeries.csv": "other\n1\n",
+        "QC 5_gp_surgeries.csv": HEADER + " P1 ,id,name,,,1.50,false\n" * 2 + HEADER,
+    }
+    for name, text in (SOUND | odd | {"notes.csv": "1,2,3,4,5,6,7,8,9\n"}).items():
+        (tmp_path / name).write_text(text, newline="")
+    got = raw_files.folder_listings(spark, str(tmp_path))
+    rows = normalise(got.where("postcode != 'QC1'").collect())
+    assert rows == normalise(raw_files.listing_rows(raw_files.parse(raw_files.read_folder(spark, str(tmp_path)))).where("postcode != 'QC1'").collect())
+    assert len(rows) == 7
+    first = got.where("postcode = 'QC1'").select("id", "name", "address", "is_in_catchment").collect()
+    assert {tuple(r) for r in first} == {("007", 'A "b", c', None, True), ("", "two\nlines", None, None)}
+
+    (tmp_path / "QC6_gp_surgeries.csv").write_text("id,name\n1,2,3\n")
+    with pytest.raises(Exception, match="more values than its header"):
+        raw_files.folder_listings(spark, str(tmp_path)).collect()
+
+
 def test_summary_of_no_files_is_empty(spark):
     none = spark.createDataFrame([], "source_file string, content string")
     assert outputs.read_summary(spark, raw_folder.run_raw_summary(spark, none)["summary"]).count() == 0
