@@ -9,7 +9,6 @@ it is read within its row.
 from __future__ import annotations
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from practice_atlas.functions.urls import (
     REVIEWS_FILE_SUFFIX,
     file_postcode,
 )
-from practice_atlas.sources.files import read_csv_by_header
+from practice_atlas.sources.files import read_csv_by_header, write_files
 
 LISTINGS, DETAILS, REVIEWS = "listings", "details", "reviews"
 SUFFIXES = {LISTINGS: LISTINGS_FILE_SUFFIX, DETAILS: DETAILS_FILE_SUFFIX, REVIEWS: REVIEWS_FILE_SUFFIX}
@@ -112,7 +111,7 @@ def object_rows(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.col("kind") == kind).select("postcode", F.inline(kind))
 
 
-# ---------------------------------------------------------------- writing
+# ---------------------------------------------------------------- writing (by :func:`write_files`)
 
 
 def csv_line(columns: list[str]) -> Column:
@@ -123,36 +122,3 @@ def csv_line(columns: list[str]) -> Column:
 def json_object(columns: list[str]) -> Column:
     """A row as an object of a details or reviews file."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to the file ``source_file`` under
-    ``folder`` and pass its other columns on; this happens when the result is
-    computed.
-
-    ``folder`` is a path or address that all executors reach, in a store that
-    Arrow can write to (local and HDFS paths, S3, Google Cloud Storage). A file gets its
-    name once it is complete, so a stopped or repeated task leaves no part of
-    one behind under that name.
-    """
-    passed = [c for c in files.columns if c != "content"]
-
-    def write(batches):
-        import posixpath
-        import re
-        import uuid
-
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-        for batch in batches:
-            for name, content in zip(batch.column("source_file").to_pylist(), batch.column("content")):
-                path = posixpath.join(root, name)
-                store.create_dir(posixpath.dirname(path), recursive=True)
-                unfinished = f"{path}.{uuid.uuid4().hex}"
-                with store.open_output_stream(unfinished) as out:
-                    out.write(content.as_py().encode())
-                store.move(unfinished, path)
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in passed], names=passed)
-
-    return files.mapInArrow(write, T.StructType([files.schema[c] for c in passed]))

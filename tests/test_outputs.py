@@ -226,3 +226,30 @@ def test_summary_without_rows_is_read_back(spark):
     outputs.write_summary(spark.createDataFrame([], schemas.SUMMARY), out)
     back = outputs.read_summary(spark, out)
     assert back.columns == schemas.SUMMARY_COLUMNS and back.count() == 0
+
+
+def listing_rows(spark, postcodes):
+    # made-up listings, one for each postcode
+    rows = [(p, f"A{i}", 'The "Elm"', "u", " 1, High St\n", "020", 0.5, True) for i, p in enumerate(postcodes)]
+    return spark.createDataFrame(rows, schemas.with_postcode(schemas.LISTINGS))
+
+
+def test_every_postcode_gets_one_file_in_its_place(spark):
+    postcodes = ["AB1", "ab1", "A/B", "50%", "a=b:c", "Llŷn", "x'\"#*?", "tab\there", None]
+    rows, out = listing_rows(spark, postcodes), tempfile.mkdtemp(prefix="places-") + "/t"
+    outputs.write_listings(rows, out)
+    same_rows(outputs.read_listings(spark, out).select(*rows.columns), rows)
+    folders = [f for f in os.listdir(out) if f.startswith("postcode=")]
+    by_spark = tempfile.mkdtemp(prefix="places-") + "/t"
+    rows.write.partitionBy("postcode").csv(by_spark)
+    assert sorted(folders) == sorted(f for f in os.listdir(by_spark) if f.startswith("postcode="))
+    assert all([n for n in os.listdir(f"{out}/{f}") if n[0] != "."] == [files.PARTITION_FILE] for f in folders)
+    outputs.write_listings(rows.limit(1), out)  # replaces the whole table
+    assert outputs.read_listings(spark, out).count() == 1
+
+
+def test_partitions_of_another_writer_are_not_mixed_with_new_rows(spark):
+    rows, out = listing_rows(spark, ["AB1"]), tempfile.mkdtemp(prefix="mixed-") + "/t"
+    rows.write.partitionBy("postcode").csv(out, header=True)
+    with pytest.raises(Exception, match="another writer"):
+        outputs.write_listings(rows, out, replace_partitions_only=True)
