@@ -253,3 +253,17 @@ def test_partitions_of_another_writer_are_not_mixed_with_new_rows(spark):
     rows.write.partitionBy("postcode").csv(out, header=True)
     with pytest.raises(Exception, match="another writer"):
         outputs.write_listings(rows, out, replace_partitions_only=True)
+
+
+def test_folders_of_a_table_are_listed_once_by_few_tasks(spark):
+    out = tempfile.mkdtemp(prefix="many-") + "/t"
+    outputs.write_listings(listing_rows(spark, [f"AB{i}" for i in range(60)]), out)
+    spark.sparkContext.setJobGroup("open_table", "")
+    try:
+        outputs.read_listings(spark, out)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("open_table") for s in status.getJobInfo(job).stageIds]
+    tasks = [status.getStageInfo(s).numTasks for s in stages]
+    assert sum(tasks) <= 4 * spark.sparkContext.defaultParallelism + 1
