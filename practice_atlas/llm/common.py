@@ -4,14 +4,14 @@ a bounded amount of text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from practice_atlas.session import BATCH_BYTES, map_batches  # used by the corpus operators
 from practice_atlas.sources.tables import read_table
 
 #: A word is a run of characters other than ASCII white space.
@@ -21,10 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: still goes whole), so that memory doesn't follow the row count.
 SLICE_BYTES = 4 << 20
 
-#: Arrow batch between Spark and a Python worker. Spark's usual 64 MB is held
-#: several times over on both sides, for each core.
-BATCH_BYTES = 8 << 20
-
 _CHUNK_BITS = 12
 
 
@@ -62,13 +58,6 @@ def running_total(rows: DataFrame, groups: list[str], order: str, value: str, ou
     )
 
 
-def map_batches(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
-    """``rows.mapInArrow(run, schema)`` with batches of ``BATCH_BYTES`` at most.
-    The limit holds for the rest of the session."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows.mapInArrow(run, schema)
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches' rows in slices of at most ``most`` bytes of ``column``."""
     for batch in batches:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from practice_atlas.functions.urls import SEARCH_BASE
@@ -161,3 +162,11 @@ def test_page_errors(pages):
         ("listings", "ZZ33CC", "missing_page"),
         ("reviews", "ratings-and-reviews", "missing_list"),
     ]
+
+
+def test_page_reader_holds_few_pages_at_once():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": ["<ul></ul>"] * 1000})
+    read = extract._batch_reader(extract.REVIEWS, False, extract._arrow_type(extract._reviews_page(False)), ["page_id"])
+    parts = list(read([pages]))
+    assert max(p.num_rows for p in parts) <= extract.PAGES_AT_ONCE
+    assert [i for p in parts for i in p.column("page_id").to_pylist()] == list(range(1000))
