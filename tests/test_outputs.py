@@ -5,6 +5,7 @@ import pytest
 from compare import normalise
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from practice_atlas import schemas
 from practice_atlas.operators import observed_checks, quality, summary
@@ -267,3 +268,13 @@ def test_folders_of_a_table_are_listed_once_by_few_tasks(spark):
     stages = [s for job in status.getJobIdsForGroup("open_table") for s in status.getJobInfo(job).stageIds]
     tasks = [status.getStageInfo(s).numTasks for s in stages]
     assert sum(tasks) <= 4 * spark.sparkContext.defaultParallelism + 1
+
+
+def test_values_longer_than_the_read_buffer_stay_whole(spark):
+    ahead = int(files._CSV_READ["inputBufferSize"])
+    assert ahead < 1 << 16
+    text = 'a ""b", \n\u00e9' * ahead
+    out = tempfile.mkdtemp(prefix="long-") + "/t"
+    files.write_csv(spark.createDataFrame([("k", text, "")], "k string, a string, b string"), out, ["k"])
+    rows = files.read_csv(spark, out, T.StructType([T.StructField(c, T.StringType()) for c in "kab"]), ["k"]).collect()
+    assert [tuple(r) for r in rows] == [("k", text, "")]
