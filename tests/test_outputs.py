@@ -278,3 +278,18 @@ def test_values_longer_than_the_read_buffer_stay_whole(spark):
     files.write_csv(spark.createDataFrame([("k", text, "")], "k string, a string, b string"), out, ["k"])
     rows = files.read_csv(spark, out, T.StructType([T.StructField(c, T.StringType()) for c in "kab"]), ["k"]).collect()
     assert [tuple(r) for r in rows] == [("k", text, "")]
+
+
+def test_rows_longer_than_their_header_are_refused(spark):
+    # made-up table of a single postcode
+    out = tempfile.mkdtemp(prefix="too-long-") + "/t"
+    os.makedirs(f"{out}/k=1")
+    for values, fits in (("1,2", True), ("1,2,3", False), ("1,2,3,4,5", False)):
+        with open(f"{out}/k=1/{files.PARTITION_FILE}", "w") as file:
+            file.write(f"a,b\n{values}\n")
+        rows = files.read_csv(spark, out, T.StructType([T.StructField(c, T.StringType()) for c in "kab"]), ["k"])
+        if fits:
+            assert [tuple(r) for r in rows.collect()] == [("1", "1", "2")]
+        else:
+            with pytest.raises(Exception):
+                rows.collect()
