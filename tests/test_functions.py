@@ -99,3 +99,11 @@ def test_strip_matches_python(spark):
 )
 def test_file_postcode(spark, value, expected):
     assert one(spark, lambda c: file_postcode(c, "_gp_surgeries.csv"), value) == expected
+
+
+def test_file_postcode_needs_no_regular_expression(spark):
+    names = ["raw/a b_gp_surgeries.csv", "x_gp_surgeries.csv/", "_gp_surgeries.csv", "a/_gp_surgeries.csv_gp_surgeries.csv", "Llŷn\n1_gp_surgeries.csv"]
+    rows = spark.createDataFrame([(n,) for n in names], "v string").select(file_postcode(F.col("v"), "_gp_surgeries.csv").alias("r"))
+    assert [r["r"] for r in rows.collect()] == ["ab", None, "", "_gp_surgeries.csv", "Llŷn\n1"]
+    plan = rows._jdf.queryExecution().analyzed().toString().lower()
+    assert "rlike" not in plan and "regexp" not in plan
