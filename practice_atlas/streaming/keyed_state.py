@@ -13,12 +13,19 @@ passes on only what a micro-batch changed:
 Rows between the steps have the columns of ``FACT``; ``body`` is JSON. Problems
 of pages pass through later steps unchanged. A page counts as newer by
 ``(fetched, page)``, so late older fetches change nothing.
+
+Every question to the state store and every row between the steps costs far more
+than the work on it. So a key's facts are stored as one value, and a practice's
+postcodes are stored and passed on many at a time. Listings stay JSON text until
+the summary is written, and rows are taken apart as tuples, as looking up a
+``Row``'s columns by name takes long.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from zlib import crc32
 
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor
@@ -26,9 +33,12 @@ from pyspark.sql.streaming import StatefulProcessor
 FACT = "kind string, url string, id string, postcode string, change int, fetched long, page long, body string"
 REQUEST, LISTING, PRACTICE, PROBLEMS, SUMMARY = "request", "listing", "practice", "problems", "summary"
 
+#: Postcodes of a practice that are stored or passed on together.
+POSTCODES_AT_ONCE = 64
+
 
 def _fact(kind: str, url: str | None = None, id: str | None = None, postcode: str | None = None, change: int = 0, body=None) -> Row:
-    text = None if body is None else json.dumps(body, sort_keys=True)
+    text = None if body is None else json.dumps(body)
     return Row(kind=kind, url=url, id=id, postcode=postcode, change=change, fetched=None, page=None, body=text)
 
 
@@ -37,24 +47,8 @@ def _problems(url: str, stage: str, reasons: list[str]) -> Row:
     return _fact(PROBLEMS, url, url, body={"stage": stage, "reasons": reasons})
 
 
-class _NewestPage:
-    """The newest page seen for one URL."""
-
-    def __init__(self, handle, name: str):
-        self.state = handle.getValueState(name, "fetched long, page long, body string")
-
-    def body(self) -> dict | None:
-        return json.loads(self.state.get()[2]) if self.state.exists() else None
-
-    def offer(self, pages: list[Row]) -> bool:
-        """Keep the newest of ``pages`` if it is newer than the stored one."""
-        if not pages:
-            return False
-        newest = max((p.fetched, p.page, p.body) for p in pages)
-        if self.state.exists() and newest <= tuple(self.state.get()):
-            return False
-        self.state.update(newest)
-        return True
+def _problems_of(page: dict | None) -> list[str]:
+    return page["problems"] if page else ["missing_page"]
 
 
 class PostcodeState(StatefulProcessor):
@@ -62,8 +56,7 @@ class PostcodeState(StatefulProcessor):
         self.base, self.stage = search_base, stage
 
     def init(self, handle) -> None:
-        self.requested = handle.getValueState("requested", "yes boolean")
-        self.search = _NewestPage(handle, "search")
+        self.state = handle.getValueState("postcode", "requested boolean, fetched long, page long, body string")
 
     @staticmethod
     def _by_practice(page: dict | None) -> dict[tuple[str, str], list[dict]]:
@@ -73,21 +66,28 @@ class PostcodeState(StatefulProcessor):
         return found
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        rows = list(rows)
-        known = self.requested.exists()
-        before = self._by_practice(self.search.body()) if known else {}
-        newer = self.search.offer([r for r in rows if r.kind != REQUEST])
-        if not known and any(r.kind == REQUEST for r in rows):
-            self.requested.update((True,))
-        elif not (known and newer):
+        known, *stored = self.state.get() if self.state.exists() else (False, None, None, None)
+        stored = None if stored[2] is None else tuple(stored)
+        requested, newest = known, stored
+        for kind, *_, fetched, page, body in rows:
+            if kind == REQUEST:
+                requested = True
+            elif newest is None or (fetched, page, body) > newest:
+                newest = (fetched, page, body)
+        if (requested, newest) == (known, stored):
+            return
+        self.state.update((requested, *(newest or (None, None, None))))
+        if not requested:
             return
-        page = self.search.body()
-        now = self._by_practice(page)
+        page = json.loads(newest[2]) if newest else None
+        page_before = json.loads(stored[2]) if known and stored else None
+        before, now = self._by_practice(page_before), self._by_practice(page)
         for url, id in before.keys() | now.keys():
             old, new = before.get((url, id)), now.get((url, id))
             if old != new:
                 yield _fact(LISTING, url, id, key[0], bool(new) - bool(old), new)
-        yield _problems(self.base + key[0], self.stage, page["problems"] if page else ["missing_page"])
+        if _problems_of(page) != (_problems_of(page_before) if known else []):
+            yield _problems(self.base + key[0], self.stage, _problems_of(page))
 
     def close(self) -> None:
         pass
@@ -99,61 +99,102 @@ class PracticePages(StatefulProcessor):
         self.kinds = kinds
 
     def init(self, handle) -> None:
-        self.pages = {kind: _NewestPage(handle, kind) for kind in self.kinds}
-        self.postcodes = handle.getMapState("postcodes", "id string", "postcodes long")
+        # Newest page of each kind as [fetched, page, body], and the number of postcodes by practice id.
+        self.state = handle.getValueState("practice", "pages string, postcodes string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        pages, changes = {kind: [] for kind in self.kinds}, {}
+        offered: dict[str, list] = {}
+        changes: dict[str, int] = {}
+        listed: dict[str, dict[str, str | None]] = {}
         for row in rows:
-            if row.kind in pages:
-                pages[row.kind].append(row)
-            else:
+            kind, _, id, postcode, change, fetched, page, body = row
+            if kind == PROBLEMS:
                 yield row
-                if row.kind == LISTING:
-                    changes[row.id] = changes.get(row.id, 0) + row.change
-        newer = [kind for kind, found in pages.items() if self.pages[kind].offer(found)]
-        before = {id: n for (id,), (n,) in self.postcodes.iterator()}
-        now = dict(before)
-        for id, change in changes.items():
-            now[id] = now.get(id, 0) + change
-            if now[id]:
-                self.postcodes.updateValue((id,), (now[id],))
+            elif kind == LISTING:
+                changes[id] = changes.get(id, 0) + change
+                listings = listed.setdefault(id, {})
+                listings[postcode] = body
+                if len(listings) == POSTCODES_AT_ONCE:
+                    yield _fact(LISTING, key[0], id, body=listed.pop(id))
             else:
-                del now[id]
-                if id in before:
-                    self.postcodes.removeKey((id,))
-        if not (newer or before.keys() != now.keys()):
+                offered[kind] = max(offered.get(kind, []), [fetched, page, body])
+        for id, listings in listed.items():
+            yield _fact(LISTING, key[0], id, body=listings)
+        if not (offered or any(changes.values())):
+            return
+
+        pages_before, before = map(json.loads, self.state.get() if self.state.exists() else ("{}", "{}"))
+        newer = {kind: page for kind, page in offered.items() if page > pages_before.get(kind, [])}
+        pages = {**pages_before, **newer}
+        now = {id: before.get(id, 0) + changes.get(id, 0) for id in before.keys() | changes.keys()}
+        now = {id: postcodes for id, postcodes in now.items() if postcodes}
+        if not newer and now == before:
             return
-        bodies = {kind: page.body() for kind, page in self.pages.items()}
-        says = {kind: body.get("facts") for kind, body in bodies.items() if body}
+        self.state.update((json.dumps(pages), json.dumps(now)))
+
+        bodies = {kind: json.loads(body) for kind, (_, _, body) in pages.items()}
+        says = {kind: body.get("facts") for kind, body in bodies.items()}
         for id in before.keys() | now.keys():
             if newer or (id in before) != (id in now):
                 yield _fact(PRACTICE, key[0], id, body=says if id in now else None)
         for kind, (suffix, stage) in self.kinds.items():
-            if now and (kind in newer or not before):
-                yield _problems(key[0] + suffix, stage, bodies[kind]["problems"] if bodies[kind] else ["missing_page"])
-            elif before and not now:
-                yield _problems(key[0] + suffix, stage, [])
+            old = bodies.get(kind) if kind not in newer else json.loads(pages_before[kind][2]) if kind in pages_before else None
+            problems = _problems_of(bodies.get(kind)) if now else []
+            if problems != (_problems_of(old) if before else []):
+                yield _problems(key[0] + suffix, stage, problems)
 
     def close(self) -> None:
         pass
 
 
+class _Listings:
+    """A practice's listings by postcode and URL, in parts of some ``POSTCODES_AT_ONCE``
+    postcodes. The number of parts is a power of two, so each splits on its own."""
+
+    def __init__(self, handle):
+        self.state = handle.getMapState("listings", "part int", "postcodes string")
+
+    @staticmethod
+    def parts_for(postcodes: int) -> int:
+        return 1 << (max(postcodes - 1, 0) // POSTCODES_AT_ONCE).bit_length()
+
+    @staticmethod
+    def part_of(postcode: str, parts: int) -> int:
+        return crc32(postcode.encode()) % parts
+
+    def load(self, part: int) -> dict[str, dict[str, str]]:
+        return json.loads(self.state.getValue((part,))[0]) if self.state.containsKey((part,)) else {}
+
+    def store(self, part: int, listings: dict[str, dict[str, str]]) -> None:
+        if listings:
+            self.state.updateValue((part,), (json.dumps(listings),))
+        else:
+            self.state.removeKey((part,))
+
+    def split(self, parts: int, more: int) -> None:
+        """Deal what is stored in ``parts`` parts over ``more``."""
+        for part in range(parts):
+            dealt: dict[int, dict] = {new: {} for new in range(part, more, parts)}
+            for postcode, by_url in self.load(part).items():
+                dealt[self.part_of(postcode, more)][postcode] = by_url
+            for new, listings in dealt.items():
+                self.store(new, listings)
+
+
 class PracticeSummary(StatefulProcessor):
     def __init__(self, details: str, reviews: str):
         self.details, self.reviews = details, reviews
 
     def init(self, handle) -> None:
-        self.listings = handle.getMapState("listings", "postcode string", "by_url string")
-        self.practices = handle.getMapState("practices", "url string", "says string")
+        self.state = handle.getValueState("practice", "parts int, postcodes long, says string")
+        self.listings = _Listings(handle)
 
-    def _of_practice(self) -> dict:
+    def _of_practice(self, says: dict[str, dict]) -> dict:
         """Details rows and review metrics over all pages of the practice."""
-        says = [json.loads(text) for _, (text,) in self.practices.iterator()]
-        reviews = [s[self.reviews] for s in says if s.get(self.reviews)]
+        reviews = [s[self.reviews] for s in says.values() if s.get(self.reviews)]
         rated = sum(r["rated"] for r in reviews)
         return {
-            "details": [s[self.details] for s in says if s.get(self.details)],
+            "details": [s[self.details] for s in says.values() if s.get(self.details)],
             "num_reviews": sum(r["rows"] for r in reviews),
             "avg_rating": sum(r["rating_sum"] for r in reviews) / rated if rated else 0.0,
             "min_rating": min((r["min_rating"] for r in reviews if r["rated"]), default=0),
@@ -161,39 +202,49 @@ class PracticeSummary(StatefulProcessor):
         }
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        changed: dict[str, dict] = {}
-        pages_changed = False
+        changed: dict[str, dict[str, str | None]] = {}
+        said: dict[str, dict | None] = {}
         for row in rows:
             if row.kind == PROBLEMS:
                 yield row
             elif row.kind == LISTING:
-                changed.setdefault(row.postcode, {})[row.url] = row.body and json.loads(row.body)
-            elif row.body:
-                pages_changed = True
-                self.practices.updateValue((row.url,), (row.body,))
-            elif self.practices.containsKey((row.url,)):
-                pages_changed = True
-                self.practices.removeKey((row.url,))
-        if not (changed or pages_changed):
+                for postcode, listings in json.loads(row.body).items():
+                    changed.setdefault(postcode, {})[row.url] = listings
+            else:
+                said[row.url] = row.body and json.loads(row.body)
+        if not (changed or said):
             return
-        practice = self._of_practice()
-        for postcode, by_url in changed.items():
-            if self.listings.containsKey((postcode,)):
-                by_url = {**json.loads(self.listings.getValue((postcode,))[0]), **by_url}
-            by_url = {url: found for url, found in by_url.items() if found}
-            if by_url:
-                self.listings.updateValue((postcode,), (json.dumps(by_url),))
-            elif self.listings.containsKey((postcode,)):
-                self.listings.removeKey((postcode,))
-            if not (by_url and pages_changed):
-                yield self._row(postcode, key[0], by_url, practice)
-        if pages_changed:
-            for (postcode,), (by_url,) in self.listings.iterator():
-                yield self._row(postcode, key[0], json.loads(by_url), practice)
 
-    @staticmethod
-    def _row(postcode: str, id: str, by_url: dict, practice: dict) -> Row:
-        return _fact(SUMMARY, None, id, postcode, body={"listings": [x for found in by_url.values() for x in found], **practice})
+        stored, postcodes, text = self.state.get() if self.state.exists() else (0, 0, "{}")
+        before = json.loads(text)
+        says = {url: facts for url, facts in {**before, **said}.items() if facts is not None}
+        parts = max(stored, self.listings.parts_for(postcodes + len(changed)))
+        if 0 < stored < parts:
+            self.listings.split(stored, parts)
+        changed_in: dict[int, list[str]] = {}
+        for postcode in changed:
+            changed_in.setdefault(self.listings.part_of(postcode, parts), []).append(postcode)
+
+        practice = self._of_practice(says)
+        for part in range(parts) if says != before else changed_in:
+            listings = self.listings.load(part) if stored else {}
+            postcodes -= len(listings)
+            given = {} if says == before else dict(listings)
+            for postcode in changed_in.get(part, []):
+                by_url = {**listings.pop(postcode, {}), **changed[postcode]}
+                given[postcode] = {url: found for url, found in by_url.items() if found}
+                if given[postcode]:
+                    listings[postcode] = given[postcode]
+            postcodes += len(listings)
+            if part in changed_in:
+                self.listings.store(part, listings)
+            if given:
+                found = {postcode: list(by_url.values()) for postcode, by_url in given.items()}
+                yield _fact(SUMMARY, None, key[0], body={"practice": practice, "postcodes": found})
+        if says or postcodes:
+            self.state.update((parts, postcodes, json.dumps(says)))
+        else:
+            self.state.clear()
 
     def close(self) -> None:
         pass
